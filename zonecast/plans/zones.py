@@ -180,13 +180,14 @@ def zone_hour_counts(current: DataFrame, zones: DataFrame, category: str = HOMIC
     )
 
 
-ZONE_HOUR_COUNTS_SQL = ZONE_MATCH_SQL + """
+ZONE_HOUR_COUNTS_SELECT = """
 SELECT count(*) AS crimes, m.geo_id, strftime(h.lt, '%A') AS dow, strftime(h.lt, '%B') AS month,
        strftime(h.lt, '%Y-%m-%d') AS dates, CAST(hour(h.lt) AS VARCHAR) AS hours
 FROM matched m JOIN hom h USING (unique_key)
 WHERE h.lt >= TIMESTAMP '2010-01-01 00:00:00'
 GROUP BY m.geo_id, 3, 4, 5, 6
 """
+ZONE_HOUR_COUNTS_SQL = ZONE_MATCH_SQL + ZONE_HOUR_COUNTS_SELECT
 
 
 def run_zone_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
