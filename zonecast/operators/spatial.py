@@ -13,7 +13,8 @@ Size and skew:
 * The zone side is broadcast only when its exploded cell count, measured with
   a small job over the zones alone, is under ``broadcast_rows``.  Then the
   incidents are never shuffled for the join.
-* Otherwise both sides are hash-partitioned on (cell, salt).  Points take a
+* Otherwise both sides are hash-partitioned on (cell, salt) in a sort-merge
+  join (hinted, so a low size estimate cannot turn it into a broadcast).  Points take a
   deterministic salt from their key, and zone cells are replicated once per
   salt value, so one crowded cell (a single block can hold a tenth of all
   incidents) is spread over ``salts`` tasks.  The salt is a hash, not a random
@@ -119,8 +120,8 @@ def spatial_join(
         joined = pts.join(F.broadcast(cells), ["_cx", "_cy"])
     else:
         pts = pts.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_key)), F.lit(salts)))
-        cells = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("bigint"))
-        joined = pts.join(cells, ["_cx", "_cy", "_salt"]).drop("_salt")
+        cells = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
+        joined = pts.join(cells.hint("shuffle_merge"), ["_cx", "_cy", "_salt"]).drop("_salt")
     px, py = F.col(lon), F.col(lat)
     matched = joined.where(
         (px > F.col("bbox.min_x"))
