@@ -33,6 +33,28 @@ def current_incidents(incidents: DataFrame, key: str = "unique_key", version: st
     )
 
 
+def current_where(incidents: DataFrame, condition, key: str = "unique_key", version: str = "updated_on") -> DataFrame:
+    """Current incidents whose latest version satisfies ``condition``.
+
+    Equivalent to ``current_incidents(incidents).where(condition)`` for a
+    condition on the incident's own columns, but planned so the condition
+    reaches the Parquet scan: the latest ``updated_on`` per key comes from a
+    two-column hash aggregate over every row, and only the rows passing the
+    condition (a few percent for one category) are shuffled, semi-joined on
+    (key, latest version) and reduced to one row per key.  No wide sort of the
+    whole feed is needed.
+    """
+    keyed = incidents.where(F.col(key).isNotNull())
+    latest = keyed.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_latest"))
+    candidates = keyed.where(condition)
+    hits = candidates.join(
+        latest,
+        (candidates[key] == latest["_key"]) & candidates[version].eqNullSafe(latest["_latest"]),
+        "left_semi",
+    )
+    return hits.dropDuplicates([key])
+
+
 def exact_duplicate_deliveries(incidents: DataFrame) -> DataFrame:
     """Versions delivered more than once: (unique_key, updated_on, copies)."""
     return (

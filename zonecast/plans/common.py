@@ -8,11 +8,13 @@ counts as a homicide and never twice.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.temporal import DEFAULT_TZ, with_local_fields
-from zonecast.operators.versions import current_incidents
+from zonecast.functions.temporal import DEFAULT_TZ, local_bound_to_utc
+from zonecast.operators.versions import current_incidents, current_where
 from zonecast.sources.tables import read_incidents
 
 HOMICIDE = "HOMICIDE"
@@ -23,12 +25,21 @@ def of_category(df: DataFrame, category: str = HOMICIDE) -> DataFrame:
     return df.where(F.col("primary_type") == F.lit(category))
 
 
-def current_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current incidents of the feed stored in ``data_dir``."""
-    return current_incidents(read_incidents(spark, data_dir))
-
-
-def current_category_local(spark: SparkSession, data_dir: str, category: str = HOMICIDE,
-                           tz: str = DEFAULT_TZ) -> DataFrame:
-    """Current incidents of one category with local time fields added."""
-    return with_local_fields(of_category(current_from(spark, data_dir), category), "date", tz)
+def current_from(spark: SparkSession, data_dir: str, category: str | None = None, since: str | None = None,
+                 tz: str = DEFAULT_TZ) -> DataFrame:
+    """Current incidents of the feed stored in ``data_dir``.
+
+    With a ``category`` or a local ``since`` date, only current incidents that
+    can pass those filters are returned (the caller still applies the exact
+    local-time bound); the filters are then pushed to the Parquet scan, see
+    ``current_where``.
+    """
+    raw = read_incidents(spark, data_dir)
+    if category is None and since is None:
+        return current_incidents(raw)
+    cond = F.lit(True)
+    if category is not None:
+        cond = cond & (F.col("primary_type") == F.lit(category))
+    if since is not None:
+        cond = cond & (F.col("date") >= F.lit(local_bound_to_utc(since, tz) - _dt.timedelta(days=1)))
+    return current_where(raw, cond)

@@ -26,7 +26,7 @@ from zonecast.operators.forest import (
     forest_summary,
     parent_rule_prediction,
 )
-from zonecast.plans.common import current_from
+from zonecast.plans.common import HOMICIDE, current_from
 from zonecast.plans.history import MONTHLY_COUNTS_SQL, monthly_counts
 from zonecast.sources.sinks import publish_table, read_published, serving_root
 from zonecast.sources.tables import FORECAST_SCHEMA, PUBLISHED_MONTHLY_SCHEMA, read_published_monthly
@@ -52,7 +52,7 @@ MONTH_INDICATOR_HISTORY_SQL = (
 
 
 def run_month_indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return month_indicator_history(monthly_counts(current_from(spark, data_dir)))
+    return month_indicator_history(monthly_counts(current_from(spark, data_dir, category=HOMICIDE)))
 
 
 def forecast_calendar(spark: SparkSession, year: int) -> DataFrame:
@@ -105,7 +105,7 @@ def forecast(history: DataFrame, year: int | None = None) -> DataFrame:
 
 def run_forest_model_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tuned monthly forest and describe its trees."""
-    return forest_summary(spark, fit_forecast(monthly_counts(current_from(spark, data_dir))).model)
+    return forest_summary(spark, fit_forecast(monthly_counts(current_from(spark, data_dir, category=HOMICIDE))).model)
 
 
 def history_for_publication(history: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def forecast_and_publish(current: DataFrame, monthly_dir: str, forecast_dir: str
 
 def run_forecast_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     root = serving_root(spark)
-    return forecast_and_publish(current_from(spark, data_dir), f"{root}/monthly", f"{root}/forecast")
+    return forecast_and_publish(current_from(spark, data_dir, category=HOMICIDE), f"{root}/monthly", f"{root}/forecast")
 
 
 def monthly_refresh_diff(current: DataFrame, published: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ FROM published_monthly o FULL OUTER JOIN nw n ON o.available_months = n.availabl
 
 
 def run_monthly_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_refresh_diff(current_from(spark, data_dir), read_published_monthly(spark, data_dir))
+    return monthly_refresh_diff(current_from(spark, data_dir, category=HOMICIDE), read_published_monthly(spark, data_dir))
 
 
 def earliest_published_year(published: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ FROM hom GROUP BY 2, 3
 
 
 def run_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_counts(current_from(spark, data_dir))
+    return monthly_counts(current_from(spark, data_dir, category=HOMICIDE))
 
 
 def monthly_counts_local_year(current: DataFrame, category: str = HOMICIDE, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -84,7 +84,7 @@ FROM hom GROUP BY 2, 3
 
 
 def run_monthly_counts_local_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_counts_local_year(current_from(spark, data_dir))
+    return monthly_counts_local_year(current_from(spark, data_dir, category=HOMICIDE))
 
 
 def monthly_counts_dense(current: DataFrame, category: str = HOMICIDE, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -112,7 +112,7 @@ SELECT cal.month_start, CAST(coalesce(c.crimes, 0) AS BIGINT) AS crimes FROM cal
 
 
 def run_monthly_counts_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_counts_dense(current_from(spark, data_dir))
+    return monthly_counts_dense(current_from(spark, data_dir, category=HOMICIDE))
 
 
 def category_month_counts(current: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -153,7 +153,7 @@ FROM hom GROUP BY 1, 2
 
 
 def run_weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekday_hour_profile(current_from(spark, data_dir))
+    return weekday_hour_profile(current_from(spark, data_dir, category=HOMICIDE))
 
 
 def cases_vs_victims_by_year(current: DataFrame, category: str = HOMICIDE, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -180,7 +180,7 @@ FROM hom GROUP BY 1
 
 
 def run_cases_vs_victims_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cases_vs_victims_by_year(current_from(spark, data_dir))
+    return cases_vs_victims_by_year(current_from(spark, data_dir, category=HOMICIDE))
 
 
 def approx_cases_by_year(current: DataFrame, category: str = HOMICIDE, tz: str = DEFAULT_TZ,
@@ -197,7 +197,7 @@ def approx_cases_by_year(current: DataFrame, category: str = HOMICIDE, tz: str =
 
 
 def run_approx_cases_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_cases_by_year(current_from(spark, data_dir))
+    return approx_cases_by_year(current_from(spark, data_dir, category=HOMICIDE))
 
 
 def homicide_district_year_counts(current: DataFrame, category: str = HOMICIDE, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -218,7 +218,7 @@ FROM hom GROUP BY 1, 2
 
 
 def run_homicide_district_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return homicide_district_year_counts(current_from(spark, data_dir))
+    return homicide_district_year_counts(current_from(spark, data_dir, category=HOMICIDE))
 
 
 def homicide_location_type_counts(current: DataFrame, category: str = HOMICIDE, since: str = "2015-01-01",
@@ -239,7 +239,7 @@ FROM hom WHERE lt >= TIMESTAMP '2015-01-01 00:00:00' GROUP BY 1
 
 
 def run_homicide_location_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return homicide_location_type_counts(current_from(spark, data_dir))
+    return homicide_location_type_counts(current_from(spark, data_dir, category=HOMICIDE, since="2015-01-01"))
 
 
 def hot_block_counts(current: DataFrame, top: int = 10) -> DataFrame:

@@ -70,7 +70,9 @@ def enriched_incidents(current: DataFrame, zones: DataFrame, attributes: DataFra
 
 def run_enriched_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_incidents(
-        current_from(spark, data_dir), read_zones(spark, data_dir), read_zone_attributes(spark, data_dir)
+        current_from(spark, data_dir, category=HOMICIDE, since="2015-01-01"),
+        read_zones(spark, data_dir),
+        read_zone_attributes(spark, data_dir),
     )
 
 

@@ -191,7 +191,7 @@ ZONE_HOUR_COUNTS_SQL = ZONE_MATCH_SQL + ZONE_HOUR_COUNTS_SELECT
 
 
 def run_zone_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zone_hour_counts(current_from(spark, data_dir), _zones(spark, data_dir))
+    return zone_hour_counts(current_from(spark, data_dir, category=HOMICIDE, since="2010-01-01"), _zones(spark, data_dir))
 
 
 def zone_hour_counts_all_types(current: DataFrame, zones: DataFrame, since: str = "2010-01-01",
@@ -223,7 +223,7 @@ GROUP BY c.primary_type, m.geo_id, 4, 5, 6, 7
 
 
 def run_zone_hour_counts_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zone_hour_counts_all_types(current_from(spark, data_dir), _zones(spark, data_dir))
+    return zone_hour_counts_all_types(current_from(spark, data_dir, since="2010-01-01"), _zones(spark, data_dir))
 
 
 def zone_day_counts(current: DataFrame, zones: DataFrame, category: str = HOMICIDE, since: str = "2010-01-01",
@@ -244,7 +244,7 @@ WHERE h.lt >= TIMESTAMP '2010-01-01 00:00:00' GROUP BY 1, 2
 
 
 def run_zone_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zone_day_counts(current_from(spark, data_dir), _zones(spark, data_dir))
+    return zone_day_counts(current_from(spark, data_dir, category=HOMICIDE, since="2010-01-01"), _zones(spark, data_dir))
 
 
 def zone_month_counts(current: DataFrame, zones: DataFrame, category: str = HOMICIDE,
@@ -264,7 +264,7 @@ FROM matched m JOIN hom h USING (unique_key) GROUP BY 1, 2, 3
 
 
 def run_zone_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zone_month_counts(current_from(spark, data_dir), _zones(spark, data_dir))
+    return zone_month_counts(current_from(spark, data_dir, category=HOMICIDE), _zones(spark, data_dir))
 
 
 def top_zone_hour_cells(current: DataFrame, zones: DataFrame, top: int = 20, category: str = HOMICIDE,
@@ -294,7 +294,7 @@ GROUP BY m.geo_id, hour(h.lt) ORDER BY rank LIMIT 20
 
 
 def run_top_zone_hour_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_zone_hour_cells(current_from(spark, data_dir), _zones(spark, data_dir))
+    return top_zone_hour_cells(current_from(spark, data_dir, category=HOMICIDE, since="2010-01-01"), _zones(spark, data_dir))
 
 
 def zone_arrest_domestic_shares(current: DataFrame, zones: DataFrame, category: str = HOMICIDE,
@@ -319,7 +319,7 @@ WHERE h.lt >= TIMESTAMP '2015-01-01 00:00:00' GROUP BY 1
 
 
 def run_zone_arrest_domestic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zone_arrest_domestic_shares(current_from(spark, data_dir), _zones(spark, data_dir))
+    return zone_arrest_domestic_shares(current_from(spark, data_dir, category=HOMICIDE, since="2015-01-01"), _zones(spark, data_dir))
 
 
 def _zone_counts(current: DataFrame, zones: DataFrame, category: str) -> DataFrame:
@@ -360,7 +360,7 @@ def approx_zone_count_quantiles(current: DataFrame, zones: DataFrame, category:
 
 
 def run_approx_zone_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_zone_count_quantiles(current_from(spark, data_dir), _zones(spark, data_dir))
+    return approx_zone_count_quantiles(current_from(spark, data_dir, category=HOMICIDE), _zones(spark, data_dir))
 
 
 def zone_homicide_rate(current: DataFrame, zones: DataFrame, attributes: DataFrame, category: str = HOMICIDE) -> DataFrame:
@@ -394,5 +394,5 @@ FROM zc LEFT JOIN za ON zc.geo_id = za.geo_id
 
 def run_zone_homicide_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_homicide_rate(
-        current_from(spark, data_dir), _zones(spark, data_dir), read_zone_attributes(spark, data_dir)
+        current_from(spark, data_dir, category=HOMICIDE), _zones(spark, data_dir), read_zone_attributes(spark, data_dir)
     )
