@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.temporal import DEFAULT_TZ, month_name, since_local, weekday_name, with_local_fields
 from zonecast.operators.spatial import spatial_join
+from zonecast.operators.versions import current_incidents
 from zonecast.plans import explain, forecast
 from zonecast.plans.common import HOMICIDE, current_from, of_category
 from zonecast.sources.sinks import publish_table, read_published, serving_root
@@ -36,7 +37,6 @@ from zonecast.sources.tables import (
     read_zone_attributes,
     read_zones,
 )
-from zonecast.operators.versions import current_incidents
 
 # Published name of one measure, shortened in the detail table.
 DETAIL_RENAMES = {"commuters_by_public_transportation": "commuters_by_public_transp"}
@@ -92,7 +92,10 @@ def full_refresh(spark: SparkSession, incidents: DataFrame, zones: DataFrame, at
     root = serving_dir.rstrip("/")
     tables = {name: f"{root}/{name}" for name in ("current_incidents", "detail", "monthly", "forecast")}
 
-    publish_table(current_incidents(incidents), tables["current_incidents"])
+    # Sorted within partitions (no extra shuffle) so Parquet row-group
+    # statistics on category and date let the flows below skip data.
+    publish_table(current_incidents(incidents).sortWithinPartitions("primary_type", "date"),
+                  tables["current_incidents"])
     current = read_published(spark, tables["current_incidents"], INCIDENT_SCHEMA)
 
     publish_table(enriched_incidents(current, zones, attributes), tables["detail"])
