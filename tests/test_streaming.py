@@ -4,31 +4,26 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import assert_same
 from zonecast.plans import feed, history, zones
 from zonecast.sources.sinks import read_published
-from zonecast.sources.tables import INCIDENT_SCHEMA, read_incidents, read_zones
+from zonecast.sources.tables import INCIDENT_COLUMNS, read_incidents, read_zones
 from zonecast.streaming import incident_streams as st
 
 
 def _write_feed_files(spark, sf_dir, folder, parts, first=0):
     """Split the feed into ``parts`` files; the newest versions go into the first files,
     so older versions of the same incidents arrive later and must not win."""
-    raw = read_incidents(spark, sf_dir).withColumn(
-        "_part", (F.lit(parts - 1) - F.ntile(parts).over(
-            __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("updated_on", "unique_key")) + 1)
-    )
+    order = Window.orderBy(F.desc("updated_on"), "unique_key")
+    raw = read_incidents(spark, sf_dir).withColumn("_part", F.ntile(parts).over(order) - 1)
     for p in range(first, parts):
         (raw.where(F.col("_part") == p).drop("_part").coalesce(1)
          .write.mode("errorifexists").parquet(os.path.join(folder, f"part={p:03d}")))
 
 
-def _feed_folder(folder):
-    return folder
-
-
 def test_streamed_current_table_and_counts_match_batch(spark, sf_mid, scratch_dir):
     feed_dir = os.path.join(scratch_dir, "feed")
     _write_feed_files(spark, sf_mid, feed_dir, 4)
@@ -41,7 +36,7 @@ def test_streamed_current_table_and_counts_match_batch(spark, sf_mid, scratch_di
         os.link(f, os.path.join(flat, f"{i:03d}.parquet"))
     root = os.path.join(scratch_dir, "serving")
     sink = st.stream_current(spark, flat, root, zones=read_zones(spark, sf_mid), monthly=True, zone_hours=True)
-    current = read_published(spark, sink.current_dir, INCIDENT_SCHEMA)
+    current = sink.read_current(spark).select(*INCIDENT_COLUMNS)
     assert_same(current, feed.INCIDENT_LATEST_VERSION_SQL, sf_mid)
     monthly = read_published(spark, sink.monthly_dir, st.MONTHLY_SCHEMA).select("crimes", "available_months", "year")
     assert_same(monthly, history.MONTHLY_COUNTS_SQL, sf_mid)
@@ -73,3 +68,18 @@ def test_restart_resumes_without_loss_or_repeat(spark, sf_mid, scratch_dir):
     assert_same(clean.drop("batch_id"), feed.INCIDENT_INGEST_VALIDATED_SQL, sf_mid)
     assert clean.count() > first_clean
     assert clean.count() + quarantine.count() == read_incidents(spark, sf_mid).count()
+
+
+def test_retried_batch_counts_once(spark, sf_small, scratch_dir):
+    """Calling the batch handler twice with one batch id, as Spark does after a failure."""
+    raw = read_incidents(spark, sf_small)
+    sink = st.CurrentSink(current_dir=os.path.join(scratch_dir, "cur"), monthly_dir=os.path.join(scratch_dir, "m"),
+                          buckets=8)
+    first = raw.where(F.col("updated_on") < F.lit("2012-01-01").cast("timestamp"))
+    rest = raw.where(F.col("updated_on") >= F.lit("2012-01-01").cast("timestamp"))
+    sink(first, 0)
+    sink(rest, 1)
+    sink(rest, 1)
+    monthly = read_published(spark, sink.monthly_dir, st.MONTHLY_SCHEMA).select("crimes", "available_months", "year")
+    assert_same(monthly, history.MONTHLY_COUNTS_SQL, sf_small)
+    assert_same(sink.read_current(spark).select(*INCIDENT_COLUMNS), feed.INCIDENT_LATEST_VERSION_SQL, sf_small)

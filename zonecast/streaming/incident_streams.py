@@ -2,20 +2,21 @@
 
 The feed is read with ``readStream`` and the declared schema; each
 micro-batch is handled in ``foreachBatch`` with ordinary DataFrame code.
-Restarts resume from the query's checkpoint, and every micro-batch output is
-written as its own version of the target table, computed only from the
-committed version of the previous batch and the batch's rows.  A batch that
-Spark re-runs after a failure therefore rewrites the same rows: nothing is
-lost or counted twice.
+Restarts resume from the query's checkpoint.  Every write a micro-batch makes
+is either idempotent (bucket merges, per-batch partitions) or a per-batch
+version computed from the state before the batch, so a batch that Spark
+re-runs after a failure rewrites the same rows: nothing is lost or counted
+twice.
 
 * ``validated`` appends valid rows to the clean table and invalid rows, with
   their reason, to the quarantine, partitioned by batch id with dynamic
   partition overwrite.
 * ``current`` merges each batch into the current-incident table (a later
   ``updated_on`` wins; an older version arriving late never replaces a newer
-  one), and maintains the monthly homicide history and the zone-hour homicide
-  counts by adding the batch's deltas: -1 for the replaced version of each
-  touched incident, +1 for its new version.
+  one), rewriting only the key-hash buckets the batch touches, and maintains
+  the monthly homicide history and the zone-hour homicide counts by adding the
+  batch's deltas: -1 for the replaced version of each touched incident, +1
+  for its new version.
 """
 
 from __future__ import annotations
@@ -39,7 +40,15 @@ from zonecast.operators.spatial import build_zone_index, spatial_join
 from zonecast.operators.versions import current_incidents, latest_version_merge
 from zonecast.plans.common import HOMICIDE, of_category
 from zonecast.plans.feed import validate_incidents
-from zonecast.sources.sinks import publish_batch, read_before, read_published, serving_root
+from zonecast.operators.features import persist_for_reuse
+from zonecast.sources.sinks import (
+    batch_committed,
+    path_exists,
+    publish_batch,
+    read_before,
+    read_published,
+    serving_root,
+)
 from zonecast.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_zones, table_path
 
 MONTHLY_SCHEMA = T.StructType([
@@ -47,6 +56,11 @@ MONTHLY_SCHEMA = T.StructType([
     T.StructField("year", T.LongType()),
     T.StructField("crimes", T.LongType()),
 ])
+CURRENT_TABLE_SCHEMA = T.StructType(INCIDENT_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+# Key-hash buckets of the streamed current table.  Size it so one bucket is a
+# few hundred megabytes at the expected table size (for example 4096 or more
+# for a multi-terabyte table) with ``spark.zonecast.current.buckets``.
+DEFAULT_BUCKETS = 64
 ZONE_HOUR_SCHEMA = T.StructType([
     T.StructField("geo_id", T.StringType()),
     T.StructField("local_date", T.DateType()),
@@ -142,31 +156,50 @@ def _apply_delta(previous: DataFrame, added: DataFrame, removed: DataFrame, keys
 
 @dataclass
 class CurrentSink:
-    """foreachBatch handler maintaining the current table and the homicide counts."""
+    """foreachBatch handler maintaining the current table and the homicide counts.
+
+    The current table is Parquet partitioned by ``bucket`` (a hash of the
+    incident key).  A batch reads only the buckets its keys fall in (partition
+    pruning), merges them with the batch's versions and rewrites just those
+    buckets with dynamic partition overwrite, so the cost follows the batch,
+    not the table.  The merge is idempotent, so a retried batch rewrites the
+    same buckets with the same rows.
+
+    Count tables are versioned per batch and computed from the pre-batch
+    state, before the current table is touched; a retried batch whose counts
+    are already committed skips them.
+    """
 
     current_dir: str
     monthly_dir: str | None = None
     zone_hour_dir: str | None = None
     zones: DataFrame | None = None
+    buckets: int = DEFAULT_BUCKETS
     category: str = HOMICIDE
     since: str = "2010-01-01"
     tz: str = DEFAULT_TZ
 
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64("unique_key"), F.lit(self.buckets)).cast("int"))
+
+    def read_current(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, self.current_dir):
+            return spark.createDataFrame([], CURRENT_TABLE_SCHEMA)
+        return spark.read.schema(CURRENT_TABLE_SCHEMA).parquet(self.current_dir)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_before(spark, self.current_dir, batch_id, INCIDENT_SCHEMA)
-        arriving = current_incidents(batch.select(*INCIDENT_COLUMNS))
-        keys = arriving.select("unique_key")
-        merged = latest_version_merge(previous, arriving)
-        publish_batch(merged, self.current_dir, batch_id)
-        if self.monthly_dir is None and self.zone_hour_dir is None:
+        arriving = persist_for_reuse(self._bucket(current_incidents(batch.select(*INCIDENT_COLUMNS))))
+        touched = sorted(r["bucket"] for r in arriving.select("bucket").distinct().collect())
+        if not touched:
             return
-        now = read_before(spark, self.current_dir, batch_id + 1, INCIDENT_SCHEMA)
-        old_rows = previous.join(keys, "unique_key", "left_semi")
-        new_rows = now.join(keys, "unique_key", "left_semi")
+        previous = self.read_current(spark).where(F.col("bucket").isin(touched))
+        keys = arriving.select("unique_key")
+        old_rows = previous.join(keys, "unique_key", "left_semi").select(*INCIDENT_COLUMNS)
+        new_rows = latest_version_merge(old_rows, arriving)
         changed_old = old_rows.join(new_rows, INCIDENT_COLUMNS, "left_anti")
         changed_new = new_rows.join(old_rows, INCIDENT_COLUMNS, "left_anti")
-        if self.monthly_dir is not None:
+        if self.monthly_dir is not None and not batch_committed(spark, self.monthly_dir, batch_id):
             prev_counts = read_before(spark, self.monthly_dir, batch_id, MONTHLY_SCHEMA)
             counts = _apply_delta(
                 prev_counts,
@@ -175,7 +208,7 @@ class CurrentSink:
                 ["available_months", "year"],
             )
             publish_batch(counts.select(*MONTHLY_SCHEMA.names), self.monthly_dir, batch_id)
-        if self.zone_hour_dir is not None:
+        if self.zone_hour_dir is not None and not batch_committed(spark, self.zone_hour_dir, batch_id):
             index = build_zone_index(self.zones)
             prev_counts = read_before(spark, self.zone_hour_dir, batch_id, ZONE_HOUR_SCHEMA)
             counts = _apply_delta(
@@ -185,13 +218,19 @@ class CurrentSink:
                 ["geo_id", "local_date", "local_hour"],
             )
             publish_batch(counts.select(*ZONE_HOUR_SCHEMA.names), self.zone_hour_dir, batch_id)
+        merged = self._bucket(latest_version_merge(previous.select(*INCIDENT_COLUMNS), arriving))
+        merged = persist_for_reuse(merged)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.current_dir))
 
 
 def stream_current(spark: SparkSession, source_path: str, root: str, zones: DataFrame | None = None,
                    monthly: bool = False, zone_hours: bool = False) -> CurrentSink:
     """Run the current-table stream (and the chosen count tables) over all available files."""
+    buckets = int(spark.conf.get("spark.zonecast.current.buckets", str(DEFAULT_BUCKETS)))
     sink = CurrentSink(
         current_dir=f"{root}/current_incidents",
+        buckets=buckets,
         monthly_dir=f"{root}/monthly_counts" if monthly else None,
         zone_hour_dir=f"{root}/zone_hour_counts" if zone_hours else None,
         zones=zones,
@@ -202,7 +241,7 @@ def stream_current(spark: SparkSession, source_path: str, root: str, zones: Data
 
 def run_stream_current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark))
-    return read_published(spark, sink.current_dir, INCIDENT_SCHEMA)
+    return sink.read_current(spark).select(*INCIDENT_COLUMNS)
 
 
 def run_stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
