@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from zonecast.functions.geometry import point_in_polygon
+from zonecast.functions.geometry import point_in_edges, point_in_polygon, polygon_edges
 from zonecast.operators.spatial import build_zone_index, spatial_join
 from zonecast.plans.zones import incident_zone_assignment
 from zonecast.plans.common import current_from
@@ -47,13 +48,14 @@ def test_point_in_polygon_cases(spark):
     assert matched == {k for k, _, _, want in POINTS if want}
 
 
-def test_point_in_polygon_expression_on_literal_polygon(spark):
+@pytest.mark.parametrize("flat", [False, True])
+def test_point_in_polygon_expression_on_literal_polygon(spark, flat):
     ring = F.array(*[F.struct(F.lit(float(x)).alias("x"), F.lit(float(y)).alias("y")) for x, y in _square(0, 0, 4, 4)])
     hole = F.array(*[F.struct(F.lit(float(x)).alias("x"), F.lit(float(y)).alias("y")) for x, y in _square(1, 1, 2, 2)])
-    got = _points(spark, POINTS).select(
-        "unique_key",
-        F.coalesce(point_in_polygon("longitude", "latitude", F.array(ring, hole)), F.lit(False)).alias("inside"),
-    )
+    rings = F.array(ring, hole)
+    test = (point_in_edges("longitude", "latitude", polygon_edges(rings)) if flat
+            else point_in_polygon("longitude", "latitude", rings))
+    got = _points(spark, POINTS).select("unique_key", F.coalesce(test, F.lit(False)).alias("inside"))
     assert {r["unique_key"]: r["inside"] for r in got.collect()} == {k: want for k, _, _, want in POINTS}
 
 

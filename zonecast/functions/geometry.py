@@ -90,3 +90,41 @@ def polygon_bounds(rings) -> Column:
         F.array_min(ys).alias("min_y"),
         F.array_max(ys).alias("max_y"),
     )
+
+
+def polygon_edges(rings) -> Column:
+    """All edges of all rings as one flat ``array<struct<ax, ay, bx, by>>``.
+
+    Built once per zone, so the per-point test walks a flat array instead of
+    pairing up ring vertices again for every candidate point.
+    """
+    def ring_to_edges(r):
+        return F.transform(ring_edges(r), lambda e: F.struct(
+            e["a"]["x"].alias("ax"), e["a"]["y"].alias("ay"), e["b"]["x"].alias("bx"), e["b"]["y"].alias("by")))
+
+    return F.flatten(F.transform(_col(rings), ring_to_edges))
+
+
+def point_in_edges(px, py, edges) -> Column:
+    """``point_in_polygon`` over a precomputed flat edge list.
+
+    The parity of the total number of crossings over all rings equals the
+    parity of the number of rings the point is inside, so one count over the
+    flat list decides containment; any edge through the point rules it out.
+    """
+    px, py, edges = _col(px), _col(py), _col(edges)
+
+    def cross(e):
+        return (e["bx"] - e["ax"]) * (py - e["ay"]) - (px - e["ax"]) * (e["by"] - e["ay"])
+
+    def on_edge(e):
+        return (
+            (cross(e) == 0)
+            & (px >= F.least(e["ax"], e["bx"])) & (px <= F.greatest(e["ax"], e["bx"]))
+            & (py >= F.least(e["ay"], e["by"])) & (py <= F.greatest(e["ay"], e["by"]))
+        )
+
+    def crosses(e):
+        return ((e["ay"] > py) != (e["by"] > py)) & ((cross(e) > 0) == (e["by"] > e["ay"]))
+
+    return ~F.exists(edges, on_edge) & (F.size(F.filter(edges, crosses)) % 2 == 1)

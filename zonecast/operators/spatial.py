@@ -5,7 +5,8 @@ plans as a nested-loop join over every (incident, zone) pair.  Instead the
 plane is cut into square grid cells.  Each zone is listed once per cell its
 bounding box touches and each point belongs to exactly one cell, so the join
 becomes an equi-join on the cell id followed by a cheap box test and the exact
-containment test as a residual filter.  A point never meets the same zone
+containment test as a residual filter.  Each zone's edges are flattened once,
+on the zone side, so the per-point test is a single pass over a short array.  A point never meets the same zone
 twice, so no de-duplication is needed.
 
 Size and skew:
@@ -28,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.geometry import point_in_polygon, polygon_bounds
+from zonecast.functions.geometry import point_in_edges, polygon_bounds, polygon_edges
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALTS = 32
@@ -75,6 +76,7 @@ def build_zone_index(zones: DataFrame, cell_size: float | None = None) -> ZoneIn
     cells = (
         valid_zones(zones)
         .withColumn("bbox", polygon_bounds("blockgroup_geom"))
+        .withColumn("_edges", polygon_edges("blockgroup_geom"))
         .where(F.col("bbox.min_x").isNotNull() & F.col("bbox.min_y").isNotNull())
         .withColumn(
             "cx",
@@ -128,6 +130,6 @@ def spatial_join(
         & (px < F.col("bbox.max_x"))
         & (py > F.col("bbox.min_y"))
         & (py < F.col("bbox.max_y"))
-    ).where(point_in_polygon(px, py, F.col("blockgroup_geom")))
-    drop = ["_cx", "_cy", "bbox"] + ([] if keep_geometry else ["blockgroup_geom"])
+    ).where(point_in_edges(px, py, F.col("_edges")))
+    drop = ["_cx", "_cy", "bbox", "_edges"] + ([] if keep_geometry else ["blockgroup_geom"])
     return matched.drop(*drop)
