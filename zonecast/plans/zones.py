@@ -322,7 +322,7 @@ def run_zone_arrest_domestic_shares(spark: SparkSession, data_dir: str) -> DataF
     return zone_arrest_domestic_shares(current_from(spark, data_dir, category=HOMICIDE, since="2015-01-01"), _zones(spark, data_dir))
 
 
-def _zone_counts(current: DataFrame, zones: DataFrame, category: str) -> DataFrame:
+def zone_incident_counts(current: DataFrame, zones: DataFrame, category: str) -> DataFrame:
     """Every matchable zone row with its incident count, 0 when none.
 
     Zone rows are keyed by a hash of id and polygon, so two rows sharing an
@@ -350,7 +350,7 @@ def approx_zone_count_quantiles(current: DataFrame, zones: DataFrame, category:
     the cost does not grow with the number of zones; ``accuracy`` 10,000 gives
     a rank error of at most 0.01% of the zones, well within 1%.
     """
-    counts = _zone_counts(current, zones, category)
+    counts = zone_incident_counts(current, zones, category)
     qs = list(quantiles)
     arr = counts.agg(F.percentile_approx("c", qs, accuracy).alias("v"))
     rows = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("quantile"), F.col("v").alias("value"))
@@ -370,7 +370,7 @@ def zone_homicide_rate(current: DataFrame, zones: DataFrame, attributes: DataFra
     distinct over all columns (NULL equals NULL, NaN equals NaN, as Spark's
     grouping already treats them).
     """
-    counts = _zone_counts(current, zones, category)
+    counts = zone_incident_counts(current, zones, category)
     attrs = attributes.select("geo_id", *MEASURES).distinct().select("geo_id", "total_pop")
     joined = counts.join(attrs, "geo_id", "left")
     pop = F.col("total_pop")
