@@ -90,3 +90,18 @@ def test_plan_has_no_nested_loop_cartesian_or_python(spark, sf_small):
     for bad in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_left_join_keeps_unmatched_points_once(spark):
+    zones = _zones(spark, [("holed", HOLED), ("dup", [_square(2.5, 2.5, 3.5, 3.5)])])
+    pts = _points(spark, POINTS)
+    for rows in (10**9, 0):
+        got = spatial_join(pts, zones, cell_size=1.0, how="left", broadcast_rows=rows, salts=3).collect()
+        by_key = {}
+        for r in got:
+            by_key.setdefault(r["unique_key"], []).append(r["geo_id"])
+        assert sorted(by_key) == [k for k, *_ in POINTS]
+        assert sorted(by_key[1]) == ["dup", "holed"]
+        assert by_key[2] == ["holed"]
+        for k in (3, 4, 5, 6, 7, 8):
+            assert by_key[k] == [None]

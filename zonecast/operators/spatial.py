@@ -101,35 +101,44 @@ def spatial_join(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salts: int = DEFAULT_SALTS,
     keep_geometry: bool = False,
+    how: str = "inner",
 ) -> DataFrame:
-    """Pair each point with every zone strictly containing it (inner join).
+    """Pair each point with every zone strictly containing it.
 
     Returns the point columns plus the zone columns (``blockgroup_geom`` only
     when ``keep_geometry``).  Points with a NULL coordinate, zones with a NULL id
     or polygon, and points on a zone boundary never match; a point inside
-    overlapping zones yields one row per zone.
+    overlapping zones yields one row per zone.  With ``how="left"`` every
+    point is kept, and a point inside no zone gives exactly one row with NULL
+    zone columns, because the containment test is part of the join
+    condition.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
     index = zones if isinstance(zones, ZoneIndex) else build_zone_index(zones, cell_size)
     size = F.lit(index.cell_size)
-    pts = (
-        points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-        .withColumn("_cx", F.floor(F.col(lon) / size))
-        .withColumn("_cy", F.floor(F.col(lat) / size))
-    )
+    pts = points
+    if how == "inner":
+        pts = pts.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+    pts = pts.withColumn("_cx", F.floor(F.col(lon) / size)).withColumn("_cy", F.floor(F.col(lat) / size))
     zone_cols = [c for c in index.cells.columns if c not in ("cx", "cy")]
-    cells = index.cells.select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), *zone_cols)
-    if index.rows <= broadcast_rows:
-        joined = pts.join(F.broadcast(cells), ["_cx", "_cy"])
-    else:
-        pts = pts.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_key)), F.lit(salts)))
-        cells = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
-        joined = pts.join(cells.hint("shuffle_merge"), ["_cx", "_cy", "_salt"]).drop("_salt")
+    cells = index.cells.select(F.col("cx").alias("_zcx"), F.col("cy").alias("_zcy"), *zone_cols)
     px, py = F.col(lon), F.col(lat)
-    matched = joined.where(
-        (px > F.col("bbox.min_x"))
+    cond = (
+        (F.col("_cx") == F.col("_zcx"))
+        & (F.col("_cy") == F.col("_zcy"))
+        & (px > F.col("bbox.min_x"))
         & (px < F.col("bbox.max_x"))
         & (py > F.col("bbox.min_y"))
         & (py < F.col("bbox.max_y"))
-    ).where(point_in_edges(px, py, F.col("_edges")))
-    drop = ["_cx", "_cy", "bbox", "_edges"] + ([] if keep_geometry else ["blockgroup_geom"])
-    return matched.drop(*drop)
+        & point_in_edges(px, py, F.col("_edges"))
+    )
+    if index.rows <= broadcast_rows:
+        joined = pts.join(F.broadcast(cells), cond, how)
+    else:
+        pts = pts.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_key)), F.lit(salts)))
+        cells = cells.withColumn("_zsalt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
+        joined = pts.join(cells.hint("shuffle_merge"), cond & (F.col("_salt") == F.col("_zsalt")), how)
+        joined = joined.drop("_salt", "_zsalt")
+    drop = ["_cx", "_cy", "_zcx", "_zcy", "bbox", "_edges"] + ([] if keep_geometry else ["blockgroup_geom"])
+    return joined.drop(*drop)

@@ -24,6 +24,7 @@ from zonecast.functions.temporal import (
     weekday_name,
     with_local_fields,
 )
+from zonecast.operators.features import persist_for_reuse
 from zonecast.plans.common import HOMICIDE, current_from, of_category
 
 # DuckDB reference: current incidents with their local (US Central) time.
@@ -90,12 +91,13 @@ def run_monthly_counts_local_year(spark: SparkSession, data_dir: str) -> DataFra
 def monthly_counts_dense(current: DataFrame, category: str = HOMICIDE, tz: str = DEFAULT_TZ) -> DataFrame:
     """A gap-free monthly series: every month from the first to the last, 0 when empty.
 
-    The counts are aggregated first; the calendar is generated from the
-    aggregate's own min and max (one row), and joined back on the month, so
-    nothing but one row per month meets in the final join.
+    The counts are aggregated first and kept (one row per month, so small),
+    so the feed is read once; the calendar is generated from their min and
+    max and joined back on the month.
     """
     df = with_local_fields(of_category(current, category), "date", tz)
     counts = df.groupBy(F.trunc("local_date", "month").alias("month_start")).agg(F.count("unique_key").alias("crimes"))
+    counts = persist_for_reuse(counts)
     calendar = counts.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
     )

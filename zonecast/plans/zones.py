@@ -84,13 +84,12 @@ def run_incident_zone_assignment(spark: SparkSession, data_dir: str) -> DataFram
 def unmatched_incidents(current: DataFrame, zones: DataFrame) -> DataFrame:
     """Current incidents inside no zone, with the reason, for auditing join losses.
 
-    A left-anti join against the matched keys: the matched side is already
-    keyed by ``unique_key`` after the spatial join's aggregation, so this is
-    one shuffle of each side on the key.
+    One left spatial join: the containment test is part of the join
+    condition, so an incident inside no zone comes out as a single row with
+    a NULL zone, and the current incidents are computed and scanned once.
     """
     base = current.select("unique_key", "primary_type", "latitude", "longitude")
-    matched = incident_zone_assignment(current, zones).select("unique_key").distinct()
-    missing = base.join(matched, "unique_key", "left_anti")
+    missing = spatial_join(base, zones, how="left").where(F.col("geo_id").isNull())
     reason = F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("no_location")).otherwise(
         F.lit("outside_all_zones")
     )
