@@ -3,56 +3,63 @@
 The feed holds every delivered version of an incident: revisions carry a
 strictly later ``updated_on``, and re-deliveries repeat a version exactly.
 The *current* incident is the version with the greatest ``updated_on``.
-All operators here shuffle once, on ``unique_key``, which is close to unique,
-so no single key can dominate a task.
+Every operator here combines rows map-side before shuffling, so neither a key
+with many versions nor a large group of identical copies can overload a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.sources.tables import INCIDENT_COLUMNS
 
 
+def _latest_of(rows: DataFrame, all_rows: DataFrame, key: str, version: str) -> DataFrame:
+    """Rows of ``rows`` holding their key's greatest version in ``all_rows``, one per key.
+
+    1. ``dropDuplicates([key, version])`` collapses exact copies; its partial
+       aggregation runs before the shuffle, so a group of copies, however
+       large, leaves each map task as one row.
+    2. The greatest version per key is a two-column hash aggregate, also
+       combined map-side.
+    3. A join on (key, version) keeps the latest row.  The wide side is
+       already hash-partitioned on (key, version) by step 1, so it is not
+       shuffled again, and distinct versions of one key spread over tasks.
+    """
+    versioned = F.col(key).isNotNull() & F.col(version).isNotNull()
+    distinct_versions = rows.where(versioned).dropDuplicates([key, version])
+    latest = all_rows.where(versioned).groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_latest"))
+    # An inner join against one row per key keeps the same rows as a semi
+    # join, but Catalyst keeps it above the de-duplication, so copies are
+    # combined before any shuffle of the wide rows.
+    joined = distinct_versions.join(
+        latest, (distinct_versions[key] == latest["_key"]) & (distinct_versions[version] == latest["_latest"])
+    )
+    return joined.drop("_key", "_latest")
+
+
 def current_incidents(incidents: DataFrame, key: str = "unique_key", version: str = "updated_on") -> DataFrame:
     """One row per incident key: its latest version, all columns unchanged.
 
-    Planned as one hash exchange on the key plus a sort within partitions.
-    Columns a caller does not use are pruned below the window by Catalyst, so
-    a count over three columns shuffles only those three.  Exact copies of the
-    latest version collapse to one row; rows without a key are dropped
-    because they cannot be versioned.
+    Exact copies of a version collapse to one row; rows without a key or a
+    publication time are dropped because they cannot be versioned.  Columns a caller does not use
+    are pruned before the shuffle by Catalyst.  No single task ever holds all
+    versions or copies of one key (see ``_latest_of``).
     """
-    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
-    return (
-        incidents.where(F.col(key).isNotNull())
-        .withColumn("_version_rank", F.row_number().over(w))
-        .where(F.col("_version_rank") == 1)
-        .drop("_version_rank")
-    )
+    return _latest_of(incidents, incidents, key, version)
 
 
 def current_where(incidents: DataFrame, condition, key: str = "unique_key", version: str = "updated_on") -> DataFrame:
     """Current incidents whose latest version satisfies ``condition``.
 
     Equivalent to ``current_incidents(incidents).where(condition)`` for a
-    condition on the incident's own columns, but planned so the condition
-    reaches the Parquet scan: the latest ``updated_on`` per key comes from a
-    two-column hash aggregate over every row, and only the rows passing the
-    condition (a few percent for one category) are shuffled, semi-joined on
-    (key, latest version) and reduced to one row per key.  No wide sort of the
-    whole feed is needed.
+    condition on the incident's own columns, but the condition reaches the
+    Parquet scan: only rows passing it (a few percent for one category) are
+    de-duplicated and shuffled, while the latest version per key comes from
+    a two-column scan of every row.
     """
-    keyed = incidents.where(F.col(key).isNotNull())
-    latest = keyed.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_latest"))
-    candidates = keyed.where(condition)
-    hits = candidates.join(
-        latest,
-        (candidates[key] == latest["_key"]) & candidates[version].eqNullSafe(latest["_latest"]),
-        "left_semi",
-    )
-    return hits.dropDuplicates([key])
+    return _latest_of(incidents.where(condition), incidents, key, version)
 
 
 def exact_duplicate_deliveries(incidents: DataFrame) -> DataFrame:
