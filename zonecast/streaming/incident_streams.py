@@ -40,7 +40,6 @@ from zonecast.operators.spatial import build_zone_index, spatial_join
 from zonecast.operators.versions import current_incidents, latest_version_merge
 from zonecast.plans.common import HOMICIDE, of_category
 from zonecast.plans.feed import validate_incidents
-from zonecast.operators.features import persist_for_reuse
 from zonecast.sources.sinks import (
     batch_committed,
     path_exists,
@@ -189,7 +188,9 @@ class CurrentSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arriving = persist_for_reuse(self._bucket(current_incidents(batch.select(*INCIDENT_COLUMNS))))
+        # The batch's own latest versions are re-read by every step below;
+        # they can always be recomputed from the batch's source files.
+        arriving = self._bucket(current_incidents(batch.select(*INCIDENT_COLUMNS))).persist()
         touched = sorted(r["bucket"] for r in arriving.select("bucket").distinct().collect())
         if not touched:
             return
@@ -197,8 +198,9 @@ class CurrentSink:
         keys = arriving.select("unique_key")
         old_rows = previous.join(keys, "unique_key", "left_semi").select(*INCIDENT_COLUMNS)
         new_rows = latest_version_merge(old_rows, arriving)
-        changed_old = old_rows.join(new_rows, INCIDENT_COLUMNS, "left_anti")
-        changed_new = new_rows.join(old_rows, INCIDENT_COLUMNS, "left_anti")
+        version_key = ["unique_key", "updated_on"]
+        changed_old = old_rows.join(new_rows.select(*version_key), version_key, "left_anti")
+        changed_new = new_rows.join(old_rows.select(*version_key), version_key, "left_anti")
         if self.monthly_dir is not None and not batch_committed(spark, self.monthly_dir, batch_id):
             prev_counts = read_before(spark, self.monthly_dir, batch_id, MONTHLY_SCHEMA)
             counts = _apply_delta(
@@ -219,9 +221,12 @@ class CurrentSink:
             )
             publish_batch(counts.select(*ZONE_HOUR_SCHEMA.names), self.zone_hour_dir, batch_id)
         merged = self._bucket(latest_version_merge(previous.select(*INCIDENT_COLUMNS), arriving))
-        merged = persist_for_reuse(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Dynamic partition overwrite stages the new bucket files and swaps
+        # them in at job commit, after every task has read the old ones; one
+        # file per touched bucket and batch.
+        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.current_dir))
+        arriving.unpersist()
 
 
 def stream_current(spark: SparkSession, source_path: str, root: str, zones: DataFrame | None = None,
