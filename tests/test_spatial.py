@@ -76,10 +76,12 @@ def test_salted_sort_merge_path_matches_broadcast_path(spark, sf_mid):
     zones = read_zones(spark, sf_mid)
     index = build_zone_index(zones)
     broadcast = spatial_join(current, index)
-    shuffled = spatial_join(current, index, broadcast_rows=0, salts=4)
+    shuffled = spatial_join(current, index, broadcast_rows=0)
+    salted = spatial_join(current, index, broadcast_rows=0, salts=4)
     a = sorted(tuple(r) for r in broadcast.select("unique_key", "geo_id").collect())
     b = sorted(tuple(r) for r in shuffled.select("unique_key", "geo_id").collect())
-    assert a == b and len(a) > 0
+    c = sorted(tuple(r) for r in salted.select("unique_key", "geo_id").collect())
+    assert a == b == c and len(a) > 0
     assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString() or \
         "ShuffledHashJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
 
@@ -95,8 +97,8 @@ def test_plan_has_no_nested_loop_cartesian_or_python(spark, sf_small):
 def test_left_join_keeps_unmatched_points_once(spark):
     zones = _zones(spark, [("holed", HOLED), ("dup", [_square(2.5, 2.5, 3.5, 3.5)])])
     pts = _points(spark, POINTS)
-    for rows in (10**9, 0):
-        got = spatial_join(pts, zones, cell_size=1.0, how="left", broadcast_rows=rows, salts=3).collect()
+    for rows, salts in ((10**9, 1), (0, 1), (0, 3)):
+        got = spatial_join(pts, zones, cell_size=1.0, how="left", broadcast_rows=rows, salts=salts).collect()
         by_key = {}
         for r in got:
             by_key.setdefault(r["unique_key"], []).append(r["geo_id"])
@@ -105,3 +107,29 @@ def test_left_join_keeps_unmatched_points_once(spark):
         assert by_key[2] == ["holed"]
         for k in (3, 4, 5, 6, 7, 8):
             assert by_key[k] == [None]
+
+
+def test_crowded_cell_is_split_by_adaptive_skew_handling(spark, sf_mid):
+    """One block holds a tenth of all incidents; its cell's partition must be split, not run as one task."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        pts = current_from(spark, sf_mid).select("unique_key", "longitude", "latitude")
+        df = spatial_join(pts, read_zones(spark, sf_mid), broadcast_rows=0).groupBy("geo_id").count()
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan

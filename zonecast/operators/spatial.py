@@ -13,13 +13,18 @@ Size and skew:
 
 * The zone side is broadcast only when its exploded cell count, measured with
   a small job over the zones alone, is under ``broadcast_rows``.  Then the
-  incidents are never shuffled for the join.
-* Otherwise both sides are hash-partitioned on (cell, salt) in a sort-merge
-  join (hinted, so a low size estimate cannot turn it into a broadcast).  Points take a
-  deterministic salt from their key, and zone cells are replicated once per
-  salt value, so one crowded cell (a single block can hold a tenth of all
-  incidents) is spread over ``salts`` tasks.  The salt is a hash, not a random
-  number, so a recomputed task after an executor loss sees the same rows.
+  incidents are never shuffled for the join, and a crowded cell costs no
+  more than any other.
+* Otherwise both sides are hash-partitioned on the cell in a sort-merge join
+  (hinted, so a low size estimate cannot turn it into a broadcast).  A cell
+  crowded with points (one block can hold a tenth of all incidents) is then
+  split by adaptive execution's skew-join handling, which cuts the crowded
+  partition into pieces sized from the actual shuffle statistics and gives
+  each piece a copy of that cell's few zones.  ``salts > 1`` adds a fixed
+  salt instead: points take a hash of their key and every zone cell is
+  replicated once per salt value, which spreads every cell but multiplies
+  the zone side.  The salt is a hash, not a random number, so a recomputed
+  task after an executor loss sees the same rows.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.geometry import point_in_edges, polygon_bounds, polygon_edges
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_SALTS = 32
+DEFAULT_SALTS = 1
 
 
 @dataclass(frozen=True)
@@ -135,6 +140,8 @@ def spatial_join(
     )
     if index.rows <= broadcast_rows:
         joined = pts.join(F.broadcast(cells), cond, how)
+    elif salts <= 1:
+        joined = pts.join(cells.hint("shuffle_merge"), cond, how)
     else:
         pts = pts.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_key)), F.lit(salts)))
         cells = cells.withColumn("_zsalt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
