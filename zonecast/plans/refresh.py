@@ -27,6 +27,7 @@ from zonecast.operators.spatial import spatial_join
 from zonecast.operators.versions import current_incidents
 from zonecast.plans import explain, forecast
 from zonecast.plans.common import HOMICIDE, current_from, of_category
+from zonecast.plans.zones import ZONE_MATCH_SQL
 from zonecast.sources.sinks import publish_table, read_published, serving_root
 from zonecast.sources.tables import (
     INCIDENT_COLUMNS,
@@ -68,6 +69,18 @@ def enriched_incidents(current: DataFrame, zones: DataFrame, attributes: DataFra
     )
 
 
+ENRICHED_INCIDENTS_SQL = (
+    ZONE_MATCH_SQL
+    + ", attrs AS (SELECT DISTINCT geo_id, " + ", ".join(MEASURES) + " FROM zone_attributes)\n"
+    + "SELECT m.geo_id, "
+    + ", ".join("h.lt AS date" if c == "date" else f"h.{c}" for c in INCIDENT_COLUMNS)
+    + ", CAST(hour(h.lt) AS INTEGER) AS hour, strftime(h.lt, '%A') AS day, strftime(h.lt, '%B') AS month, "
+    + ", ".join(f"a.{m} AS {DETAIL_RENAMES.get(m, m)}" for m in MEASURES)
+    + "\nFROM matched m JOIN hom h USING (unique_key) LEFT JOIN attrs a ON a.geo_id = m.geo_id"
+    + "\nWHERE h.lt >= TIMESTAMP '2015-01-01 00:00:00'"
+)
+
+
 def run_enriched_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_incidents(
         current_from(spark, data_dir, category=HOMICIDE, since="2015-01-01"),
