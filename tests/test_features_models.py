@@ -126,3 +126,12 @@ def test_forecast_from_tables_reruns_agree(spark, sf_mid):
     b = [r["crimes"] for r in forecast.forecast(history, 2020).collect()]
     lo, hi = history.agg(F.min("crimes"), F.max("crimes")).first()
     assert a == b and len(a) == 12 and all(lo <= v <= hi for v in a)
+
+
+def test_forecast_backtest_on_seasonal_history(spark):
+    rows = forecast.forecast_backtest(_seasonal_history(spark)).collect()
+    # 229 months from January 2001 end in January 2020, so 2019 is the last complete year.
+    assert len(rows) == 12 and {r["year"] for r in rows} == {"2019"}
+    for r in rows:
+        assert 20 <= r["predicted"] <= 57
+        assert abs(r["abs_error"] - abs(r["predicted"] - r["actual"])) < 1e-9

@@ -103,6 +103,35 @@ def forecast(history: DataFrame, year: int | None = None) -> DataFrame:
     return score_calendar(fit_forecast(history), forecast_calendar(spark, year))
 
 
+def forecast_backtest(history: DataFrame) -> DataFrame:
+    """Score the month-only forecast against the last complete year of history.
+
+    The holdout year is the latest stored year with all twelve months in the
+    history; the forest is fitted on the years before it and predicts its
+    twelve months.  One row per month: actual, predicted and absolute error.
+    """
+    spark = history.sparkSession
+    complete = (
+        history.groupBy("year").agg(F.countDistinct("available_months").alias("months"))
+        .where(F.col("months") == 12).agg(F.max("year").alias("y")).first()
+    )
+    if complete is None or complete["y"] is None:
+        return spark.createDataFrame([], "year string, available_months string, actual bigint, "
+                                         "predicted double, abs_error double")
+    holdout = int(complete["y"])
+    predicted = forecast(history.where(F.col("year") < holdout), holdout)
+    actual = history.where(F.col("year") == holdout).select("available_months", F.col("crimes").alias("actual"))
+    joined = predicted.join(actual, "available_months")
+    return joined.select(
+        "year", "available_months", "actual", F.col("crimes").alias("predicted"),
+        F.abs(F.col("crimes") - F.col("actual")).alias("abs_error"),
+    )
+
+
+def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_backtest(monthly_counts(current_from(spark, data_dir, category=HOMICIDE)))
+
+
 def run_forest_model_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tuned monthly forest and describe its trees."""
     return forest_summary(spark, fit_forecast(monthly_counts(current_from(spark, data_dir, category=HOMICIDE))).model)

@@ -395,3 +395,36 @@ def run_zone_homicide_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_homicide_rate(
         current_from(spark, data_dir, category=HOMICIDE), _zones(spark, data_dir), read_zone_attributes(spark, data_dir)
     )
+
+
+def zone_year_trend(current: DataFrame, zones: DataFrame, category: str = HOMICIDE, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Incidents per zone and local year, with the previous year's count and the change.
+
+    One row per (zone, local year) with at least one incident inside the
+    zone; ``previous_year`` is the same zone's count for the year before (0
+    when it had none), ``change`` the difference.  Both sides of the
+    year-over-year join are the small per-(zone, year) aggregate.
+    """
+    counts = (
+        located_since(current, zones, None, category, tz)
+        .groupBy("geo_id", F.year("local_date").alias("year"))
+        .agg(F.count("unique_key").alias("homicides"))
+    )
+    shifted = counts.select("geo_id", (F.col("year") + 1).alias("year"), F.col("homicides").alias("previous_year"))
+    joined = counts.join(shifted, ["geo_id", "year"], "left")
+    previous = F.coalesce("previous_year", F.lit(0)).cast("bigint")
+    return joined.select("geo_id", "year", "homicides", previous.alias("previous_year"),
+                         (F.col("homicides") - previous).alias("change"))
+
+
+ZONE_YEAR_TREND_SQL = ZONE_MATCH_SQL + """
+, zy AS (SELECT m.geo_id, CAST(year(h.lt) AS INTEGER) AS year, count(*) AS homicides
+         FROM matched m JOIN hom h USING (unique_key) GROUP BY 1, 2)
+SELECT a.geo_id, a.year, a.homicides, CAST(coalesce(b.homicides, 0) AS BIGINT) AS previous_year,
+       a.homicides - coalesce(b.homicides, 0) AS change
+FROM zy a LEFT JOIN zy b ON a.geo_id = b.geo_id AND b.year = a.year - 1
+"""
+
+
+def run_zone_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_year_trend(current_from(spark, data_dir, category=HOMICIDE), _zones(spark, data_dir))
