@@ -82,7 +82,7 @@ def incident_stream(spark: SparkSession, source_path: str, files_per_batch: int
     return reader.parquet(source_path)
 
 
-def run_to_completion(stream: DataFrame, handler, checkpoint_dir: str) -> None:
+def process_available(stream: DataFrame, handler, checkpoint_dir: str) -> None:
     """Process everything available now, then stop; resumes from ``checkpoint_dir``."""
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -116,14 +116,14 @@ class ValidatedSink:
 def stream_validated(spark: SparkSession, source_path: str, root: str) -> tuple[DataFrame, DataFrame]:
     """Validate the streamed feed; returns the clean and quarantine tables."""
     sink = ValidatedSink(f"{root}/clean", f"{root}/quarantine")
-    run_to_completion(incident_stream(spark, source_path), sink, f"{root}/_checkpoint_validated")
+    process_available(incident_stream(spark, source_path), sink, f"{root}/_checkpoint_validated")
     return spark.read.parquet(sink.clean_dir), spark.read.parquet(sink.quarantine_dir)
 
 
 def run_stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     root = serving_root(spark)
     sink = ValidatedSink(f"{root}/clean", f"{root}/quarantine")
-    run_to_completion(incident_stream(spark, table_path(data_dir, "incidents")), sink,
+    process_available(incident_stream(spark, table_path(data_dir, "incidents")), sink,
                       f"{root}/_checkpoint_validated")
     return spark.read.schema(INCIDENT_SCHEMA).parquet(sink.clean_dir).select(*INCIDENT_COLUMNS)
 
@@ -240,7 +240,7 @@ def stream_current(spark: SparkSession, source_path: str, root: str, zones: Data
         zone_hour_dir=f"{root}/zone_hour_counts" if zone_hours else None,
         zones=zones,
     )
-    run_to_completion(incident_stream(spark, source_path), sink, f"{root}/_checkpoint_current")
+    process_available(incident_stream(spark, source_path), sink, f"{root}/_checkpoint_current")
     return sink
 
 
