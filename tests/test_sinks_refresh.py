@@ -37,7 +37,7 @@ def test_refresh_then_read_back_earliest_year(spark, sf_small, scratch_dir):
     result = refresh.full_refresh(
         spark, *(getattr(__import__("zonecast.sources.tables", fromlist=["x"]), f)(spark, sf_small)
                  for f in ("read_incidents", "read_zones", "read_zone_attributes")),
-        serving_dir=scratch_dir, year=2020,
+        serving_dir=scratch_dir, year=2020, text_detail=True,
     )
     report = {r["table_name"]: r["rows_written"] for r in result.report.collect()}
     assert report["forecast"] == 12
@@ -46,6 +46,7 @@ def test_refresh_then_read_back_earliest_year(spark, sf_small, scratch_dir):
     assert earliest_published_year(monthly).first()["years"] == "2001"
     detail = read_published(spark, result.tables["detail"])
     assert len(detail.columns) == 67 and report["detail"] == detail.count()
+    assert {t for _, t in detail.dtypes} == {"string"}
     assert result.mae is not None and result.mae >= 0
 
 

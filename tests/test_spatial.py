@@ -133,3 +133,22 @@ def test_crowded_cell_is_split_by_adaptive_skew_handling(spark, sf_mid):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_rings_from_wkt(spark):
+    from zonecast.functions.geometry import rings_from_wkt
+
+    # Made-up WKT: a square with a square hole, and a two-part multipolygon.
+    rows = [("a", "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1))"),
+            ("b", "MULTIPOLYGON (((10 0, 12 0, 12 2, 10 2, 10 0)), ((14 0, 16 0, 16 2, 14 2, 14 0)))"),
+            ("c", None)]
+    df = spark.createDataFrame(rows, "geo_id string, geometry string").select(
+        "geo_id", rings_from_wkt("geometry").alias("blockgroup_geom"))
+    got = {r["geo_id"]: r["blockgroup_geom"] for r in df.collect()}
+    assert [[(p["x"], p["y"]) for p in ring] for ring in got["a"]] == [
+        [(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0), (0.0, 0.0)],
+        [(1.0, 1.0), (2.0, 1.0), (2.0, 2.0), (1.0, 2.0), (1.0, 1.0)]]
+    assert len(got["b"]) == 2 and got["c"] is None
+    pts = _points(spark, [(1, 3.0, 3.0, None), (2, 1.5, 1.5, None), (3, 15.0, 1.0, None), (4, 13.0, 1.0, None)])
+    matched = sorted((r["unique_key"], r["geo_id"]) for r in spatial_join(pts, df, cell_size=1.0).collect())
+    assert matched == [(1, "a"), (3, "b")]

@@ -128,3 +128,21 @@ def point_in_edges(px, py, edges) -> Column:
         return ((e["ay"] > py) != (e["by"] > py)) & ((cross(e) > 0) == (e["by"] > e["ay"]))
 
     return ~F.exists(edges, on_edge) & (F.size(F.filter(edges, crosses)) % 2 == 1)
+
+
+def rings_from_wkt(text) -> Column:
+    """Polygon rings from WKT text (``POLYGON`` or ``MULTIPOLYGON``), built-in functions only.
+
+    Every innermost parenthesised coordinate list becomes one ring of
+    ``struct<x, y>`` points.  The parts of a multipolygon are listed as further
+    rings, which the odd-count containment rule treats correctly, since parts
+    do not overlap and each hole lies inside its own part.  NULL text gives a
+    NULL polygon.
+    """
+    rings = F.regexp_extract_all(_col(text), F.lit(r"\(([^()]+)\)"), 1)
+
+    def to_point(p):
+        xy = F.split(F.trim(p), r"\s+")
+        return F.struct(xy[0].cast("double").alias("x"), xy[1].cast("double").alias("y"))
+
+    return F.transform(rings, lambda r: F.transform(F.split(r, ","), to_point))

@@ -28,7 +28,7 @@ from zonecast.operators.versions import current_incidents
 from zonecast.plans import explain, forecast
 from zonecast.plans.common import HOMICIDE, current_from, of_category
 from zonecast.plans.zones import ZONE_MATCH_SQL
-from zonecast.sources.sinks import publish_table, read_published, serving_root
+from zonecast.sources.sinks import publish_table, read_published, serving_root, stringify_all
 from zonecast.sources.tables import (
     INCIDENT_COLUMNS,
     INCIDENT_SCHEMA,
@@ -100,8 +100,12 @@ class RefreshResult:
 
 
 def full_refresh(spark: SparkSession, incidents: DataFrame, zones: DataFrame, attributes: DataFrame,
-                 serving_dir: str, year: int | None = None) -> RefreshResult:
-    """Run enrich-and-publish, explain and forecast-and-publish in order."""
+                 serving_dir: str, year: int | None = None, text_detail: bool = False) -> RefreshResult:
+    """Run enrich-and-publish, explain and forecast-and-publish in order.
+
+    ``text_detail`` publishes every detail cell as text (NULL kept as NULL),
+    for serving stores whose detail columns are all text.
+    """
     root = serving_dir.rstrip("/")
     tables = {name: f"{root}/{name}" for name in ("current_incidents", "detail", "monthly", "forecast")}
 
@@ -111,7 +115,8 @@ def full_refresh(spark: SparkSession, incidents: DataFrame, zones: DataFrame, at
                   tables["current_incidents"])
     current = read_published(spark, tables["current_incidents"], INCIDENT_SCHEMA)
 
-    publish_table(enriched_incidents(current, zones, attributes), tables["detail"])
+    detail = enriched_incidents(current, zones, attributes)
+    publish_table(stringify_all(detail) if text_detail else detail, tables["detail"])
 
     run = explain.fit_explain(explain.explain_feature_table(current, zones, attributes))
     mae_row = explain.explain_counts_mae(run).first()

@@ -158,18 +158,21 @@ def located_since(current: DataFrame, zones: DataFrame, since: str | None, categ
 
 
 def zone_hour_counts(current: DataFrame, zones: DataFrame, category: str = HOMICIDE, since: str = "2010-01-01",
-                     tz: str = DEFAULT_TZ) -> DataFrame:
+                     tz: str = DEFAULT_TZ, ordered: bool = False) -> DataFrame:
     """Incidents per zone, local date and local hour, with weekday and month names.
 
     Only observed cells appear.  The names are derived after aggregation, from
-    the (date, hour) key, so they cost nothing per incident.
+    the (date, hour) key, so they cost nothing per incident.  ``ordered``
+    adds a final sort by count, most first, for reports that show the table
+    as is; leave it off when the result feeds further work, since the sort
+    costs a range shuffle.
     """
     counts = (
         located_since(current, zones, since, category, tz)
         .groupBy("geo_id", "local_date", "local_hour")
         .agg(F.count("unique_key").alias("crimes"))
     )
-    return counts.select(
+    out = counts.select(
         "crimes",
         "geo_id",
         weekday_name("local_date").alias("dow"),
@@ -177,6 +180,7 @@ def zone_hour_counts(current: DataFrame, zones: DataFrame, category: str = HOMIC
         iso_date("local_date").alias("dates"),
         hour_text("local_hour").alias("hours"),
     )
+    return out.orderBy(F.desc("crimes"), "geo_id", "dates", "hours") if ordered else out
 
 
 ZONE_HOUR_COUNTS_SELECT = """

@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The 41 census measures per zone, in their published order.
@@ -105,6 +106,15 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "zones"), ZONE_SCHEMA)
 
 
+def read_zones_wkt(spark: SparkSession, path: str, fmt: str = "parquet", id_col: str = "geo_id",
+                   wkt_col: str = "geometry") -> DataFrame:
+    """Zones whose polygons are stored as WKT text, converted to the ring layout."""
+    from zonecast.functions.geometry import rings_from_wkt
+
+    raw = spark.read.format(fmt).load(path)
+    return raw.select(F.col(id_col).alias("geo_id"), rings_from_wkt(wkt_col).alias("blockgroup_geom"))
+
+
 def read_zone_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Census measures per zone, as delivered (copies and conflicts included)."""
     return read_table(spark, table_path(data_dir, "zone_attributes"), ATTRIBUTE_SCHEMA)
