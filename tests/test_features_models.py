@@ -12,6 +12,7 @@ from zonecast.operators.forest import parent_rule_prediction
 from zonecast.plans import explain, forecast
 from zonecast.plans.history import monthly_counts
 from zonecast.plans.common import current_from
+from zonecast.sources.tables import read_zones
 
 
 def test_encoder_vocabulary_and_unseen_values(spark):
@@ -135,3 +136,20 @@ def test_forecast_backtest_on_seasonal_history(spark):
     for r in rows:
         assert 20 <= r["predicted"] <= 57
         assert abs(r["abs_error"] - abs(r["predicted"] - r["actual"])) < 1e-9
+
+
+def test_zone_hour_one_hot_sets_one_indicator_per_column(spark, sf_mid):
+    wide = explain.run_zone_hour_one_hot(spark, sf_mid)
+    groups = {}
+    for c in wide.columns[2:]:
+        groups.setdefault(c.split("_", 1)[0] if not c.startswith("geo_id_") else "geo_id", []).append(c)
+    assert set(groups) == {"geo_id", "dow", "month", "hours"}
+    assert len(groups["dow"]) <= 7 and len(groups["month"]) <= 12 and len(groups["hours"]) <= 24
+    sums = wide.select(*[sum(F.col(c) for c in cols).alias(g) for g, cols in groups.items()]).collect()
+    assert all(v == 1 for row in sums for v in row)
+    assert wide.count() == explain.zone_hour_counts(current_from(spark, sf_mid), read_zones(spark, sf_mid)).count()
+
+
+def test_forest_summaries_follow_their_settings(spark, sf_mid):
+    tuned = forecast.run_forest_model_tuned(spark, sf_mid).collect()
+    assert len(tuned) == 20 and all(r["depth"] <= 10 for r in tuned)

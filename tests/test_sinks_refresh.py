@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonecast.plans import refresh
 from zonecast.plans.forecast import earliest_published_year
 from zonecast.sources.sinks import committed_versions, publish_table, read_published, stringify_all
-from zonecast.sources.tables import read_published_monthly
+from zonecast.sources.tables import read_incidents, read_published_monthly, read_zone_attributes, read_zones
 
 
 def test_second_publication_replaces_all_rows(spark, scratch_dir):
@@ -35,8 +35,7 @@ def test_earliest_year_of_stale_table_is_text_2001(spark, sf_small):
 
 def test_refresh_then_read_back_earliest_year(spark, sf_small, scratch_dir):
     result = refresh.full_refresh(
-        spark, *(getattr(__import__("zonecast.sources.tables", fromlist=["x"]), f)(spark, sf_small)
-                 for f in ("read_incidents", "read_zones", "read_zone_attributes")),
+        spark, read_incidents(spark, sf_small), read_zones(spark, sf_small), read_zone_attributes(spark, sf_small),
         serving_dir=scratch_dir, year=2020, text_detail=True,
     )
     report = {r["table_name"]: r["rows_written"] for r in result.report.collect()}

@@ -8,7 +8,6 @@ column pruning and filter pushdown apply to what callers select.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,14 +77,6 @@ FORECAST_SCHEMA = T.StructType([
     T.StructField("year", T.StringType()),
 ])
 
-SCHEMAS = {
-    "incidents": INCIDENT_SCHEMA,
-    "zones": ZONE_SCHEMA,
-    "zone_attributes": ATTRIBUTE_SCHEMA,
-    "published_monthly": PUBLISHED_MONTHLY_SCHEMA,
-}
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(schema).format(fmt).load(path)
@@ -123,20 +114,3 @@ def read_zone_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_published_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly serving table as a previous run left it."""
     return read_table(spark, table_path(data_dir, "published_monthly"), PUBLISHED_MONTHLY_SCHEMA)
-
-
-@dataclass(frozen=True)
-class Tables:
-    """The three inputs of the analytics jobs, read lazily from one folder."""
-
-    incidents: DataFrame
-    zones: DataFrame
-    zone_attributes: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "Tables":
-        return cls(
-            incidents=read_incidents(spark, data_dir),
-            zones=read_zones(spark, data_dir),
-            zone_attributes=read_zone_attributes(spark, data_dir),
-        )
