@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Batch jobs need no web UI; pass {"spark.ui.enabled": "true"} in ``extra`` to get one.
+    "spark.ui.enabled": "false",
 }
 
 
