@@ -76,8 +76,8 @@ def test_salted_sort_merge_path_matches_broadcast_path(spark, sf_mid):
     zones = read_zones(spark, sf_mid)
     index = build_zone_index(zones)
     broadcast = spatial_join(current, index)
-    shuffled = spatial_join(current, index, broadcast_rows=0)
-    salted = spatial_join(current, index, broadcast_rows=0, salts=4)
+    shuffled = spatial_join(current, index, broadcast_bytes=0)
+    salted = spatial_join(current, index, broadcast_bytes=0, salts=4)
     a = sorted(tuple(r) for r in broadcast.select("unique_key", "geo_id").collect())
     b = sorted(tuple(r) for r in shuffled.select("unique_key", "geo_id").collect())
     c = sorted(tuple(r) for r in salted.select("unique_key", "geo_id").collect())
@@ -98,7 +98,7 @@ def test_left_join_keeps_unmatched_points_once(spark):
     zones = _zones(spark, [("holed", HOLED), ("dup", [_square(2.5, 2.5, 3.5, 3.5)])])
     pts = _points(spark, POINTS)
     for rows, salts in ((10**9, 1), (0, 1), (0, 3)):
-        got = spatial_join(pts, zones, cell_size=1.0, how="left", broadcast_rows=rows, salts=salts).collect()
+        got = spatial_join(pts, zones, cell_size=1.0, how="left", broadcast_bytes=rows, salts=salts).collect()
         by_key = {}
         for r in got:
             by_key.setdefault(r["unique_key"], []).append(r["geo_id"])
@@ -123,7 +123,7 @@ def test_crowded_cell_is_split_by_adaptive_skew_handling(spark, sf_mid):
         spark.conf.set(k, v)
     try:
         pts = current_from(spark, sf_mid).select("unique_key", "longitude", "latitude")
-        df = spatial_join(pts, read_zones(spark, sf_mid), broadcast_rows=0).groupBy("geo_id").count()
+        df = spatial_join(pts, read_zones(spark, sf_mid), broadcast_bytes=0).groupBy("geo_id").count()
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
@@ -152,3 +152,11 @@ def test_rings_from_wkt(spark):
     pts = _points(spark, [(1, 3.0, 3.0, None), (2, 1.5, 1.5, None), (3, 15.0, 1.0, None), (4, 13.0, 1.0, None)])
     matched = sorted((r["unique_key"], r["geo_id"]) for r in spatial_join(pts, df, cell_size=1.0).collect())
     assert matched == [(1, "a"), (3, "b")]
+
+
+def test_zone_index_size_estimate(spark, sf_mid):
+    index = build_zone_index(read_zones(spark, sf_mid))
+    assert index.rows == index.cells.count() > 0
+    # At least the doubles of every edge and vertex held by the index.
+    edges = index.cells.select(F.sum(F.size("_edges"))).first()[0]
+    assert index.bytes >= edges * 32

@@ -11,8 +11,9 @@ twice, so no de-duplication is needed.
 
 Size and skew:
 
-* The zone side is broadcast only when its exploded cell count, measured with
-  a small job over the zones alone, is under ``broadcast_rows``.  Then the
+* The zone side is broadcast only when its exploded size, measured with a
+  small job over the zones alone (cells, vertices and edges counted), is under
+  ``broadcast_bytes``.  Then the
   incidents are never shuffled for the join, and a crowded cell costs no
   more than any other.
 * Otherwise both sides are hash-partitioned on the cell in a sort-merge join
@@ -36,17 +37,23 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.geometry import point_in_edges, polygon_bounds, polygon_edges
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest zone index broadcast to every task, in estimated bytes.
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+# Estimated bytes per cell row and per stored vertex or edge (doubles plus overhead).
+_ROW_BYTES = 96
+_EDGE_BYTES = 40
+_VERTEX_BYTES = 24
 DEFAULT_SALTS = 1
 
 
 @dataclass(frozen=True)
 class ZoneIndex:
-    """Zones exploded to grid cells, with the cell size and the row count."""
+    """Zones exploded to grid cells, with the cell size, row count and estimated bytes."""
 
     cells: DataFrame
     cell_size: float
     rows: int
+    bytes: int
 
 
 def valid_zones(zones: DataFrame) -> DataFrame:
@@ -92,8 +99,16 @@ def build_zone_index(zones: DataFrame, cell_size: float | None = None) -> ZoneIn
             F.explode(F.sequence(F.floor(F.col("bbox.min_y") / size), F.floor(F.col("bbox.max_y") / size))),
         )
     )
-    rows = cells.count()
-    return ZoneIndex(cells=cells, cell_size=float(cell_size), rows=rows)
+    stats = cells.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.size("_edges")).alias("edges"),
+        F.sum(F.size(F.flatten("blockgroup_geom"))).alias("vertices"),
+        F.sum(F.length("geo_id")).alias("id_bytes"),
+    ).first()
+    rows = int(stats["rows"] or 0)
+    size_bytes = (rows * _ROW_BYTES + int(stats["edges"] or 0) * _EDGE_BYTES
+                  + int(stats["vertices"] or 0) * _VERTEX_BYTES + int(stats["id_bytes"] or 0))
+    return ZoneIndex(cells=cells, cell_size=float(cell_size), rows=rows, bytes=size_bytes)
 
 
 def spatial_join(
@@ -103,7 +118,7 @@ def spatial_join(
     lat: str = "latitude",
     salt_key: str = "unique_key",
     cell_size: float | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salts: int = DEFAULT_SALTS,
     keep_geometry: bool = False,
     how: str = "inner",
@@ -138,7 +153,7 @@ def spatial_join(
         & (py < F.col("bbox.max_y"))
         & point_in_edges(px, py, F.col("_edges"))
     )
-    if index.rows <= broadcast_rows:
+    if index.bytes <= broadcast_bytes:
         joined = pts.join(F.broadcast(cells), cond, how)
     elif salts <= 1:
         joined = pts.join(cells.hint("shuffle_merge"), cond, how)
