@@ -114,8 +114,9 @@ INCIDENT_LATEST_VERSION_SQL = CURRENT_LOCAL_SQL + "SELECT * EXCLUDE (lt) FROM cu
 def merge_latest_versions(spark: SparkSession, feed: DataFrame, table_path: str, output_path: str) -> DataFrame:
     """Upsert a batch of versions into the current-incident table at ``table_path``.
 
-    Writes the merged table to ``output_path`` (a new version of the table;
-    the caller swaps it in, e.g. with ``zonecast.sources.sinks``).  Re-running
+    Writes the merged table to ``output_path``, which must not exist yet (a
+    new version of the table; ``zonecast.sources.sinks.publish_table`` is the
+    versioned way to swap it in).  Re-running
     with the same batch gives the same table, because an existing row is only
     replaced by a strictly later ``updated_on`` and copies collapse.
     """
@@ -124,7 +125,7 @@ def merge_latest_versions(spark: SparkSession, feed: DataFrame, table_path: str,
     else:
         current = spark.createDataFrame([], INCIDENT_SCHEMA)
     merged = versions.latest_version_merge(current, feed)
-    merged.write.mode("overwrite").parquet(output_path)
+    merged.write.mode("errorifexists").parquet(output_path)
     return spark.read.schema(INCIDENT_SCHEMA).parquet(output_path)
 
 
