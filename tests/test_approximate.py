@@ -35,7 +35,19 @@ def test_zone_quantiles_within_one_percent_rank(spark, odd_dir):
 def test_zone_counts_include_empty_zones(spark, sf_small):
     current = current_from(spark, sf_small)
     counts = zones.zone_incident_counts(current, read_zones(spark, sf_small), "HOMICIDE")
-    matchable = read_zones(spark, sf_small).where(
-        F.col("geo_id").isNotNull() & F.col("blockgroup_geom").isNotNull() & (F.size("blockgroup_geom") > 0)
+    with_polygon = read_zones(spark, sf_small).where(
+        F.col("geo_id").isNotNull() & F.col("blockgroup_geom").isNotNull()
     ).count()
-    assert counts.count() == matchable
+    assert counts.count() == with_polygon
+
+
+def test_zone_with_empty_ring_list_counts_zero(spark):
+    from zonecast.sources.tables import ZONE_SCHEMA
+
+    square = [[{"x": 0.0, "y": 0.0}, {"x": 2.0, "y": 0.0}, {"x": 2.0, "y": 2.0}, {"x": 0.0, "y": 2.0},
+               {"x": 0.0, "y": 0.0}]]
+    zs = spark.createDataFrame([("full", square), ("empty", []), ("none", None)], ZONE_SCHEMA)
+    pts = spark.createDataFrame([(1, 1.0, 1.0, "HOMICIDE")],
+                                "unique_key long, longitude double, latitude double, primary_type string")
+    got = {r["geo_id"]: r["c"] for r in zones.zone_incident_counts(pts, zs, "HOMICIDE").collect()}
+    assert got == {"full": 1, "empty": 0}

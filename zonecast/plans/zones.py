@@ -331,7 +331,11 @@ def zone_incident_counts(current: DataFrame, zones: DataFrame, category: str) ->
     Zone rows are keyed by a hash of id and polygon, so two rows sharing an
     id stay two rows; the counts come from an aggregate keyed by (id, hash).
     """
-    zs = valid_zones(zones).withColumn("_zone_row", F.xxhash64("geo_id", "blockgroup_geom"))
+    # Every zone with an id and a polygon gets a row; an empty ring list
+    # simply never contains a point.
+    zs = zones.where(F.col("geo_id").isNotNull() & F.col("blockgroup_geom").isNotNull()).withColumn(
+        "_zone_row", F.xxhash64("geo_id", "blockgroup_geom")
+    )
     counts = (
         spatial_join(
             of_category(current, category).select("unique_key", "longitude", "latitude"),
@@ -385,8 +389,9 @@ def zone_homicide_rate(current: DataFrame, zones: DataFrame, attributes: DataFra
 
 ZONE_HOMICIDE_RATE_SQL = ZONE_MATCH_SQL + """
 , zc AS (
-  SELECT z.geo_id, (SELECT count(*) FROM matched m JOIN hom h USING (unique_key) WHERE m.geo_id = z.geo_id AND m.zid = z.zid) AS c
-  FROM z
+  SELECT z.geo_id, (SELECT count(*) FROM matched m JOIN hom h USING (unique_key)
+                    WHERE m.geo_id = z.geo_id AND m.zid = hash(z.geo_id, z.blockgroup_geom)) AS c
+  FROM zones z WHERE z.geo_id IS NOT NULL AND z.blockgroup_geom IS NOT NULL
 ), za AS (SELECT DISTINCT * FROM zone_attributes)
 SELECT zc.geo_id, zc.c AS homicides, za.total_pop,
        CASE WHEN za.total_pop IS NULL OR isnan(za.total_pop) OR za.total_pop = 0 THEN NULL
