@@ -48,3 +48,23 @@ def test_merge_is_idempotent_and_keeps_newer_rows(spark):
     rows = sorted((r["unique_key"], r["primary_type"]) for r in twice.collect())
     assert rows == [(1, "HOMICIDE"), (2, "THEFT"), (3, "ROBBERY")]
     assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
+
+
+def test_hot_copy_group_is_combined_before_the_shuffle(spark):
+    """A third of the rows are copies of one version; they must collapse map-side."""
+    hot = spark.range(30_000).select(F.lit(7).cast("long").alias("unique_key"),
+                                     F.lit(T0).alias("updated_on"), F.lit("THEFT").alias("primary_type"),
+                                     F.lit(False).alias("arrest"))
+    rest = spark.range(60_000).select((F.col("id") + 100).alias("unique_key"),
+                                      F.lit(T0).alias("updated_on"), F.lit("BATTERY").alias("primary_type"),
+                                      F.lit(True).alias("arrest"))
+    df = hot.unionByName(rest).repartition(8)
+    cur = current_incidents(df)
+    assert cur.count() == 60_001
+    assert cur.where("unique_key = 7").count() == 1
+    # In the plan text a child is printed after its parent, so the map-side
+    # partial aggregate must follow the first hash exchange on the key.
+    plan = cur._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.find("Exchange hashpartitioning(unique_key")
+    partial = plan.find("partial_first", exchange)
+    assert exchange != -1 and partial != -1
