@@ -153,3 +153,23 @@ def test_zone_hour_one_hot_sets_one_indicator_per_column(spark, sf_mid):
 def test_forest_summaries_follow_their_settings(spark, sf_mid):
     tuned = forecast.run_forest_model_tuned(spark, sf_mid).collect()
     assert len(tuned) == 20 and all(r["depth"] <= 10 for r in tuned)
+
+
+def test_empty_inputs_keep_their_schema(spark, sf_small):
+    from zonecast.plans import refresh
+    from zonecast.sources.tables import INCIDENT_SCHEMA, read_zone_attributes
+
+    empty = spark.createDataFrame([], INCIDENT_SCHEMA)
+    monthly = monthly_counts(empty)
+    assert monthly.columns == ["crimes", "available_months", "year"] and monthly.count() == 0
+    detail = refresh.enriched_incidents(empty, read_zones(spark, sf_small), read_zone_attributes(spark, sf_small))
+    assert len(detail.columns) == 67 and detail.count() == 0
+
+
+def test_explain_laws_on_odd_rows(spark, odd_dir):
+    run = explain.explain_from(spark, odd_dir)
+    n = run.train_rows + run.test_rows
+    assert n > 0 and run.test_rows == math.ceil(round(0.2 * n, 9))
+    by_col = explain.explain_importance_by_column(spark, run).collect()
+    assert len(by_col) == 45
+    assert abs(sum(r["importance"] for r in by_col) - 1.0) < 1e-9
