@@ -4,18 +4,18 @@ Catalyst has no spatial join strategy: a join on ``point_in_polygon`` alone
 plans as a nested-loop join over every (incident, zone) pair.  Instead the
 plane is cut into square grid cells.  Each zone is listed once per cell its
 bounding box touches and each point belongs to exactly one cell, so the join
-becomes an equi-join on the cell id followed by a cheap box test and the exact
-containment test as a residual filter.  Each zone's edges are flattened once,
-on the zone side, so the per-point test is a single pass over a short array.  A point never meets the same zone
-twice, so no de-duplication is needed.
+becomes an equi-join on the cell id with a cheap box test and the exact
+containment test in the join condition.  Each zone's edges are flattened
+once, on the zone side, so the per-point test is a single pass over a short
+array.  A point never meets the same zone twice, so no de-duplication is
+needed.
 
 Size and skew:
 
 * The zone side is broadcast only when its exploded size, measured with a
-  small job over the zones alone (cells, vertices and edges counted), is under
-  ``broadcast_bytes``.  Then the
-  incidents are never shuffled for the join, and a crowded cell costs no
-  more than any other.
+  small job over the zones alone (cells, vertices and edges counted), is
+  under ``broadcast_bytes``.  Then the incidents are never shuffled for the
+  join, and a crowded cell costs no more than any other.
 * Otherwise both sides are hash-partitioned on the cell in a sort-merge join
   (hinted, so a low size estimate cannot turn it into a broadcast).  A cell
   crowded with points (one block can hold a tenth of all incidents) is then
