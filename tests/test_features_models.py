@@ -173,3 +173,17 @@ def test_explain_laws_on_odd_rows(spark, odd_dir):
     by_col = explain.explain_importance_by_column(spark, run).collect()
     assert len(by_col) == 45
     assert abs(sum(r["importance"] for r in by_col) - 1.0) < 1e-9
+
+
+def test_exact_split_equals_global_sort_by_hash(spark):
+    df = spark.range(20_000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 13).alias("v"))
+    chosen = {r["k"] for r in exact_split(df, ["k", "v"], seed=0).where("is_test").collect()}
+    ranked = df.withColumn("_h", F.xxhash64(F.lit(0), "k", "v")).orderBy("_h", "k", "v").limit(4000)
+    assert chosen == {r["k"] for r in ranked.collect()}
+
+
+def test_default_forest_follows_its_settings(spark, explain_run):
+    from zonecast.operators.forest import forest_summary
+
+    trees = forest_summary(spark, explain_run.model).collect()
+    assert len(trees) == 100 and all(r["depth"] <= 30 for r in trees)
