@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators import versions
+from zonecast.operators.features import persist_for_reuse
 from zonecast.plans.history import CURRENT_LOCAL_SQL
 from zonecast.sources.sinks import path_exists
 from zonecast.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_incidents, read_table
@@ -85,13 +86,13 @@ def ingest_incidents(spark: SparkSession, source_path: str, clean_path: str, qua
     """Validate raw files and write both halves under ``ingest_batch=<batch_id>``.
 
     The files are read with the declared schema, never an inferred one.  The
-    validated rows are checkpointed once so the two writes read the source a
-    single time.  Dynamic partition overwrite makes a retried batch replace
+    validated rows are checkpointed (or kept) once so the two writes read the
+    source a single time.  Dynamic partition overwrite makes a retried batch replace
     its own partition: a restart neither duplicates nor loses rows.
     """
     raw = read_table(spark, source_path, INCIDENT_SCHEMA, fmt)
     tagged = validate_incidents(raw).withColumn("ingest_batch", F.lit(str(batch_id)))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = persist_for_reuse(tagged)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     (tagged.where(F.col("reason").isNull()).drop("reason")
      .write.mode("overwrite").options(**writer_opts).partitionBy("ingest_batch").parquet(clean_path))
