@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators import versions
-from zonecast.operators.features import persist_for_reuse
+from zonecast.operators.reuse import persist_for_reuse
 from zonecast.plans.history import CURRENT_LOCAL_SQL
 from zonecast.sources.sinks import path_exists
 from zonecast.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_incidents, read_table

@@ -24,7 +24,7 @@ from zonecast.functions.temporal import (
     weekday_name,
     with_local_fields,
 )
-from zonecast.operators.features import persist_for_reuse
+from zonecast.operators.reuse import persist_for_reuse
 from zonecast.plans.common import HOMICIDE, current_from, of_category
 
 # DuckDB reference: current incidents with their local (US Central) time.
