@@ -62,3 +62,14 @@ def test_enriched_incidents_shape(spark, sf_mid):
     assert "commuters_by_public_transp" in df.columns
     assert dict(df.dtypes)["date"] == "timestamp_ntz"
     assert df.where(F.col("date") < F.lit("2015-01-01").cast("timestamp_ntz")).count() == 0
+
+
+def test_refresh_rerun_yields_the_same_tables(spark, sf_small, scratch_dir):
+    tables = (read_incidents(spark, sf_small), read_zones(spark, sf_small), read_zone_attributes(spark, sf_small))
+    first = refresh.full_refresh(spark, *tables, serving_dir=scratch_dir, year=2021)
+    snapshot = {k: sorted(tuple(r) for r in read_published(spark, first.tables[k]).collect())
+                for k in ("detail", "monthly", "forecast")}
+    second = refresh.full_refresh(spark, *tables, serving_dir=scratch_dir, year=2021)
+    for k, rows in snapshot.items():
+        assert sorted(tuple(r) for r in read_published(spark, second.tables[k]).collect()) == rows, k
+    assert len(committed_versions(spark, second.tables["forecast"])) == 2
