@@ -105,12 +105,15 @@ class ValidatedSink:
     quarantine_dir: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = validate_incidents(batch).withColumn("batch_id", F.lit(int(batch_id)))
+        # Both outputs read the batch once; the cache can always be rebuilt
+        # from the batch's source files.
+        tagged = validate_incidents(batch).withColumn("batch_id", F.lit(int(batch_id))).persist()
         opts = {"partitionOverwriteMode": "dynamic"}
         (tagged.where(F.col("reason").isNull()).drop("reason")
          .write.mode("overwrite").options(**opts).partitionBy("batch_id").parquet(self.clean_dir))
         (tagged.where(F.col("reason").isNotNull())
          .write.mode("overwrite").options(**opts).partitionBy("batch_id").parquet(self.quarantine_dir))
+        tagged.unpersist()
 
 
 def stream_validated(spark: SparkSession, source_path: str, root: str) -> tuple[DataFrame, DataFrame]:
