@@ -21,7 +21,7 @@ twice.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from zonecast.functions.temporal import (
     weekday_name,
     with_local_fields,
 )
-from zonecast.operators.spatial import build_zone_index, spatial_join
+from zonecast.operators.spatial import ZoneIndex, build_zone_index, spatial_join
 from zonecast.operators.versions import current_incidents, latest_version_merge
 from zonecast.plans.common import HOMICIDE, of_category
 from zonecast.plans.feed import validate_incidents
@@ -180,6 +180,13 @@ class CurrentSink:
     category: str = HOMICIDE
     since: str = "2010-01-01"
     tz: str = DEFAULT_TZ
+    _index: ZoneIndex | None = field(default=None, init=False, repr=False)
+
+    def zone_index(self) -> ZoneIndex:
+        """The zones' grid index, measured once for the whole stream (zones are fixed)."""
+        if self._index is None:
+            self._index = build_zone_index(self.zones)
+        return self._index
 
     def _bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", F.pmod(F.xxhash64("unique_key"), F.lit(self.buckets)).cast("int"))
@@ -214,7 +221,7 @@ class CurrentSink:
             )
             publish_batch(counts.select(*MONTHLY_SCHEMA.names), self.monthly_dir, batch_id)
         if self.zone_hour_dir is not None and not batch_committed(spark, self.zone_hour_dir, batch_id):
-            index = build_zone_index(self.zones)
+            index = self.zone_index()
             prev_counts = read_before(spark, self.zone_hour_dir, batch_id, ZONE_HOUR_SCHEMA)
             counts = _apply_delta(
                 prev_counts,
