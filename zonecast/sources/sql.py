@@ -42,3 +42,23 @@ def query_source(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
 
 def run_sql_query_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_source(spark, data_dir, MONTHLY_HISTORY_QUERY)
+
+
+def jdbc_query_source(spark: SparkSession, url: str, query: str, properties: dict[str, str] | None = None,
+                      timeout_seconds: int = 600, fetch_size: int = 10_000) -> DataFrame:
+    """The result of ``query`` run by a relational database, read with Spark's JDBC source.
+
+    The database runs the query; each statement waits at most
+    ``timeout_seconds``.  The result arrives as a DataFrame, never through the
+    driver; for large results, read a table with ``partitionColumn`` instead
+    (see ``zonecast.sources.sinks.read_jdbc_table``).
+    """
+    return (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("query", query)
+        .option("queryTimeout", str(timeout_seconds))
+        .option("fetchsize", str(fetch_size))
+        .options(**(properties or {}))
+        .load()
+    )
