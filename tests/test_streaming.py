@@ -83,3 +83,9 @@ def test_retried_batch_counts_once(spark, sf_small, scratch_dir):
     monthly = read_published(spark, sink.monthly_dir, st.MONTHLY_SCHEMA).select("crimes", "available_months", "year")
     assert_same(monthly, history.MONTHLY_COUNTS_SQL, sf_small)
     assert_same(sink.read_current(spark).select(*INCIDENT_COLUMNS), feed.INCIDENT_LATEST_VERSION_SQL, sf_small)
+
+
+def test_streams_on_odd_rows_match_batch(spark, odd_dir):
+    assert_same(st.run_stream_current_incidents(spark, odd_dir), feed.INCIDENT_LATEST_VERSION_SQL, odd_dir)
+    assert_same(st.run_stream_zone_hour_counts(spark, odd_dir), zones.ZONE_HOUR_COUNTS_SQL, odd_dir)
+    assert_same(st.run_stream_ingest_validated(spark, odd_dir), feed.INCIDENT_INGEST_VALIDATED_SQL, odd_dir)
