@@ -160,3 +160,11 @@ def test_zone_index_size_estimate(spark, sf_mid):
     # At least the doubles of every edge and vertex held by the index.
     edges = index.cells.select(F.sum(F.size("_edges"))).first()[0]
     assert index.bytes >= edges * 32
+
+
+def test_make_point_longitude_first_and_null_when_incomplete(spark):
+    from zonecast.functions.geometry import make_point
+
+    df = spark.createDataFrame([(-87.6, 41.8), (None, 41.8), (-87.6, None)], "lon double, lat double")
+    got = [r["p"] for r in df.select(make_point("lon", "lat").alias("p")).collect()]
+    assert (got[0]["x"], got[0]["y"]) == (-87.6, 41.8) and got[1] is None and got[2] is None
