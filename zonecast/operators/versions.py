@@ -106,11 +106,28 @@ def late_reported_incidents(incidents: DataFrame, days: int = 365) -> DataFrame:
     )
 
 
+def merge_newer(current: DataFrame, updates: DataFrame, key: str = "unique_key",
+                version: str = "updated_on") -> DataFrame:
+    """Merge two tables that each hold at most one row per key.
+
+    One full outer join on the key: a key only in one side keeps its row; a
+    key in both keeps the row with the later version (equal versions are
+    copies, so either row will do).  No aggregation over the existing table.
+    """
+    cols = current.columns
+    old = current.select(*[F.col(c).alias(f"_old_{c}") for c in cols])
+    new = updates.select(*[F.col(c).alias(f"_new_{c}") for c in cols])
+    joined = old.join(new, old[f"_old_{key}"] == new[f"_new_{key}"], "full")
+    o_key, n_key = F.col(f"_old_{key}"), F.col(f"_new_{key}")
+    take_new = n_key.isNotNull() & (o_key.isNull() | (F.col(f"_new_{version}") >= F.col(f"_old_{version}")))
+    return joined.select(*[F.when(take_new, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c) for c in cols])
+
+
 def latest_version_merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge a batch of versions into a current-incident table.
+    """Merge a batch of versions into a current-incident table (one row per key).
 
     New keys are inserted and an existing row is replaced only by a strictly
-    later ``updated_on``; applying the same batch twice changes nothing.
+    later ``updated_on``; applying the same batch twice changes nothing.  Only
+    the batch is de-duplicated; the table is joined, not re-aggregated.
     """
-    both = current.select(*INCIDENT_COLUMNS).unionByName(updates.select(*INCIDENT_COLUMNS))
-    return current_incidents(both)
+    return merge_newer(current.select(*INCIDENT_COLUMNS), current_incidents(updates.select(*INCIDENT_COLUMNS)))

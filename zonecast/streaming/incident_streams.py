@@ -37,7 +37,7 @@ from zonecast.functions.temporal import (
     with_local_fields,
 )
 from zonecast.operators.spatial import ZoneIndex, build_zone_index, spatial_join
-from zonecast.operators.versions import current_incidents, latest_version_merge
+from zonecast.operators.versions import current_incidents, merge_newer
 from zonecast.plans.common import HOMICIDE, of_category
 from zonecast.plans.feed import validate_incidents
 from zonecast.sources.sinks import (
@@ -207,7 +207,8 @@ class CurrentSink:
         previous = self.read_current(spark).where(F.col("bucket").isin(touched))
         keys = arriving.select("unique_key")
         old_rows = previous.join(keys, "unique_key", "left_semi").select(*INCIDENT_COLUMNS)
-        new_rows = latest_version_merge(old_rows, arriving)
+        incoming = arriving.select(*INCIDENT_COLUMNS)
+        new_rows = merge_newer(old_rows, incoming)
         version_key = ["unique_key", "updated_on"]
         changed_old = old_rows.join(new_rows.select(*version_key), version_key, "left_anti")
         changed_new = new_rows.join(old_rows.select(*version_key), version_key, "left_anti")
@@ -230,7 +231,7 @@ class CurrentSink:
                 ["geo_id", "local_date", "local_hour"],
             )
             publish_batch(counts.select(*ZONE_HOUR_SCHEMA.names), self.zone_hour_dir, batch_id)
-        merged = self._bucket(latest_version_merge(previous.select(*INCIDENT_COLUMNS), arriving))
+        merged = self._bucket(merge_newer(previous.select(*INCIDENT_COLUMNS), incoming))
         # Dynamic partition overwrite stages the new bucket files and swaps
         # them in at job commit, after every task has read the old ones; one
         # file per touched bucket and batch.
