@@ -187,3 +187,22 @@ def test_default_forest_follows_its_settings(spark, explain_run):
 
     trees = forest_summary(spark, explain_run.model).collect()
     assert len(trees) == 100 and all(r["depth"] <= 30 for r in trees)
+
+
+def test_saved_forest_scores_like_the_fitted_one(spark, explain_run, scratch_dir):
+    from zonecast.operators.forest import load_forest, save_forest
+
+    path = save_forest(explain_run.encoding.model, explain_run.model, f"{scratch_dir}/explain_forest")
+    encoding, model = load_forest(path)
+    held_out = explain_run.split.where("is_test")
+    again = model.transform(encoding.transform(held_out)).select(*explain.KEY, "crimes", "prediction")
+    before = sorted(tuple(r) for r in explain.zone_hour_holdout_predictions(explain_run).collect())
+    assert sorted(tuple(r) for r in again.collect()) == before
+
+
+def test_tuned_forest_query_keeps_a_loadable_model(spark, sf_small):
+    from zonecast.operators.forest import load_forest
+
+    summary = forecast.run_forest_model_tuned(spark, sf_small).collect()
+    encoding, model = load_forest(summary[0]["model_path"])
+    assert model.getNumTrees == 20 and len(summary) == 20

@@ -25,6 +25,7 @@ from zonecast.operators.forest import (
     fit_forest,
     forest_summary,
     parent_rule_prediction,
+    save_forest,
 )
 from zonecast.plans.common import HOMICIDE, current_from
 from zonecast.plans.history import MONTHLY_COUNTS_SQL, monthly_counts
@@ -133,8 +134,10 @@ def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_forest_model_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the tuned monthly forest and describe its trees."""
-    return forest_summary(spark, fit_forecast(monthly_counts(current_from(spark, data_dir, category=HOMICIDE))).model)
+    """Fit the tuned monthly forest, save it for scoring, and describe its trees."""
+    fm = fit_forecast(monthly_counts(current_from(spark, data_dir, category=HOMICIDE)))
+    path = save_forest(fm.encoding.model, fm.model, f"{serving_root(spark)}/models/forecast_forest")
+    return forest_summary(spark, fm.model).withColumn("model_path", F.lit(path))
 
 
 def history_for_publication(history: DataFrame) -> DataFrame:
