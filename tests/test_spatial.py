@@ -158,8 +158,8 @@ def test_zone_index_size_estimate(spark, sf_mid):
     index = build_zone_index(read_zones(spark, sf_mid))
     assert index.rows == index.cells.count() > 0
     # At least the doubles of every edge and vertex held by the index.
-    edges = index.cells.select(F.sum(F.size("_edges"))).first()[0]
-    assert index.bytes >= edges * 32
+    edges, vertices = index.cells.select(F.sum(F.size("_edges")), F.sum(F.size(F.flatten("blockgroup_geom")))).first()
+    assert index.bytes >= edges * 32 and index.geometry_bytes >= vertices * 16
 
 
 def test_make_point_longitude_first_and_null_when_incomplete(spark):
@@ -168,3 +168,11 @@ def test_make_point_longitude_first_and_null_when_incomplete(spark):
     df = spark.createDataFrame([(-87.6, 41.8), (None, 41.8), (-87.6, None)], "lon double, lat double")
     got = [r["p"] for r in df.select(make_point("lon", "lat").alias("p")).collect()]
     assert (got[0]["x"], got[0]["y"]) == (-87.6, 41.8) and got[1] is None and got[2] is None
+
+
+def test_geometry_travels_only_when_asked(spark):
+    zones = _zones(spark, [("holed", HOLED)])
+    pts = _points(spark, POINTS)
+    assert "blockgroup_geom" not in spatial_join(pts, zones, cell_size=1.0).columns
+    kept = spatial_join(pts, zones, cell_size=1.0, keep_geometry=True).collect()
+    assert len(kept) == 2 and all(len(r["blockgroup_geom"]) == 2 for r in kept)

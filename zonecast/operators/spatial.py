@@ -48,12 +48,17 @@ DEFAULT_SALTS = 1
 
 @dataclass(frozen=True)
 class ZoneIndex:
-    """Zones exploded to grid cells, with the cell size, row count and estimated bytes."""
+    """Zones exploded to grid cells, with the cell size, row count and estimated bytes.
+
+    ``bytes`` covers what the join needs (ids, boxes, edges); ``geometry_bytes``
+    is the extra cost of carrying the polygons along.
+    """
 
     cells: DataFrame
     cell_size: float
     rows: int
     bytes: int
+    geometry_bytes: int = 0
 
 
 def valid_zones(zones: DataFrame) -> DataFrame:
@@ -106,9 +111,10 @@ def build_zone_index(zones: DataFrame, cell_size: float | None = None) -> ZoneIn
         F.sum(F.length("geo_id")).alias("id_bytes"),
     ).first()
     rows = int(stats["rows"] or 0)
-    size_bytes = (rows * _ROW_BYTES + int(stats["edges"] or 0) * _EDGE_BYTES
-                  + int(stats["vertices"] or 0) * _VERTEX_BYTES + int(stats["id_bytes"] or 0))
-    return ZoneIndex(cells=cells, cell_size=float(cell_size), rows=rows, bytes=size_bytes)
+    size_bytes = rows * _ROW_BYTES + int(stats["edges"] or 0) * _EDGE_BYTES + int(stats["id_bytes"] or 0)
+    geometry_bytes = int(stats["vertices"] or 0) * _VERTEX_BYTES
+    return ZoneIndex(cells=cells, cell_size=float(cell_size), rows=rows, bytes=size_bytes,
+                     geometry_bytes=geometry_bytes)
 
 
 def spatial_join(
@@ -141,7 +147,10 @@ def spatial_join(
     if how == "inner":
         pts = pts.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
     pts = pts.withColumn("_cx", F.floor(F.col(lon) / size)).withColumn("_cy", F.floor(F.col(lat) / size))
-    zone_cols = [c for c in index.cells.columns if c not in ("cx", "cy")]
+    # The polygon itself travels only when asked for: the test needs the edges.
+    skip = ("cx", "cy") if keep_geometry else ("cx", "cy", "blockgroup_geom")
+    zone_cols = [c for c in index.cells.columns if c not in skip]
+    payload = index.bytes + (index.geometry_bytes if keep_geometry else 0)
     cells = index.cells.select(F.col("cx").alias("_zcx"), F.col("cy").alias("_zcy"), *zone_cols)
     px, py = F.col(lon), F.col(lat)
     cond = (
@@ -153,7 +162,7 @@ def spatial_join(
         & (py < F.col("bbox.max_y"))
         & point_in_edges(px, py, F.col("_edges"))
     )
-    if index.bytes <= broadcast_bytes:
+    if payload <= broadcast_bytes:
         joined = pts.join(F.broadcast(cells), cond, how)
     elif salts <= 1:
         joined = pts.join(cells.hint("shuffle_merge"), cond, how)
@@ -162,5 +171,4 @@ def spatial_join(
         cells = cells.withColumn("_zsalt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
         joined = pts.join(cells.hint("shuffle_merge"), cond & (F.col("_salt") == F.col("_zsalt")), how)
         joined = joined.drop("_salt", "_zsalt")
-    drop = ["_cx", "_cy", "_zcx", "_zcy", "bbox", "_edges"] + ([] if keep_geometry else ["blockgroup_geom"])
-    return joined.drop(*drop)
+    return joined.drop("_cx", "_cy", "_zcx", "_zcy", "bbox", "_edges")
