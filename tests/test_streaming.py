@@ -89,3 +89,22 @@ def test_streams_on_odd_rows_match_batch(spark, odd_dir):
     assert_same(st.run_stream_current_incidents(spark, odd_dir), feed.INCIDENT_LATEST_VERSION_SQL, odd_dir)
     assert_same(st.run_stream_zone_hour_counts(spark, odd_dir), zones.ZONE_HOUR_COUNTS_SQL, odd_dir)
     assert_same(st.run_stream_ingest_validated(spark, odd_dir), feed.INCIDENT_INGEST_VALIDATED_SQL, odd_dir)
+
+
+def test_long_running_stream_picks_up_new_files(spark, sf_small, scratch_dir):
+    feed_dir = os.path.join(scratch_dir, "feed")
+    _write_feed_files(spark, sf_small, feed_dir, 2)
+    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(feed_dir) for f in fs if f.endswith(".parquet"))
+    flat = os.path.join(scratch_dir, "flat")
+    os.makedirs(flat)
+    os.link(files[0], os.path.join(flat, "000.parquet"))
+    query, sink = st.start_current_stream(spark, flat, os.path.join(scratch_dir, "serving"), trigger_seconds=1)
+    try:
+        query.processAllAvailable()
+        for i, f in enumerate(files[1:], start=1):
+            os.link(f, os.path.join(flat, f"{i:03d}.parquet"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    monthly = read_published(spark, sink.monthly_dir, st.MONTHLY_SCHEMA).select("crimes", "available_months", "year")
+    assert_same(monthly, history.MONTHLY_COUNTS_SQL, sf_small)

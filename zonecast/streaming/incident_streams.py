@@ -240,21 +240,46 @@ class CurrentSink:
         arriving.unpersist()
 
 
-def stream_current(spark: SparkSession, source_path: str, root: str, zones: DataFrame | None = None,
-                   monthly: bool = False, zone_hours: bool = False) -> CurrentSink:
-    """Run the current-table stream (and the chosen count tables) over all available files."""
-    buckets = int(spark.conf.get("spark.zonecast.current.buckets", str(DEFAULT_BUCKETS)))
-    sink = CurrentSink(
+def _current_sink(spark: SparkSession, root: str, zones: DataFrame | None, monthly: bool,
+                  zone_hours: bool) -> CurrentSink:
+    return CurrentSink(
         current_dir=f"{root}/current_incidents",
-        buckets=buckets,
+        buckets=int(spark.conf.get("spark.zonecast.current.buckets", str(DEFAULT_BUCKETS))),
         monthly_dir=f"{root}/monthly_counts" if monthly else None,
         zone_hour_dir=f"{root}/zone_hour_counts" if zone_hours else None,
         zones=zones,
     )
+
+
+def stream_current(spark: SparkSession, source_path: str, root: str, zones: DataFrame | None = None,
+                   monthly: bool = False, zone_hours: bool = False) -> CurrentSink:
+    """Run the current-table stream (and the chosen count tables) over all available files."""
+    sink = _current_sink(spark, root, zones, monthly, zone_hours)
     process_available(incident_stream(spark, source_path), sink, f"{root}/_checkpoint_current")
     return sink
 
 
+def start_current_stream(spark: SparkSession, source_path: str, root: str, zones: DataFrame | None = None,
+                         monthly: bool = True, zone_hours: bool = False, trigger_seconds: int = 60,
+                         files_per_batch: int = 1) -> tuple:
+    """Start the current-table stream as a long-running query.
+
+    Returns ``(query, sink)``: the ``StreamingQuery`` (stop it with
+    ``query.stop()``) and the sink, whose tables are read with
+    ``sink.read_current`` and ``read_published``.  Progress lives in
+    ``<root>/_checkpoint_current``, so a restarted query continues where the
+    stopped one left off.
+    """
+    sink = _current_sink(spark, root, zones, monthly, zone_hours)
+    query = (
+        incident_stream(spark, source_path, files_per_batch).writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{root}/_checkpoint_current")
+        .trigger(processingTime=f"{int(trigger_seconds)} seconds")
+        .start()
+    )
+    return query, sink
+
+
 def run_stream_current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark))
     return sink.read_current(spark).select(*INCIDENT_COLUMNS)
