@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same
 from zonecast.plans import feed, history, zones
-from zonecast.sources.sinks import read_published
 from zonecast.sources.tables import INCIDENT_COLUMNS, read_incidents, read_zones
 from zonecast.streaming import incident_streams as st
 
@@ -38,9 +37,9 @@ def test_streamed_current_table_and_counts_match_batch(spark, sf_mid, scratch_di
     sink = st.stream_current(spark, flat, root, zones=read_zones(spark, sf_mid), monthly=True, zone_hours=True)
     current = sink.read_current(spark).select(*INCIDENT_COLUMNS)
     assert_same(current, feed.INCIDENT_LATEST_VERSION_SQL, sf_mid)
-    monthly = read_published(spark, sink.monthly_dir, st.MONTHLY_SCHEMA).select("crimes", "available_months", "year")
+    monthly = sink.read_monthly(spark).select("crimes", "available_months", "year")
     assert_same(monthly, history.MONTHLY_COUNTS_SQL, sf_mid)
-    zh = read_published(spark, sink.zone_hour_dir, st.ZONE_HOUR_SCHEMA)
+    zh = sink.read_zone_hours(spark)
     zh = zh.select("crimes", "geo_id", F.date_format("local_date", "EEEE").alias("dow"),
                    F.date_format("local_date", "MMMM").alias("month"),
                    F.date_format("local_date", "yyyy-MM-dd").alias("dates"),
@@ -63,7 +62,7 @@ def test_restart_resumes_without_loss_or_repeat(spark, sf_mid, scratch_dir):
         os.link(f, os.path.join(flat, f"{i:03d}.parquet"))
     sink = st.stream_current(spark, flat, root, monthly=True)
     clean, quarantine = st.stream_validated(spark, flat, root)
-    monthly = read_published(spark, sink.monthly_dir, st.MONTHLY_SCHEMA).select("crimes", "available_months", "year")
+    monthly = sink.read_monthly(spark).select("crimes", "available_months", "year")
     assert_same(monthly, history.MONTHLY_COUNTS_SQL, sf_mid)
     assert_same(clean.drop("batch_id"), feed.INCIDENT_INGEST_VALIDATED_SQL, sf_mid)
     assert clean.count() > first_clean
@@ -80,7 +79,7 @@ def test_retried_batch_counts_once(spark, sf_small, scratch_dir):
     sink(first, 0)
     sink(rest, 1)
     sink(rest, 1)
-    monthly = read_published(spark, sink.monthly_dir, st.MONTHLY_SCHEMA).select("crimes", "available_months", "year")
+    monthly = sink.read_monthly(spark).select("crimes", "available_months", "year")
     assert_same(monthly, history.MONTHLY_COUNTS_SQL, sf_small)
     assert_same(sink.read_current(spark).select(*INCIDENT_COLUMNS), feed.INCIDENT_LATEST_VERSION_SQL, sf_small)
 
@@ -106,5 +105,5 @@ def test_long_running_stream_picks_up_new_files(spark, sf_small, scratch_dir):
         query.processAllAvailable()
     finally:
         query.stop()
-    monthly = read_published(spark, sink.monthly_dir, st.MONTHLY_SCHEMA).select("crimes", "available_months", "year")
+    monthly = sink.read_monthly(spark).select("crimes", "available_months", "year")
     assert_same(monthly, history.MONTHLY_COUNTS_SQL, sf_small)

@@ -14,9 +14,9 @@ twice.
 * ``current`` merges each batch into the current-incident table (a later
   ``updated_on`` wins; an older version arriving late never replaces a newer
   one), rewriting only the key-hash buckets the batch touches, and maintains
-  the monthly homicide history and the zone-hour homicide counts by adding the
-  batch's deltas: -1 for the replaced version of each touched incident, +1
-  for its new version.
+  the monthly homicide history and the zone-hour homicide counts as logs of
+  per-batch changes: -1 for the replaced version of each touched incident,
+  +1 for its new version.
 """
 
 from __future__ import annotations
@@ -42,10 +42,9 @@ from zonecast.plans.common import HOMICIDE, of_category
 from zonecast.plans.feed import validate_incidents
 from zonecast.sources.sinks import (
     batch_committed,
+    committed_versions,
     path_exists,
     publish_batch,
-    read_before,
-    read_published,
     serving_root,
 )
 from zonecast.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_zones, table_path
@@ -60,6 +59,8 @@ CURRENT_TABLE_SCHEMA = T.StructType(INCIDENT_SCHEMA.fields + [T.StructField("buc
 # few hundred megabytes at the expected table size (for example 4096 or more
 # for a multi-terabyte table) with ``spark.zonecast.current.buckets``.
 DEFAULT_BUCKETS = 64
+MONTHLY_KEYS = ["available_months", "year"]
+ZONE_HOUR_KEYS = ["geo_id", "local_date", "local_hour"]
 ZONE_HOUR_SCHEMA = T.StructType([
     T.StructField("geo_id", T.StringType()),
     T.StructField("local_date", T.DateType()),
@@ -146,14 +147,32 @@ def _zone_hour_keys(rows: DataFrame, zones, category: str, since: str, tz: str)
     return spatial_join(df, zones).select("geo_id", "local_date", "local_hour")
 
 
-def _apply_delta(previous: DataFrame, added: DataFrame, removed: DataFrame, keys: list[str]) -> DataFrame:
-    """previous counts + one per added key row - one per removed key row; zero rows dropped."""
-    delta = added.withColumn("_d", F.lit(1)).unionByName(removed.withColumn("_d", F.lit(-1)))
-    delta = delta.groupBy(*keys).agg(F.sum("_d").alias("_d"))
-    merged = previous.join(delta, keys, "full").select(
-        *keys, (F.coalesce("crimes", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("crimes")
+def _delta(added: DataFrame, removed: DataFrame, keys: list[str]) -> DataFrame:
+    """Signed count changes per key: +1 per added row, -1 per removed row; zeros dropped."""
+    signed = added.withColumn("_d", F.lit(1)).unionByName(removed.withColumn("_d", F.lit(-1)))
+    return (
+        signed.groupBy(*keys).agg(F.sum("_d").cast("bigint").alias("crimes"))
+        .where(F.col("crimes") != 0)
+    )
+
+
+def read_counts(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Counts as of the last committed batch: the sum of every batch's signed changes.
+
+    Each micro-batch appends only its own changes, so a batch costs what the
+    batch touches; reading folds the log with one hash aggregation.
+    """
+    by_batch = {}
+    for path in committed_versions(spark, table_dir):
+        by_batch.setdefault(path.rsplit("/", 1)[-1].split("-", 1)[0], path)
+    if not by_batch:
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(schema).parquet(*sorted(by_batch.values()))
+    return (
+        log.groupBy(*keys).agg(F.sum("crimes").cast("bigint").alias("crimes"))
+        .where(F.col("crimes") != 0)
+        .select(*schema.names)
     )
-    return merged.where(F.col("crimes") != 0)
 
 
 @dataclass
@@ -167,9 +186,10 @@ class CurrentSink:
     not the table.  The merge is idempotent, so a retried batch rewrites the
     same buckets with the same rows.
 
-    Count tables are versioned per batch and computed from the pre-batch
-    state, before the current table is touched; a retried batch whose counts
-    are already committed skips them.
+    Count tables are logs of per-batch signed changes, computed from the
+    pre-batch state and written before the current table is touched; a
+    retried batch whose changes are already committed skips them.  Reading a
+    count table sums its log (see ``read_counts``).
     """
 
     current_dir: str
@@ -182,6 +202,14 @@ class CurrentSink:
     tz: str = DEFAULT_TZ
     _index: ZoneIndex | None = field(default=None, init=False, repr=False)
 
+    def read_monthly(self, spark: SparkSession) -> DataFrame:
+        """The monthly history as of the last committed batch."""
+        return read_counts(spark, self.monthly_dir, MONTHLY_SCHEMA, MONTHLY_KEYS)
+
+    def read_zone_hours(self, spark: SparkSession) -> DataFrame:
+        """The zone-hour counts as of the last committed batch."""
+        return read_counts(spark, self.zone_hour_dir, ZONE_HOUR_SCHEMA, ZONE_HOUR_KEYS)
+
     def zone_index(self) -> ZoneIndex:
         """The zones' grid index, measured once for the whole stream (zones are fixed)."""
         if self._index is None:
@@ -213,24 +241,20 @@ class CurrentSink:
         changed_old = old_rows.join(new_rows.select(*version_key), version_key, "left_anti")
         changed_new = new_rows.join(old_rows.select(*version_key), version_key, "left_anti")
         if self.monthly_dir is not None and not batch_committed(spark, self.monthly_dir, batch_id):
-            prev_counts = read_before(spark, self.monthly_dir, batch_id, MONTHLY_SCHEMA)
-            counts = _apply_delta(
-                prev_counts,
+            delta = _delta(
                 _monthly_keys(changed_new, self.category, self.tz),
                 _monthly_keys(changed_old, self.category, self.tz),
-                ["available_months", "year"],
+                MONTHLY_KEYS,
             )
-            publish_batch(counts.select(*MONTHLY_SCHEMA.names), self.monthly_dir, batch_id)
+            publish_batch(delta.select(*MONTHLY_SCHEMA.names), self.monthly_dir, batch_id)
         if self.zone_hour_dir is not None and not batch_committed(spark, self.zone_hour_dir, batch_id):
             index = self.zone_index()
-            prev_counts = read_before(spark, self.zone_hour_dir, batch_id, ZONE_HOUR_SCHEMA)
-            counts = _apply_delta(
-                prev_counts,
+            delta = _delta(
                 _zone_hour_keys(changed_new, index, self.category, self.since, self.tz),
                 _zone_hour_keys(changed_old, index, self.category, self.since, self.tz),
-                ["geo_id", "local_date", "local_hour"],
+                ZONE_HOUR_KEYS,
             )
-            publish_batch(counts.select(*ZONE_HOUR_SCHEMA.names), self.zone_hour_dir, batch_id)
+            publish_batch(delta.select(*ZONE_HOUR_SCHEMA.names), self.zone_hour_dir, batch_id)
         merged = self._bucket(merge_newer(previous.select(*INCIDENT_COLUMNS), incoming))
         # Dynamic partition overwrite stages the new bucket files and swaps
         # them in at job commit, after every task has read the old ones; one
@@ -266,7 +290,7 @@ def start_current_stream(spark: SparkSession, source_path: str, root: str, zones
 
     Returns ``(query, sink)``: the ``StreamingQuery`` (stop it with
     ``query.stop()``) and the sink, whose tables are read with
-    ``sink.read_current`` and ``read_published``.  Progress lives in
+    ``sink.read_current`` and ``sink.read_monthly``.  Progress lives in
     ``<root>/_checkpoint_current``, so a restarted query continues where the
     stopped one left off.
     """
@@ -287,13 +311,13 @@ def run_stream_current_incidents(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark), monthly=True)
-    return read_published(spark, sink.monthly_dir, MONTHLY_SCHEMA).select("crimes", "available_months", "year")
+    return sink.read_monthly(spark).select("crimes", "available_months", "year")
 
 
 def run_stream_zone_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark),
                           zones=read_zones(spark, data_dir), zone_hours=True)
-    counts = read_published(spark, sink.zone_hour_dir, ZONE_HOUR_SCHEMA)
+    counts = sink.read_zone_hours(spark)
     return counts.select(
         "crimes",
         "geo_id",
