@@ -107,3 +107,21 @@ def test_long_running_stream_picks_up_new_files(spark, sf_small, scratch_dir):
         query.stop()
     monthly = sink.read_monthly(spark).select("crimes", "available_months", "year")
     assert_same(monthly, history.MONTHLY_COUNTS_SQL, sf_small)
+
+
+def test_compacted_counts_equal_the_log(spark, sf_small, scratch_dir):
+    raw = read_incidents(spark, sf_small)
+    sink = st.CurrentSink(current_dir=os.path.join(scratch_dir, "cur"), monthly_dir=os.path.join(scratch_dir, "m"),
+                          buckets=8)
+    cut1, cut2 = F.lit("2008-01-01").cast("timestamp"), F.lit("2016-01-01").cast("timestamp")
+    sink(raw.where(F.col("updated_on") < cut1), 0)
+    sink(raw.where((F.col("updated_on") >= cut1) & (F.col("updated_on") < cut2)), 1)
+    before = sorted(tuple(r) for r in sink.read_monthly(spark).collect())
+    assert st.compact_counts(spark, sink.monthly_dir, st.MONTHLY_SCHEMA, st.MONTHLY_KEYS) == 1
+    assert sorted(tuple(r) for r in sink.read_monthly(spark).collect()) == before
+    sink(raw.where(F.col("updated_on") >= cut2), 2)
+    monthly = sink.read_monthly(spark).select("crimes", "available_months", "year")
+    assert_same(monthly, history.MONTHLY_COUNTS_SQL, sf_small)
+    assert st.compact_counts(spark, sink.monthly_dir, st.MONTHLY_SCHEMA, st.MONTHLY_KEYS) == 2
+    assert_same(sink.read_monthly(spark).select("crimes", "available_months", "year"),
+                history.MONTHLY_COUNTS_SQL, sf_small)

@@ -156,18 +156,35 @@ def _delta(added: DataFrame, removed: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _batch_of(path: str) -> int:
+    return int(path.rsplit("/", 1)[-1].split("=", 1)[1].split("-", 1)[0])
+
+
+def _count_log(spark: SparkSession, table_dir: str) -> tuple[str | None, int, list[str]]:
+    """(newest base path or None, batch it covers, committed change paths after it)."""
+    bases = committed_versions(spark, f"{table_dir}/_base")
+    base = bases[-1] if bases else None
+    covered = _batch_of(base) if base else -1
+    changes = {}
+    for path in committed_versions(spark, table_dir):
+        b = _batch_of(path)
+        if b > covered:
+            changes.setdefault(b, path)
+    return base, covered, [changes[b] for b in sorted(changes)]
+
+
 def read_counts(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Counts as of the last committed batch: the sum of every batch's signed changes.
+    """Counts as of the last committed batch.
 
-    Each micro-batch appends only its own changes, so a batch costs what the
-    batch touches; reading folds the log with one hash aggregation.
+    The newest compacted base (if any) plus the signed changes of every later
+    batch, folded with one hash aggregation.  Each micro-batch appends only
+    its own changes, so a batch costs what the batch touches.
     """
-    by_batch = {}
-    for path in committed_versions(spark, table_dir):
-        by_batch.setdefault(path.rsplit("/", 1)[-1].split("-", 1)[0], path)
-    if not by_batch:
+    base, _, changes = _count_log(spark, table_dir)
+    paths = ([base] if base else []) + changes
+    if not paths:
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(schema).parquet(*sorted(by_batch.values()))
+    log = spark.read.schema(schema).parquet(*paths)
     return (
         log.groupBy(*keys).agg(F.sum("crimes").cast("bigint").alias("crimes"))
         .where(F.col("crimes") != 0)
@@ -175,6 +192,29 @@ def read_counts(spark: SparkSession, table_dir: str, schema: T.StructType, keys:
     )
 
 
+def compact_counts(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> int | None:
+    """Fold the count log into a new base covering its newest committed batch.
+
+    Safe while the stream runs: the base covers only batches committed when
+    compaction started, and readers switch to it once it is committed.
+    Returns the batch the new base covers, or None when there is nothing to
+    fold.  Old files are left in place for a retention job.
+    """
+    base, covered, changes = _count_log(spark, table_dir)
+    if not changes:
+        return None
+    upto = _batch_of(changes[-1])
+    paths = ([base] if base else []) + changes
+    folded = (
+        spark.read.schema(schema).parquet(*paths)
+        .groupBy(*keys).agg(F.sum("crimes").cast("bigint").alias("crimes"))
+        .where(F.col("crimes") != 0)
+        .select(*schema.names)
+    )
+    publish_batch(folded, f"{table_dir}/_base", upto)
+    return upto
+
+
 @dataclass
 class CurrentSink:
     """foreachBatch handler maintaining the current table and the homicide counts.
