@@ -3,6 +3,7 @@
     python -m zonecast list
     python -m zonecast run NAME --tables DIR --out DIR [--format parquet]
     python -m zonecast refresh --tables DIR --serving DIR [--year YEAR]
+    python -m zonecast compact --serving DIR
 
 ``run`` writes the job's result with Spark's writer (never through the
 driver); job names are the ``run_<name>`` functions of ``zonecast.plans``,
@@ -53,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--tables", required=True)
     refresh.add_argument("--serving", required=True)
     refresh.add_argument("--year", type=int, default=None)
+    compact = sub.add_parser("compact", help="fold the streamed count logs into bases")
+    compact.add_argument("--serving", required=True)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -63,7 +66,14 @@ def main(argv: list[str] | None = None) -> None:
     from zonecast.session import build_session
 
     spark = build_session("zonecast-" + args.command)
-    if args.command == "run":
+    if args.command == "compact":
+        from zonecast.streaming import incident_streams as st
+
+        for name, schema, keys in (("monthly_counts", st.MONTHLY_SCHEMA, st.MONTHLY_KEYS),
+                                   ("zone_hour_counts", st.ZONE_HOUR_SCHEMA, st.ZONE_HOUR_KEYS)):
+            covered = st.compact_counts(spark, f"{args.serving}/{name}", schema, keys)
+            print(name, "compacted through batch", covered)
+    elif args.command == "run":
         table = jobs()[args.name](spark, args.tables)
         table.write.mode("errorifexists").format(args.format).save(args.out)
     else:
