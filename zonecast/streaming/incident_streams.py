@@ -4,9 +4,9 @@ The feed is read with ``readStream`` and the declared schema; each
 micro-batch is handled in ``foreachBatch`` with ordinary DataFrame code.
 Restarts resume from the query's checkpoint.  Every write a micro-batch makes
 is either idempotent (bucket merges, per-batch partitions) or a per-batch
-version computed from the state before the batch, so a batch that Spark
-re-runs after a failure rewrites the same rows: nothing is lost or counted
-twice.
+change log entry computed from the state before the batch and written once,
+so a batch that Spark re-runs after a failure loses nothing and counts
+nothing twice.
 
 * ``validated`` appends valid rows to the clean table and invalid rows, with
   their reason, to the quarantine, partitioned by batch id with dynamic
