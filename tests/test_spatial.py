@@ -176,3 +176,18 @@ def test_geometry_travels_only_when_asked(spark):
     assert "blockgroup_geom" not in spatial_join(pts, zones, cell_size=1.0).columns
     kept = spatial_join(pts, zones, cell_size=1.0, keep_geometry=True).collect()
     assert len(kept) == 2 and all(len(r["blockgroup_geom"]) == 2 for r in kept)
+
+
+def test_wkt_zone_files_read_into_rings(spark, scratch_dir):
+    from zonecast.sources.tables import read_zones_wkt
+
+    # Made-up zones stored as WKT text.
+    path = f"{scratch_dir}/zones_wkt"
+    spark.createDataFrame(
+        [("sq", "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1))"), ("gone", None)],
+        "geo_id string, geometry string",
+    ).write.parquet(path)
+    zones = read_zones_wkt(spark, path)
+    assert zones.schema["blockgroup_geom"].dataType == ZONE_SCHEMA["blockgroup_geom"].dataType
+    matched = {r["unique_key"] for r in spatial_join(_points(spark, POINTS), zones, cell_size=1.0).collect()}
+    assert matched == {k for k, _, _, want in POINTS if want}

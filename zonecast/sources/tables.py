@@ -103,7 +103,10 @@ def read_zones_wkt(spark: SparkSession, path: str, fmt: str = "parquet", id_col:
     from zonecast.functions.geometry import rings_from_wkt
 
     raw = spark.read.format(fmt).load(path)
-    return raw.select(F.col(id_col).alias("geo_id"), rings_from_wkt(wkt_col).alias("blockgroup_geom"))
+    return raw.select(
+        F.col(id_col).cast("string").alias("geo_id"),
+        rings_from_wkt(wkt_col).cast(POLYGON_TYPE).alias("blockgroup_geom"),
+    )
 
 
 def read_zone_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
