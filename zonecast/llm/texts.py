@@ -121,3 +121,9 @@ def shingles(found: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
         word = np.where(chosen + k < stop, padded[chosen + k], np.uint64(0))
         total = (total + word) * np.uint64(_FOLD[k % len(_FOLD)] + 2 * k)
     return mixed(total), found.text_of()[chosen]
+
+
+def ranges(low: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers ``low[i]`` to ``low[i] + count[i]`` (excluded), one range after another."""
+    end = np.cumsum(count)
+    return np.repeat(low - end + count, count) + np.arange(end[-1] if len(end) else 0)
