@@ -206,6 +206,15 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     return sets.select("id", "n", "key").join(named, "key", "left").select("id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))
 
 
+def keep_one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
+    """The documents without those that have a near duplicate with a smaller id in their group; all columns stay."""
+    groups = near_duplicate_groups(documents, id_column, text_column, percent)
+    extra = stored(groups.where("id <> component_id").select(F.col("id").alias(id_column)), "extra")
+    if extra.count() <= BROADCAST_ROWS:
+        extra = F.broadcast(extra)
+    return documents.join(extra, id_column, "left_anti").select(documents.columns)
+
+
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet")).withColumnRenamed("id", "doc_id")

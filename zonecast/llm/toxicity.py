@@ -171,6 +171,18 @@ def score_toxicity(documents: DataFrame, grammar: Grammar, id_column: str = "doc
     return source.mapInArrow(score, f"id {dict(source.dtypes)['id']}, score double")
 
 
+def remove_toxic(documents: DataFrame, grammar: Grammar, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
+    """The documents that score below ``threshold``, all columns as they are; null and empty texts stay."""
+    column = documents.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = grammar.automaton()
+        for batch in batches:
+            yield batch.filter(pa.array([grammar.score(machine, x.as_py()) < threshold for x in batch.column(column)], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(number: str = "doc_id"):
     """True for the third of documents whose labels are kept for evaluation."""
     return F.crc32(F.col(number).cast("string")) % 3 == 1
