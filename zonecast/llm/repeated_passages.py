@@ -23,7 +23,7 @@ from zonecast.llm.texts import NOT_SPACE, mixed, pieces, range_hashes, words
 
 LEAST_WORDS = 25
 #: Shorter runs of repeated paragraphs are left alone: common lines meet by chance.
-LEAST_PASSAGE = 35
+LEAST_PASSAGE = 30
 WIDTH = 5
 PERCENT = 80
 #: Two bands of two values let 87 % of pairs at the threshold meet, and a passage of over 50 words has several paragraphs.
