@@ -125,3 +125,9 @@ def test_compacted_counts_equal_the_log(spark, sf_small, scratch_dir):
     assert st.compact_counts(spark, sink.monthly_dir, st.MONTHLY_SCHEMA, st.MONTHLY_KEYS) == 2
     assert_same(sink.read_monthly(spark).select("crimes", "available_months", "year"),
                 history.MONTHLY_COUNTS_SQL, sf_small)
+
+
+def test_a_folder_with_a_file_name_is_streamed_whole(spark, sf_small, scratch_dir):
+    read_incidents(spark, sf_small).repartition(3).write.parquet(os.path.join(scratch_dir, "incidents.parquet"))
+    got = st.run_stream_ingest_validated(spark, scratch_dir)
+    assert got.count() == st.run_stream_ingest_validated(spark, sf_small).count() > 0

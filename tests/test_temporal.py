@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from zonecast.functions.temporal import (
+    to_local_time,
     hour_text,
     iso_date,
     local_bound_to_utc,
@@ -59,6 +60,17 @@ def test_session_time_zone_does_not_change_local_time(spark):
     assert got == expected
 
 
+def test_repeated_autumn_hour_of_the_session_zone(spark):
+    """New York's clocks repeat an hour in which Chicago's do not."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        instants = spark.range(1).select(F.explode(F.array(F.lit(1572759000), F.lit(1572762600))).alias("s")).select(F.timestamp_seconds("s").alias("t"))
+        got = [str(r[0]) for r in instants.select(to_local_time("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2019-11-03 00:30:00", "2019-11-03 01:30:00"]
+
+
 def test_since_local_keeps_the_cutoff_instant(spark):
     df = spark.createDataFrame([(c[0],) for c in CASES[:2]], "date timestamp")
     kept = with_local_fields(df, "date").where(since_local("date", "local_time", "2015-01-01")).collect()

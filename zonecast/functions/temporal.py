@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_TZ = "America/Chicago"
@@ -27,16 +27,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_local_time(ts, tz: str = DEFAULT_TZ, session_tz: str | None = None) -> Column:
+def to_local_time(ts, tz: str = DEFAULT_TZ) -> Column:
     """Wall-clock time in ``tz`` (``timestamp_ntz``) of an instant column.
 
-    The instant is first viewed as a wall-clock value in the session time zone
-    and converted from there, so the result does not depend on that setting.
+    The instant is first written as UTC wall-clock time from its microseconds,
+    so the result does not depend on the session's time zone, not even in the
+    hour that its clocks repeat in autumn.
     """
-    if session_tz is None:
-        spark = SparkSession.getActiveSession()
-        session_tz = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-    return F.convert_timezone(F.lit(session_tz), F.lit(tz), _col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(ts).cast("timestamp")).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def local_date(local) -> Column:

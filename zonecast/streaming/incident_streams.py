@@ -43,6 +43,7 @@ from zonecast.plans.feed import validate_incidents
 from zonecast.sources.sinks import (
     batch_committed,
     committed_versions,
+    file_system,
     path_exists,
     publish_batch,
     serving_root,
@@ -72,11 +73,12 @@ ZONE_HOUR_SCHEMA = T.StructType([
 def incident_stream(spark: SparkSession, source_path: str, files_per_batch: int = 1) -> DataFrame:
     """The incident feed as a stream, read with the declared schema in file order.
 
-    ``source_path`` is a folder of feed files, or one ``.parquet`` file, which
-    is streamed as its folder filtered to that file name.
+    ``source_path`` is a folder of feed files, whatever its name, or one file,
+    which is streamed as its folder filtered to that file name.
     """
     reader = spark.readStream.schema(INCIDENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if source_path.rstrip("/").endswith(".parquet"):
+    files, path = file_system(spark, source_path)
+    if files.getFileStatus(path).isFile():
         folder, name = source_path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         source_path = folder
