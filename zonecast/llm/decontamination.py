@@ -175,7 +175,7 @@ def _search_batches(windows: Windows, cut_text: bool) -> Callable[[Iterator[pa.R
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.schema.get_field_index("text")
-            for piece in pieces(batch.column(column), 8 << 20):
+            for piece in pieces(batch.column(column)):
                 found = words(piece, ALPHANUMERIC)
                 start, window = _matches(found.hashes, found.first, windows)
                 change = np.bincount(start, minlength=len(found.hashes) + 1) - np.bincount(start + windows.lengths[window], minlength=len(found.hashes) + 1)

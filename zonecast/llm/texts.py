@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _FOLD = (0x94D049BB133111EB, 0xBF58476D1CE4E5B9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
 
@@ -89,7 +89,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def range_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each range of ``codes``, from one running sum over all of them."""
-    power, inverse = _powers(max(21, len(codes).bit_length()))
+    power, inverse = _powers(max(20, len(codes).bit_length()))
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * power[: len(codes)], out=total[1:])
     return mixed((total[end] - total[start]) * inverse[start])
