@@ -28,7 +28,8 @@ WIDTH = 5
 PERCENT = 80
 #: Two bands of two values let 87 % of pairs at the threshold meet, and a passage of over 50 words has several paragraphs.
 BANDS, ROWS = 2, 2
-BROADCAST_ROWS = 2_000_000
+#: Documents to read again that may go to every executor.
+BROADCAST_ROWS = 1_000_000
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -57,13 +58,14 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per paragraph and band.  Of the paragraphs of a piece that meet in a band, only the first needs to meet those of other pieces."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for piece in pieces(batch.column(1), 8 << 20):
+        for piece in pieces(batch.column(1)):
             text, start, stop, own, shingle = paragraphs(piece)
             if not len(text):
                 continue
             first = words(piece, NOT_SPACE).first[text]
             edges = np.stack([first + start, first + stop - WIDTH + 1], 1).ravel()
             low = [np.minimum.reduceat(np.r_[mixed(shingle * seed), np.uint64(2**64 - 1)], edges)[::2] for seed in _SEEDS]
+            alone = (mixed(mixed(ids[piece.first_row + text].view(np.uint64)) + start.astype(np.uint64)) | np.uint64(1)).view(np.int64)
             for band in range(BANDS):
                 key = np.full(len(text), band, np.uint64)
                 for value in low[band * ROWS : (band + 1) * ROWS]:
@@ -77,7 +79,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept = new | other
                 columns = [
                     pa.array(key[order][kept].view(np.int64)),
-                    pa.array(np.where(new, 0, own[order].view(np.int64) | 1)[kept]),
+                    pa.array(np.where(new, 0, alone[order])[kept]),
                     pa.array(number[kept]),
                     pa.array(own[order][kept].view(np.int64)),
                     pa.array((start << 32 | stop)[order][kept]),
@@ -93,7 +95,7 @@ def _verified(source: DataFrame, met: DataFrame, percent: int) -> DataFrame:
     needed = pairs.select(F.col("a").alias("own")).union(pairs.select("b")).distinct()
     where = met.groupBy("own").agg(F.min(F.struct("id", "place")).alias("at")).join(needed, "own").groupBy("at.id").agg(F.collect_set("own").alias("owns"))
     where = stored(where, "needed")
-    if where.count() <= BROADCAST_ROWS // 100:
+    if where.count() <= BROADCAST_ROWS:
         where = F.broadcast(where)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
