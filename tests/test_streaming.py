@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -72,8 +73,7 @@ def test_restart_resumes_without_loss_or_repeat(spark, sf_mid, scratch_dir):
 def test_retried_batch_counts_once(spark, sf_small, scratch_dir):
     """Calling the batch handler twice with one batch id, as Spark does after a failure."""
     raw = read_incidents(spark, sf_small)
-    sink = st.CurrentSink(current_dir=os.path.join(scratch_dir, "cur"), monthly_dir=os.path.join(scratch_dir, "m"),
-                          buckets=8)
+    sink = st.CurrentSink(current_dir=os.path.join(scratch_dir, "cur"), monthly_dir=os.path.join(scratch_dir, "m"))
     first = raw.where(F.col("updated_on") < F.lit("2012-01-01").cast("timestamp"))
     rest = raw.where(F.col("updated_on") >= F.lit("2012-01-01").cast("timestamp"))
     sink(first, 0)
@@ -111,8 +111,7 @@ def test_long_running_stream_picks_up_new_files(spark, sf_small, scratch_dir):
 
 def test_compacted_counts_equal_the_log(spark, sf_small, scratch_dir):
     raw = read_incidents(spark, sf_small)
-    sink = st.CurrentSink(current_dir=os.path.join(scratch_dir, "cur"), monthly_dir=os.path.join(scratch_dir, "m"),
-                          buckets=8)
+    sink = st.CurrentSink(current_dir=os.path.join(scratch_dir, "cur"), monthly_dir=os.path.join(scratch_dir, "m"))
     cut1, cut2 = F.lit("2008-01-01").cast("timestamp"), F.lit("2016-01-01").cast("timestamp")
     sink(raw.where(F.col("updated_on") < cut1), 0)
     sink(raw.where((F.col("updated_on") >= cut1) & (F.col("updated_on") < cut2)), 1)
@@ -131,3 +130,31 @@ def test_a_folder_with_a_file_name_is_streamed_whole(spark, sf_small, scratch_di
     read_incidents(spark, sf_small).repartition(3).write.parquet(os.path.join(scratch_dir, "incidents.parquet"))
     got = st.run_stream_ingest_validated(spark, scratch_dir)
     assert got.count() == st.run_stream_ingest_validated(spark, sf_small).count() > 0
+
+
+def test_a_batch_stopped_before_its_commit_loses_nothing(spark, sf_small, scratch_dir, monkeypatch):
+    raw = read_incidents(spark, sf_small)
+    cut = F.lit("2012-01-01").cast("timestamp")
+    sink = st.CurrentSink(current_dir=os.path.join(scratch_dir, "cur"), monthly_dir=os.path.join(scratch_dir, "m"))
+    sink(raw.where(F.col("updated_on") < cut), 0)
+    publish = st.publish_batch
+
+    def stop_at_current_table(df, table_dir, batch_id):
+        if table_dir == sink.current_dir:
+            raise OSError("stopped")
+        return publish(df, table_dir, batch_id)
+
+    monkeypatch.setattr(st, "publish_batch", stop_at_current_table)
+    with pytest.raises(OSError):
+        sink(raw.where(F.col("updated_on") >= cut), 1)
+    monkeypatch.setattr(st, "publish_batch", publish)
+    sink(raw.where(F.col("updated_on") >= cut), 1)
+    assert st.compact_current(spark, sink.current_dir) == 1
+    assert_same(sink.read_current(spark).select(*INCIDENT_COLUMNS), feed.INCIDENT_LATEST_VERSION_SQL, sf_small)
+    assert_same(sink.read_monthly(spark).select("crimes", "available_months", "year"), history.MONTHLY_COUNTS_SQL, sf_small)
+
+
+def test_streaming_jobs_run_again_in_any_order(spark, sf_small):
+    for _ in range(2):
+        assert_same(st.run_stream_current_incidents(spark, sf_small), feed.INCIDENT_LATEST_VERSION_SQL, sf_small)
+        assert_same(st.run_stream_monthly_counts(spark, sf_small), history.MONTHLY_COUNTS_SQL, sf_small)

@@ -63,8 +63,8 @@ def test_hot_copy_group_is_combined_before_the_shuffle(spark):
     assert cur.count() == 60_001
     assert cur.where("unique_key = 7").count() == 1
     # In the plan text a child is printed after its parent, so the map-side
-    # partial aggregate must follow the first hash exchange on the key.
+    # limit of one row per key must follow the hash exchange on the key.
     plan = cur._jdf.queryExecution().executedPlan().toString()
     exchange = plan.find("Exchange hashpartitioning(unique_key")
-    partial = plan.find("partial_first", exchange)
+    partial = plan.find(", 1, Partial", plan.find("WindowGroupLimit", exchange))
     assert exchange != -1 and partial != -1

@@ -20,6 +20,7 @@ MODULES = [
     "zonecast.plans.history",
     "zonecast.plans.zones",
     "zonecast.plans.census",
+    "zonecast.plans.analysis",
     "zonecast.plans.feed",
     "zonecast.plans.explain",
     "zonecast.plans.forecast",
@@ -73,6 +74,7 @@ def main(argv: list[str] | None = None) -> None:
                                    ("zone_hour_counts", st.ZONE_HOUR_SCHEMA, st.ZONE_HOUR_KEYS)):
             covered = st.compact_counts(spark, f"{args.serving}/{name}", schema, keys)
             print(name, "compacted through batch", covered)
+        print("streamed_incidents compacted through batch", st.compact_current(spark, f"{args.serving}/streamed_incidents"))
     elif args.command == "run":
         table = jobs()[args.name](spark, args.tables)
         table.write.mode("errorifexists").format(args.format).save(args.out)

@@ -9,7 +9,7 @@ with many versions nor a large group of identical copies can overload a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.sources.tables import INCIDENT_COLUMNS
@@ -43,11 +43,14 @@ def current_incidents(incidents: DataFrame, key: str = "unique_key", version: st
     """One row per incident key: its latest version, all columns unchanged.
 
     Exact copies of a version collapse to one row; rows without a key or a
-    publication time are dropped because they cannot be versioned.  Columns a caller does not use
-    are pruned before the shuffle by Catalyst.  No single task ever holds all
-    versions or copies of one key (see ``_latest_of``).
+    publication time are dropped because they cannot be versioned.  The feed
+    is scanned once, and each map task keeps one row per key before the
+    shuffle (Spark's window group limit), so a key with many versions or
+    copies does not crowd a task.
     """
-    return _latest_of(incidents, incidents, key, version)
+    newest = Window.partitionBy(key).orderBy(F.desc(version))
+    versioned = incidents.where(F.col(key).isNotNull() & F.col(version).isNotNull())
+    return versioned.withColumn("_newest", F.row_number().over(newest)).where("_newest = 1").drop("_newest")
 
 
 def current_where(incidents: DataFrame, condition, key: str = "unique_key", version: str = "updated_on") -> DataFrame:

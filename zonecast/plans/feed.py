@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from zonecast.operators import versions
 from zonecast.operators.reuse import persist_for_reuse
 from zonecast.plans.history import CURRENT_LOCAL_SQL
-from zonecast.sources.sinks import path_exists
-from zonecast.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_incidents, read_table
+from zonecast.sources.sinks import path_exists, publish_table, read_published, serving_root
+from zonecast.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_incidents, read_table, table_path
 
 # Validation rules, in the order they are checked.
 RULES = ("missing_key_or_time", "bad_primary_type", "bad_coordinates")
@@ -78,7 +78,10 @@ def run_incident_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_incident_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_incidents(read_incidents(spark, data_dir))
+    """Writes the clean table and the quarantine; returns the clean table."""
+    root = serving_root(spark, "ingest", data_dir)
+    clean, _ = ingest_incidents(spark, table_path(data_dir, "incidents"), f"{root}/clean", f"{root}/quarantine", "feed")
+    return clean.select(*INCIDENT_COLUMNS)
 
 
 def ingest_incidents(spark: SparkSession, source_path: str, clean_path: str, quarantine_path: str,
@@ -106,12 +109,36 @@ def ingest_incidents(spark: SparkSession, source_path: str, clean_path: str, qua
 # ---------------------------------------------------------------- versions
 
 def run_incident_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.current_incidents(read_incidents(spark, data_dir))
+    """Merges the feed into the current-incident table and returns the table."""
+    return upsert_incidents(read_incidents(spark, data_dir), f"{serving_root(spark, 'latest', data_dir)}/current")
 
 
+def run_incident_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validates the feed into a clean table and a quarantine, merges the clean rows into the current-incident table and returns that."""
+    root = serving_root(spark, "load", data_dir)
+    clean, _ = ingest_incidents(spark, table_path(data_dir, "incidents"), f"{root}/clean", f"{root}/quarantine", "feed")
+    return upsert_incidents(clean, f"{root}/current")
+
+
+INCIDENT_FEED_LOAD_SQL = (
+    "SELECT * EXCLUDE (reason) FROM (SELECT *, " + _QUARANTINE_CASE + " AS reason FROM incidents) WHERE reason IS NULL"
+    " QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY updated_on DESC) = 1"
+)
+
 INCIDENT_LATEST_VERSION_SQL = CURRENT_LOCAL_SQL + "SELECT * EXCLUDE (lt) FROM cur"
 
 
+def upsert_incidents(feed: DataFrame, table_dir: str) -> DataFrame:
+    """Merge versions into the published current-incident table and return it.
+
+    The merged table is a new version beside the old one, which readers keep
+    until the new one is complete; a merge stopped halfway changes nothing.
+    """
+    spark = feed.sparkSession
+    publish_table(versions.latest_version_merge(read_published(spark, table_dir, INCIDENT_SCHEMA), feed), table_dir)
+    return read_published(spark, table_dir, INCIDENT_SCHEMA)
+
+
 def merge_latest_versions(spark: SparkSession, feed: DataFrame, table_path: str, output_path: str) -> DataFrame:
     """Upsert a batch of versions into the current-incident table at ``table_path``.
 

@@ -136,7 +136,7 @@ def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_forest_model_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tuned monthly forest, save it for scoring, and describe its trees."""
     fm = fit_forecast(monthly_counts(current_from(spark, data_dir, category=HOMICIDE)))
-    path = save_forest(fm.encoding.model, fm.model, f"{serving_root(spark)}/models/forecast_forest")
+    path = save_forest(fm.encoding.model, fm.model, f"{serving_root(spark, 'forecast_forest', data_dir)}")
     return forest_summary(spark, fm.model).withColumn("model_path", F.lit(path))
 
 
@@ -165,7 +165,7 @@ def forecast_and_publish(current: DataFrame, monthly_dir: str, forecast_dir: str
 
 
 def run_forecast_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = serving_root(spark)
+    root = serving_root(spark, "forecast", data_dir)
     return forecast_and_publish(current_from(spark, data_dir, category=HOMICIDE), f"{root}/monthly", f"{root}/forecast")
 
 

@@ -28,7 +28,7 @@ from zonecast.operators.versions import current_incidents
 from zonecast.plans import explain, forecast
 from zonecast.plans.common import HOMICIDE, current_from, of_category
 from zonecast.plans.zones import ZONE_MATCH_SQL
-from zonecast.sources.sinks import publish_table, read_published, serving_root, stringify_all
+from zonecast.sources.sinks import committed_versions, publish_table, read_published, serving_root, stringify_all
 from zonecast.sources.tables import (
     INCIDENT_COLUMNS,
     INCIDENT_SCHEMA,
@@ -133,9 +133,10 @@ def full_refresh(spark: SparkSession, incidents: DataFrame, zones: DataFrame, at
 
 
 def run_full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh into a serving folder whose monthly table starts as the stale published one."""
-    root = serving_root(spark)
-    publish_table(read_published_monthly(spark, data_dir), f"{root}/monthly")
+    """Full refresh of the serving tables; before the first one, the monthly table is the one published earlier."""
+    root = serving_root(spark, "refresh", data_dir)
+    if not committed_versions(spark, f"{root}/monthly"):
+        publish_table(read_published_monthly(spark, data_dir), f"{root}/monthly")
     result = full_refresh(
         spark, read_incidents(spark, data_dir), read_zones(spark, data_dir),
         read_zone_attributes(spark, data_dir), root,

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.operators.versions import current_incidents
 from zonecast.sources.tables import read_incidents, read_zone_attributes, read_zones
 
-# Monthly homicide history written as SQL over the registered views.
+# Monthly homicide history written as SQL over the registered views.  Local time is
+# taken from the instant itself, whatever the session's time zone.
 MONTHLY_HISTORY_QUERY = """
 SELECT count(unique_key) AS crimes,
-       date_format(to_date(convert_timezone('America/Chicago', date)), 'MMMM') AS available_months,
+       date_format(convert_timezone('UTC', 'America/Chicago', TIMESTAMP_NTZ '1970-01-01 00:00:00'
+           + make_dt_interval(0, 0, 0, CAST(unix_micros(date) / 1000000BD AS DECIMAL(18, 6)))), 'MMMM') AS available_months,
        year
 FROM current_incidents
 WHERE primary_type = 'HOMICIDE'

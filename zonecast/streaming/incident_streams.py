@@ -3,17 +3,16 @@
 The feed is read with ``readStream`` and the declared schema; each
 micro-batch is handled in ``foreachBatch`` with ordinary DataFrame code.
 Restarts resume from the query's checkpoint.  Every write a micro-batch makes
-is either idempotent (bucket merges, per-batch partitions) or a per-batch
-change log entry computed from the state before the batch and written once,
-so a batch that Spark re-runs after a failure loses nothing and counts
+is a per-batch partition or log entry, computed from the state before the
+batch and written once, so a batch that Spark re-runs after a failure loses nothing and counts
 nothing twice.
 
 * ``validated`` appends valid rows to the clean table and invalid rows, with
   their reason, to the quarantine, partitioned by batch id with dynamic
   partition overwrite.
-* ``current`` merges each batch into the current-incident table (a later
+* ``current`` adds each batch to the current-incident table (a later
   ``updated_on`` wins; an older version arriving late never replaces a newer
-  one), rewriting only the key-hash buckets the batch touches, and maintains
+  one), which is a log of versions read through its latest, and maintains
   the monthly homicide history and the zone-hour homicide counts as logs of
   per-batch changes: -1 for the replaced version of each touched incident,
   +1 for its new version.
@@ -44,7 +43,6 @@ from zonecast.sources.sinks import (
     batch_committed,
     committed_versions,
     file_system,
-    path_exists,
     publish_batch,
     serving_root,
 )
@@ -55,11 +53,6 @@ MONTHLY_SCHEMA = T.StructType([
     T.StructField("year", T.LongType()),
     T.StructField("crimes", T.LongType()),
 ])
-CURRENT_TABLE_SCHEMA = T.StructType(INCIDENT_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
-# Key-hash buckets of the streamed current table.  Size it so one bucket is a
-# few hundred megabytes at the expected table size (for example 4096 or more
-# for a multi-terabyte table) with ``spark.zonecast.current.buckets``.
-DEFAULT_BUCKETS = 64
 MONTHLY_KEYS = ["available_months", "year"]
 ZONE_HOUR_KEYS = ["geo_id", "local_date", "local_hour"]
 ZONE_HOUR_SCHEMA = T.StructType([
@@ -127,7 +120,7 @@ def stream_validated(spark: SparkSession, source_path: str, root: str) -> tuple[
 
 
 def run_stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = serving_root(spark)
+    root = serving_root(spark, "stream_validated", data_dir)
     sink = ValidatedSink(f"{root}/clean", f"{root}/quarantine")
     process_available(incident_stream(spark, table_path(data_dir, "incidents")), sink,
                       f"{root}/_checkpoint_validated")
@@ -217,28 +210,35 @@ def compact_counts(spark: SparkSession, table_dir: str, schema: T.StructType, ke
     return upto
 
 
+def compact_current(spark: SparkSession, table_dir: str) -> int | None:
+    """Fold the log of versions into a base of current incidents, as ``compact_counts`` does for counts."""
+    base, _, changes = _count_log(spark, table_dir)
+    if not changes:
+        return None
+    log = spark.read.schema(INCIDENT_SCHEMA).parquet(*([base] if base else []), *changes)
+    publish_batch(current_incidents(log), f"{table_dir}/_base", _batch_of(changes[-1]))
+    return _batch_of(changes[-1])
+
+
 @dataclass
 class CurrentSink:
     """foreachBatch handler maintaining the current table and the homicide counts.
 
-    The current table is Parquet partitioned by ``bucket`` (a hash of the
-    incident key).  A batch reads only the buckets its keys fall in (partition
-    pruning), merges them with the batch's versions and rewrites just those
-    buckets with dynamic partition overwrite, so the cost follows the batch,
-    not the table.  The merge is idempotent, so a retried batch rewrites the
-    same buckets with the same rows.
-
-    Count tables are logs of per-batch signed changes, computed from the
-    pre-batch state and written before the current table is touched; a
-    retried batch whose changes are already committed skips them.  Reading a
-    count table sums its log (see ``read_counts``).
+    The current table is a log: each batch appends the latest versions that
+    arrived in it, and a reader takes the latest per incident.  No committed
+    file is ever replaced, so a stop at any moment loses nothing, and a batch
+    writes what arrived, not the table.  ``compact_current`` folds the log.
+
+    Count tables are logs of per-batch signed changes, computed from the state
+    before the batch and written before the batch joins the current table; a
+    retried batch skips what is already committed.  Reading a count table sums
+    its log (see ``read_counts``).
     """
 
     current_dir: str
     monthly_dir: str | None = None
     zone_hour_dir: str | None = None
     zones: DataFrame | None = None
-    buckets: int = DEFAULT_BUCKETS
     category: str = HOMICIDE
     since: str = "2010-01-01"
     tz: str = DEFAULT_TZ
@@ -258,28 +258,25 @@ class CurrentSink:
             self._index = build_zone_index(self.zones)
         return self._index
 
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("unique_key"), F.lit(self.buckets)).cast("int"))
+    def _versions(self, spark: SparkSession) -> DataFrame:
+        base, _, changes = _count_log(spark, self.current_dir)
+        paths = ([base] if base else []) + changes
+        return spark.read.schema(INCIDENT_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], INCIDENT_SCHEMA)
 
     def read_current(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, self.current_dir):
-            return spark.createDataFrame([], CURRENT_TABLE_SCHEMA)
-        return spark.read.schema(CURRENT_TABLE_SCHEMA).parquet(self.current_dir)
+        """The latest version of every incident as of the last committed batch."""
+        return current_incidents(self._versions(spark))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch_committed(spark, self.current_dir, batch_id):
+            return
         # The batch's own latest versions are re-read by every step below;
         # they can always be recomputed from the batch's source files.
-        arriving = self._bucket(current_incidents(batch.select(*INCIDENT_COLUMNS))).persist()
-        touched = sorted(r["bucket"] for r in arriving.select("bucket").distinct().collect())
-        if not touched:
-            return
-        previous = self.read_current(spark).where(F.col("bucket").isin(touched))
-        keys = arriving.select("unique_key")
-        old_rows = previous.join(keys, "unique_key", "left_semi").select(*INCIDENT_COLUMNS)
-        incoming = arriving.select(*INCIDENT_COLUMNS)
-        new_rows = merge_newer(old_rows, incoming)
+        arriving = current_incidents(batch.select(*INCIDENT_COLUMNS)).persist()
         version_key = ["unique_key", "updated_on"]
+        old_rows = current_incidents(self._versions(spark).join(arriving.select("unique_key"), "unique_key", "left_semi"))
+        new_rows = merge_newer(old_rows.select(*INCIDENT_COLUMNS), arriving)
         changed_old = old_rows.join(new_rows.select(*version_key), version_key, "left_anti")
         changed_new = new_rows.join(old_rows.select(*version_key), version_key, "left_anti")
         if self.monthly_dir is not None and not batch_committed(spark, self.monthly_dir, batch_id):
@@ -297,20 +294,14 @@ class CurrentSink:
                 ZONE_HOUR_KEYS,
             )
             publish_batch(delta.select(*ZONE_HOUR_SCHEMA.names), self.zone_hour_dir, batch_id)
-        merged = self._bucket(merge_newer(previous.select(*INCIDENT_COLUMNS), incoming))
-        # Dynamic partition overwrite stages the new bucket files and swaps
-        # them in at job commit, after every task has read the old ones; one
-        # file per touched bucket and batch.
-        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.current_dir))
+        publish_batch(arriving, self.current_dir, batch_id)
         arriving.unpersist()
 
 
-def _current_sink(spark: SparkSession, root: str, zones: DataFrame | None, monthly: bool,
+def _current_sink(root: str, zones: DataFrame | None, monthly: bool,
                   zone_hours: bool) -> CurrentSink:
     return CurrentSink(
-        current_dir=f"{root}/current_incidents",
-        buckets=int(spark.conf.get("spark.zonecast.current.buckets", str(DEFAULT_BUCKETS))),
+        current_dir=f"{root}/streamed_incidents",
         monthly_dir=f"{root}/monthly_counts" if monthly else None,
         zone_hour_dir=f"{root}/zone_hour_counts" if zone_hours else None,
         zones=zones,
@@ -320,7 +311,7 @@ def _current_sink(spark: SparkSession, root: str, zones: DataFrame | None, month
 def stream_current(spark: SparkSession, source_path: str, root: str, zones: DataFrame | None = None,
                    monthly: bool = False, zone_hours: bool = False) -> CurrentSink:
     """Run the current-table stream (and the chosen count tables) over all available files."""
-    sink = _current_sink(spark, root, zones, monthly, zone_hours)
+    sink = _current_sink(root, zones, monthly, zone_hours)
     process_available(incident_stream(spark, source_path), sink, f"{root}/_checkpoint_current")
     return sink
 
@@ -336,7 +327,7 @@ def start_current_stream(spark: SparkSession, source_path: str, root: str, zones
     ``<root>/_checkpoint_current``, so a restarted query continues where the
     stopped one left off.
     """
-    sink = _current_sink(spark, root, zones, monthly, zone_hours)
+    sink = _current_sink(root, zones, monthly, zone_hours)
     query = (
         incident_stream(spark, source_path, files_per_batch).writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{root}/_checkpoint_current")
@@ -347,17 +338,17 @@ def start_current_stream(spark: SparkSession, source_path: str, root: str, zones
 
 
 def run_stream_current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark))
+    sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark, "stream_current", data_dir))
     return sink.read_current(spark).select(*INCIDENT_COLUMNS)
 
 
 def run_stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark), monthly=True)
+    sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark, "stream_monthly", data_dir), monthly=True)
     return sink.read_monthly(spark).select("crimes", "available_months", "year")
 
 
 def run_stream_zone_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark),
+    sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark, "stream_zone_hours", data_dir),
                           zones=read_zones(spark, data_dir), zone_hours=True)
     counts = sink.read_zone_hours(spark)
     return counts.select(
