@@ -191,3 +191,15 @@ def test_wkt_zone_files_read_into_rings(spark, scratch_dir):
     assert zones.schema["blockgroup_geom"].dataType == ZONE_SCHEMA["blockgroup_geom"].dataType
     matched = {r["unique_key"] for r in spatial_join(_points(spark, POINTS), zones, cell_size=1.0).collect()}
     assert matched == {k for k, _, _, want in POINTS if want}
+
+
+def test_one_huge_zone_among_small_ones_keeps_the_index_small(spark):
+    small = [(f"s{i}", [_square(i * 0.01, 0, i * 0.01 + 0.01, 0.01)]) for i in range(60)]
+    index = build_zone_index(_zones(spark, [*small, ("huge", [_square(-1, -1, 9, 4)])]))
+    assert index.rows < 2_000 and len(index.levels) == 2
+    pts = _points(spark, [(1, 0.005, 0.005, None), (2, 8.0, 3.0, None), (3, 20.0, 3.0, None), (4, None, 3.0, None)])
+    inner = sorted((r["unique_key"], r["geo_id"]) for r in spatial_join(pts, index).collect())
+    assert inner == [(1, "huge"), (1, "s0"), (2, "huge")]
+    for size in (10**9, 0):
+        left = {(r["unique_key"], r["geo_id"]) for r in spatial_join(pts, index, how="left", broadcast_bytes=size).collect()}
+        assert left == {*inner, (3, None), (4, None)}

@@ -8,7 +8,9 @@ becomes an equi-join on the cell id with a cheap box test and the exact
 containment test in the join condition.  Each zone's edges are flattened
 once, on the zone side, so the per-point test is a single pass over a short
 array.  A point never meets the same zone twice, so no de-duplication is
-needed.
+needed.  Zones far larger than most are listed in a coarser grid, whose cells
+are eight times wider from one level to the next, so a zone never takes more
+than 81 cells; a point then looks in one cell of each level in use.
 
 Size and skew:
 
@@ -30,7 +32,7 @@ Size and skew:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +45,8 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 _ROW_BYTES = 96
 _EDGE_BYTES = 40
 _VERTEX_BYTES = 24
+# Cells are this many times wider from one level to the next, and a zone spans at most as many of its level.
+_SPAN = 8
 DEFAULT_SALTS = 1
 
 
@@ -59,6 +63,11 @@ class ZoneIndex:
     rows: int
     bytes: int
     geometry_bytes: int = 0
+    levels: tuple[int, ...] = (0,)
+
+
+def _cell_size(base: float, level) -> F.Column:
+    return F.lit(base) * F.pow(F.lit(float(_SPAN)), level)
 
 
 def valid_zones(zones: DataFrame) -> DataFrame:
@@ -89,12 +98,14 @@ def build_zone_index(zones: DataFrame, cell_size: float | None = None) -> ZoneIn
     """Explode every matchable zone to the grid cells its bounding box covers."""
     if cell_size is None:
         cell_size = default_cell_size(zones)
-    size = F.lit(float(cell_size))
+    width = F.greatest(F.col("bbox.max_x") - F.col("bbox.min_x"), F.col("bbox.max_y") - F.col("bbox.min_y"))
+    size = _cell_size(float(cell_size), F.col("_level"))
     cells = (
         valid_zones(zones)
         .withColumn("bbox", polygon_bounds("blockgroup_geom"))
         .withColumn("_edges", polygon_edges("blockgroup_geom"))
         .where(F.col("bbox.min_x").isNotNull() & F.col("bbox.min_y").isNotNull())
+        .withColumn("_level", F.greatest(F.lit(0), F.ceil(F.log(float(_SPAN), width / cell_size)) - 1).cast("int"))
         .withColumn(
             "cx",
             F.explode(F.sequence(F.floor(F.col("bbox.min_x") / size), F.floor(F.col("bbox.max_x") / size))),
@@ -109,12 +120,13 @@ def build_zone_index(zones: DataFrame, cell_size: float | None = None) -> ZoneIn
         F.sum(F.size("_edges")).alias("edges"),
         F.sum(F.size(F.flatten("blockgroup_geom"))).alias("vertices"),
         F.sum(F.length("geo_id")).alias("id_bytes"),
+        F.array_sort(F.collect_set("_level")).alias("levels"),
     ).first()
     rows = int(stats["rows"] or 0)
     size_bytes = rows * _ROW_BYTES + int(stats["edges"] or 0) * _EDGE_BYTES + int(stats["id_bytes"] or 0)
     geometry_bytes = int(stats["vertices"] or 0) * _VERTEX_BYTES
     return ZoneIndex(cells=cells, cell_size=float(cell_size), rows=rows, bytes=size_bytes,
-                     geometry_bytes=geometry_bytes)
+                     geometry_bytes=geometry_bytes, levels=tuple(stats["levels"]) or (0,))
 
 
 def spatial_join(
@@ -142,10 +154,20 @@ def spatial_join(
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     index = zones if isinstance(zones, ZoneIndex) else build_zone_index(zones, cell_size)
-    size = F.lit(index.cell_size)
-    pts = points
+    if how == "left" and len(index.levels) > 1:
+        # Points inside a zone of any level, then those inside none.
+        options = {"lon": lon, "lat": lat, "salt_key": salt_key, "broadcast_bytes": broadcast_bytes, "salts": salts, "keep_geometry": keep_geometry}
+        inside, outside = spatial_join(points, index, **options), points
+        for level in index.levels:
+            one = replace(index, cells=index.cells.where(F.col("_level") == level), levels=(level,))
+            outside = spatial_join(outside, one, how="left", **options).where(F.col("geo_id").isNull()).select(*points.columns)
+        return inside.unionByName(outside, allowMissingColumns=True)
+    pts = points.withColumn("_at", F.lit(index.levels[0]))
     if how == "inner":
         pts = pts.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+        if len(index.levels) > 1:
+            pts = pts.withColumn("_at", F.explode(F.array(*map(F.lit, index.levels))))
+    size = _cell_size(index.cell_size, F.col("_at"))
     pts = pts.withColumn("_cx", F.floor(F.col(lon) / size)).withColumn("_cy", F.floor(F.col(lat) / size))
     # The polygon itself travels only when asked for: the test needs the edges.
     skip = ("cx", "cy") if keep_geometry else ("cx", "cy", "blockgroup_geom")
@@ -154,7 +176,8 @@ def spatial_join(
     cells = index.cells.select(F.col("cx").alias("_zcx"), F.col("cy").alias("_zcy"), *zone_cols)
     px, py = F.col(lon), F.col(lat)
     cond = (
-        (F.col("_cx") == F.col("_zcx"))
+        (F.col("_at") == F.col("_level"))
+        & (F.col("_cx") == F.col("_zcx"))
         & (F.col("_cy") == F.col("_zcy"))
         & (px > F.col("bbox.min_x"))
         & (px < F.col("bbox.max_x"))
@@ -171,4 +194,4 @@ def spatial_join(
         cells = cells.withColumn("_zsalt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
         joined = pts.join(cells.hint("shuffle_merge"), cond & (F.col("_salt") == F.col("_zsalt")), how)
         joined = joined.drop("_salt", "_zsalt")
-    return joined.drop("_cx", "_cy", "_zcx", "_zcy", "bbox", "_edges")
+    return joined.drop("_at", "_level", "_cx", "_cy", "_zcx", "_zcy", "bbox", "_edges")
