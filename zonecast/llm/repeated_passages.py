@@ -30,6 +30,8 @@ PERCENT = 80
 BANDS, ROWS = 2, 2
 #: Documents to read again that may go to every executor.
 BROADCAST_ROWS = 1_000_000
+#: Parts that the places of one passage are dealt over.
+SHARES = 1024
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -135,8 +137,12 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     met = stored(met.where("repeats").drop("repeats").distinct(), "met")
     groups = connected_components(_verified(source, met, percent))
     placed = met.select("id", "own", "place").distinct().join(groups.withColumnRenamed("node", "own"), "own", "left").withColumn("passage", F.coalesce("component", "own"))
-    shared = placed.groupBy("passage").agg(F.min("id").alias("keeper"), F.max("id").alias("last")).where("keeper < last")
-    spans = placed.join(shared, "passage").select("id", "passage", F.struct(F.shiftright("place", 32).alias("start"), F.col("place").bitwiseAND(F.lit(2**32 - 1)).alias("stop")).alias("span"), (F.col("id") > F.col("keeper")).alias("extra"))
+    # A passage may stand in a third of all documents: its rows are dealt over SHARES parts, each of which learns the smallest id of all.
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("id", "place"), F.lit(SHARES)))
+    parts = placed.groupBy("passage", "part").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    whole = Window.partitionBy("passage")
+    shared = parts.select("passage", "part", F.min("first").over(whole).alias("keeper"), F.max("last").over(whole).alias("last")).where("keeper < last")
+    spans = placed.join(shared, ["passage", "part"]).select("id", "passage", F.struct(F.shiftright("place", 32).alias("start"), F.col("place").bitwiseAND(F.lit(2**32 - 1)).alias("stop")).alias("span"), (F.col("id") > F.col("keeper")).alias("extra"))
     found = spans.groupBy("id").agg(
         _merged(F.collect_set("span")).alias("repeated"), _merged(F.collect_set(F.when(F.col("extra"), F.col("span")))).alias("removed"), F.array_sort(F.collect_set("passage")).alias("passages")
     )
