@@ -2,7 +2,7 @@
 
     python -m zonecast list
     python -m zonecast run NAME --tables DIR --out DIR [--format parquet]
-    python -m zonecast refresh --tables DIR --serving DIR [--year YEAR]
+    python -m zonecast refresh --tables DIR --serving DIR [--year YEAR] [--text-detail]
     python -m zonecast compact --serving DIR
 
 ``run`` writes the job's result with Spark's writer (never through the
@@ -55,6 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--tables", required=True)
     refresh.add_argument("--serving", required=True)
     refresh.add_argument("--year", type=int, default=None)
+    refresh.add_argument("--text-detail", action="store_true", help="publish every cell of the detail table as text")
     compact = sub.add_parser("compact", help="fold the streamed count logs into bases")
     compact.add_argument("--serving", required=True)
     args = parser.parse_args(argv)
@@ -83,7 +84,7 @@ def main(argv: list[str] | None = None) -> None:
         from zonecast.sources.tables import read_incidents, read_zone_attributes, read_zones
 
         result = full_refresh(spark, read_incidents(spark, args.tables), read_zones(spark, args.tables),
-                              read_zone_attributes(spark, args.tables), args.serving, args.year)
+                              read_zone_attributes(spark, args.tables), args.serving, args.year, args.text_detail)
         result.report.show()
 
 

@@ -5,7 +5,8 @@ current-incident table (latest version per incident) as Parquet, so the three
 flows below read a pruned, pushed-down scan of it instead of re-deduplicating
 the raw feed three times.  It then
 
-1. publishes the enriched detail table (homicides since 2015 with zone,
+1. joins the homicides since 2010 to their zones, once for both steps below,
+   and publishes those since 2015 as the enriched detail table (zone,
    local-time fields and census measures),
 2. fits the explanatory forest and computes its holdout MAE and importances,
 3. publishes the monthly history and then its twelve-month forecast.
@@ -22,12 +23,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.temporal import DEFAULT_TZ, month_name, since_local, weekday_name, with_local_fields
-from zonecast.operators.spatial import spatial_join
+from zonecast.functions.temporal import DEFAULT_TZ, month_name, since_local, weekday_name
+from zonecast.operators.reuse import persist_for_reuse
 from zonecast.operators.versions import current_incidents
 from zonecast.plans import explain, forecast
-from zonecast.plans.common import HOMICIDE, current_from, of_category
-from zonecast.plans.zones import ZONE_MATCH_SQL
+from zonecast.plans.common import HOMICIDE, current_from
+from zonecast.plans.zones import ZONE_MATCH_SQL, count_zone_hours, located_since
 from zonecast.sources.sinks import committed_versions, publish_table, read_published, serving_root, stringify_all
 from zonecast.sources.tables import (
     INCIDENT_COLUMNS,
@@ -41,6 +42,8 @@ from zonecast.sources.tables import (
 
 # Published name of one measure, shortened in the detail table.
 DETAIL_RENAMES = {"commuters_by_public_transportation": "commuters_by_public_transp"}
+# Incident columns that only the detail table needs of a located incident.
+OTHER_COLUMNS = tuple(c for c in INCIDENT_COLUMNS if c not in ("unique_key", "date", "longitude", "latitude"))
 
 
 def enriched_incidents(current: DataFrame, zones: DataFrame, attributes: DataFrame, category: str = HOMICIDE,
@@ -53,9 +56,11 @@ def enriched_incidents(current: DataFrame, zones: DataFrame, attributes: DataFra
     copies do not multiply incidents, while two different rows for one zone
     give two rows per incident.
     """
-    df = with_local_fields(of_category(current, category), "date", tz)
-    df = df.where(since_local("date", "local_time", since, tz))
-    located = spatial_join(df, zones)
+    return with_measures(located_since(current, zones, since, category, tz, OTHER_COLUMNS), attributes)
+
+
+def with_measures(located: DataFrame, attributes: DataFrame) -> DataFrame:
+    """``enriched_incidents`` of incidents that are joined to their zones."""
     attrs = attributes.select("geo_id", *MEASURES).distinct()
     joined = located.join(attrs, "geo_id", "left")
     incident_cols = [F.col("local_time").alias("date") if c == "date" else F.col(c) for c in INCIDENT_COLUMNS]
@@ -81,6 +86,11 @@ ENRICHED_INCIDENTS_SQL = (
 )
 
 
+def run_detail_table_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched incidents with every cell as text, for relational stores whose columns are text; NULL stays NULL."""
+    return stringify_all(run_enriched_incidents(spark, data_dir))
+
+
 def run_enriched_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_incidents(
         current_from(spark, data_dir, category=HOMICIDE, since="2015-01-01"),
@@ -115,10 +125,11 @@ def full_refresh(spark: SparkSession, incidents: DataFrame, zones: DataFrame, at
                   tables["current_incidents"])
     current = read_published(spark, tables["current_incidents"], INCIDENT_SCHEMA)
 
-    detail = enriched_incidents(current, zones, attributes)
+    located = persist_for_reuse(located_since(current, zones, "2010-01-01", extra=OTHER_COLUMNS))
+    detail = with_measures(located.where(since_local("date", "local_time", "2015-01-01")), attributes)
     publish_table(stringify_all(detail) if text_detail else detail, tables["detail"])
 
-    run = explain.fit_explain(explain.explain_feature_table(current, zones, attributes))
+    run = explain.fit_explain(explain.with_zone_profiles(count_zone_hours(located), zones, attributes))
     mae_row = explain.explain_counts_mae(run).first()
     importances = explain.explain_counts_importances(spark, run)
 

@@ -167,11 +167,12 @@ def zone_hour_counts(current: DataFrame, zones: DataFrame, category: str = HOMIC
     as is; leave it off when the result feeds further work, since the sort
     costs a range shuffle.
     """
-    counts = (
-        located_since(current, zones, since, category, tz)
-        .groupBy("geo_id", "local_date", "local_hour")
-        .agg(F.count("unique_key").alias("crimes"))
-    )
+    return count_zone_hours(located_since(current, zones, since, category, tz), ordered)
+
+
+def count_zone_hours(located: DataFrame, ordered: bool = False) -> DataFrame:
+    """``zone_hour_counts`` of incidents that ``located_since`` has joined to their zones."""
+    counts = located.groupBy("geo_id", "local_date", "local_hour").agg(F.count("unique_key").alias("crimes"))
     out = counts.select(
         "crimes",
         "geo_id",
