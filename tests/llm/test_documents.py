@@ -7,6 +7,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -111,6 +112,31 @@ def test_repeated_passage_is_found_inside_lines(docs, none):
     assert repeated_passages.repeated_passages(none).count() == 0
 
 
+def test_all_similar_passages_of_a_band_are_linked(spark):
+    """Edited copies of one text meet in bands with unlike ones; similar ones must be linked whatever else met there."""
+    random = np.random.default_rng(5)
+    texts = []
+    for i in range(60):
+        w = [f"p{k}" for k in range(60)]
+        for place in random.integers(0, 60, 1 + i % 5):
+            w[place] = f"e{i // 2}x{place}" if i % 2 else f"f{i}"
+        texts.append((i, " ".join(w)))
+    met = {}
+    for rows in repeated_passages._bands(iter([pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*texts)], ["id", "text"])])):
+        for band, number in zip(rows["band"].to_pylist(), rows["id"].to_pylist()):
+            met.setdefault(band, set()).add(number)
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(56)} for i, t in texts}
+    group = {i: i for i in sets}
+    for together in met.values():
+        for a, b in combinations(sorted(together), 2):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {i: new if g == old else g for i, g in group.items()}
+    got = {r.id: r.passages for r in repeated_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string").repartition(6)).collect()}
+    linked = {i for i, g in group.items() if list(group.values()).count(g) > 1}
+    assert set(got) == linked and all((got[a] == got[b]) == (group[a] == group[b]) for a, b in combinations(sorted(linked), 2))
+
+
 def test_license_scan_equals_a_plain_search(docs, none):
     got = {r.id: r for r in licenses.license_scan(docs).collect()}
     assert got[4].n_words == 0 and got[4].labels == "" and got[4].first_word is None

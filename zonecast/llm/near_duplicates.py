@@ -171,6 +171,12 @@ def _tiles(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     return small.union(large), near.where("linked").select(F.col("node").alias("a"), F.col("block").alias("b"))
 
 
+def links_within_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar sets of a block.  Rows are ``block`` (one of its nodes), ``node`` and ``shingles``."""
+    tiles, to_pivots = _tiles(members, percent)
+    return tiles.groupBy("tile").applyInArrow(_links(percent), "a long, b long").union(to_pivots)
+
+
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row per document: ``id``, ``n_shingles`` and ``component_id``, the smallest id of its group.
 
@@ -198,9 +204,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     blocks = _blocks(full, percent)
     blocks = stored(blocks.union(blocks.select("component", "component").distinct()), "blocks")
     members = stored(full.join(blocks, "node").select(F.col("component").alias("block"), "node", "shingles"), "members")
-    tiles, to_pivots = _tiles(members, percent)
-    links = tiles.groupBy("tile").applyInArrow(_links(percent), "a long, b long").union(to_pivots)
-    groups = connected_components(links)
+    groups = connected_components(links_within_blocks(members, percent))
     nodes = sets.where("n > 0").groupBy("key").agg(F.min("id").alias("node"))
     named = nodes.join(groups, "node", "left").select("key", F.coalesce("component", "node").alias("component"))
     return sets.select("id", "n", "key").join(named, "key", "left").select("id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))

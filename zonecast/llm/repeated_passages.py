@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.llm.components import connected_components
+from zonecast.llm.near_duplicates import links_within_blocks
 from zonecast.llm.scratch import stored
 from zonecast.llm.texts import NOT_SPACE, mixed, pieces, range_hashes, words
 
@@ -74,27 +75,26 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     key = mixed((key ^ value) * _SEEDS[-1] + np.uint64(1))
                 order = np.argsort(key, kind="stable")
                 new = np.r_[True, np.diff(key[order]) != 0]
-                leader = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+                group = np.cumsum(new) - 1
                 number = ids[piece.first_row + text[order]]
-                other = number != ids[piece.first_row + text[leader]]
-                shared = np.bincount(np.cumsum(new) - 1, other)[np.cumsum(new) - 1] > 0
-                kept = new | other
+                shared = (np.bincount(group, number != number[new][group]) > 0)[group]
+                kept = new | (number != number[new][group])
                 columns = [
-                    pa.array(key[order][kept].view(np.int64)),
-                    pa.array(np.where(new, 0, alone[order])[kept]),
-                    pa.array(number[kept]),
-                    pa.array(own[order][kept].view(np.int64)),
-                    pa.array((start << 32 | stop)[order][kept]),
-                    pa.array(own[leader][kept].view(np.int64), mask=new[kept]),
-                    pa.array(shared[kept]),
+                    pa.array(key[order].view(np.int64)),
+                    pa.array(np.where(new | ~shared, 0, alone[order])),
+                    pa.array(number),
+                    pa.array(own[order].view(np.int64)),
+                    pa.array((start << 32 | stop)[order]),
+                    pa.array(shared),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["band", "apart", "id", "own", "place", "leader", "shared"])
+                yield pa.RecordBatch.from_arrays(columns, ["band", "apart", "id", "own", "place", "shared"]).filter(pa.array(kept))
 
 
 def _verified(source: DataFrame, met: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between different paragraphs that met and are similar enough."""
-    pairs = stored(met.where("own <> leader").select(F.greatest("own", "leader").alias("a"), F.least("own", "leader").alias("b")).distinct(), "pairs")
-    needed = pairs.select(F.col("a").alias("own")).union(pairs.select("b")).distinct()
+    """Links (``a``, ``b``) that connect all similar paragraphs of each band they met in."""
+    bands = met.groupBy("band").agg(F.min("own").alias("block"), F.max("own").alias("last")).where("block < last").drop("last")
+    members = stored(met.select("band", "own").distinct().join(bands, "band").select("block", "own").distinct(), "members")
+    needed = members.select("own").distinct()
     where = met.groupBy("own").agg(F.min(F.struct("id", "place")).alias("at")).join(needed, "own").groupBy("at.id").agg(F.collect_set("own").alias("owns"))
     where = stored(where, "needed")
     if where.count() <= BROADCAST_ROWS:
@@ -114,9 +114,7 @@ def _verified(source: DataFrame, met: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int64()), pa.array(list(rows.values()), pa.list_(pa.int64()))], ["own", "shingles"])
 
     sets = stored(source.join(where, "id").select("owns", "text").mapInArrow(fetch, "own long, shingles array<long>").dropDuplicates(["own"]), "paragraph-sets")
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return links_within_blocks(stored(members.join(sets, "own").select("block", F.col("own").alias("node"), "shingles"), "blocks"), percent)
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -129,12 +127,10 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     ids: rows with equal ids count as one document, rows without are left out.
     """
     source = documents.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    rows = source.mapInArrow(_bands, "band long, apart long, id long, own long, place long, leader long, shared boolean")
+    rows = source.mapInArrow(_bands, "band long, apart long, id long, own long, place long, shared boolean")
     one = Window.partitionBy("band", "apart")
-    met = rows.select(
-        "id", "own", "place", F.coalesce("leader", F.min("own").over(one)).alias("leader"), (F.col("shared") | (F.min("id").over(one) < F.max("id").over(one))).alias("repeats")
-    )
-    met = stored(met.where("repeats").drop("repeats").distinct(), "met")
+    met = rows.select("band", "id", "own", "place", (F.max("shared").over(one) | (F.min("id").over(one) < F.max("id").over(one))).alias("repeats"))
+    met = stored(met.where("repeats").drop("repeats"), "met")
     groups = connected_components(_verified(source, met, percent))
     placed = met.select("id", "own", "place").distinct().join(groups.withColumnRenamed("node", "own"), "own", "left").withColumn("passage", F.coalesce("component", "own"))
     # A passage may stand in a third of all documents: its rows are dealt over SHARES parts, each of which learns the smallest id of all.
