@@ -137,6 +137,14 @@ def test_all_similar_passages_of_a_band_are_linked(spark):
     assert set(got) == linked and all((got[a] == got[b]) == (group[a] == group[b]) for a, b in combinations(sorted(linked), 2))
 
 
+def test_every_copy_of_a_passage_in_a_document_is_listed(spark):
+    passage = " ".join(f"w{i}" for i in range(40)) + "."
+    fill = lambda name: " ".join(f"{name}{i}" for i in range(50)) + "."
+    rows = [(1, f"{fill('a')} {passage}"), (2, f"{passage} {fill('b')} {passage} {fill('c')}")]
+    got = {r.id: [tuple(s) for s in r.removed] for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(2, "doc_id")).collect()}
+    assert got == {1: [], 2: [(0, 40), (90, 130)]}
+
+
 def test_license_scan_equals_a_plain_search(docs, none):
     got = {r.id: r for r in licenses.license_scan(docs).collect()}
     assert got[4].n_words == 0 and got[4].labels == "" and got[4].first_word is None

@@ -58,7 +58,7 @@ def paragraphs(piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, n
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per paragraph and band.  Of the paragraphs of a piece that meet in a band, only the first needs to meet those of other pieces."""
+    """A row per paragraph and band.  Where documents of a piece meet in a band, only the first row needs to meet those of other pieces."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for piece in pieces(batch.column(1)):
@@ -78,7 +78,6 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 group = np.cumsum(new) - 1
                 number = ids[piece.first_row + text[order]]
                 shared = (np.bincount(group, number != number[new][group]) > 0)[group]
-                kept = new | (number != number[new][group])
                 columns = [
                     pa.array(key[order].view(np.int64)),
                     pa.array(np.where(new | ~shared, 0, alone[order])),
@@ -87,7 +86,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array((start << 32 | stop)[order]),
                     pa.array(shared),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["band", "apart", "id", "own", "place", "shared"]).filter(pa.array(kept))
+                yield pa.RecordBatch.from_arrays(columns, ["band", "apart", "id", "own", "place", "shared"])
 
 
 def _verified(source: DataFrame, met: DataFrame, percent: int) -> DataFrame:
