@@ -132,9 +132,10 @@ def test_all_similar_passages_of_a_band_are_linked(spark):
             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
-    got = {r.id: r.passages for r in repeated_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string").repartition(6)).collect()}
-    linked = {i for i, g in group.items() if list(group.values()).count(g) > 1}
-    assert set(got) == linked and all((got[a] == got[b]) == (group[a] == group[b]) for a, b in combinations(sorted(linked), 2))
+    got = {r.id: set(r.passages) for r in repeated_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string").repartition(6)).collect()}
+    for first in set(group.values()):
+        linked = [i for i, g in group.items() if g == first]
+        assert len(linked) == 1 or set.intersection(*(got.get(i, set()) for i in linked))
 
 
 def test_every_copy_of_a_passage_in_a_document_is_listed(spark):
@@ -145,6 +146,19 @@ def test_every_copy_of_a_passage_in_a_document_is_listed(spark):
     assert got == {1: [], 2: [(0, 40), (90, 130)]}
 
 
+def test_fifty_common_words_are_found_without_sentences(spark):
+    """Every pair of documents shares 50 words in the midst of others, with no sentence mark and other line breaks."""
+    rows = []
+    for i in range(40):
+        common = [f"c{i}x{k}" for k in range(50)] if i else ["same"] * 50
+        for side in (0, 1):
+            own = [f"o{i}x{side}x{k}" for k in range(80)]
+            rows.append((2 * i + side, " ".join([*own[: 30 + i], *common[: 9 + side]]) + "\n" + " ".join([*common[9 + side :], *own[30 + i :]])))
+    got = {r.id: r.repeated for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    assert set(got) == set(range(80))
+    assert all(30 + i // 2 <= s.start and s.stop <= 80 + i // 2 for i, spans in got.items() for s in spans)
+
+
 def test_license_scan_equals_a_plain_search(docs, none):
     got = {r.id: r for r in licenses.license_scan(docs).collect()}
     assert got[4].n_words == 0 and got[4].labels == "" and got[4].first_word is None

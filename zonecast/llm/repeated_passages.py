@@ -6,6 +6,10 @@ wherever it stands in a line.  Paragraphs that agree in a band of their MinHash
 signature meet; the exact Jaccard similarity of their five-word shingles
 decides; and what is linked forms a component, of which the document with the
 smallest id keeps its copy.
+
+Sentences may be long, and lines may break elsewhere in a copy.  So runs of
+``LEAST_PASSAGE`` words that begin at words chosen by hash meet as well, where
+they are equal: ``SURE_PASSAGE`` words in common always hold such a run.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from zonecast.llm.texts import NOT_SPACE, mixed, pieces, range_hashes, words
 LEAST_WORDS = 25
 #: Shorter runs of repeated paragraphs are left alone: common lines meet by chance.
 LEAST_PASSAGE = 30
+#: Equal passages of this many words are found whatever their sentences and lines.
+SURE_PASSAGE = 50
 WIDTH = 5
 PERCENT = 80
 #: Two bands of two values let 87 % of pairs at the threshold meet, and a passage of over 50 words has several paragraphs.
@@ -57,36 +63,65 @@ def paragraphs(piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, n
     return text, start - found.first[text], stop - found.first[text], range_hashes(found.hashes, start, stop), mixed(shingle)
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The least or largest of each ``size`` neighbouring values."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values, width = pick(values[:-step], values[step:]), width + step
+    return values
+
+
+def chosen_runs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and first word (of the piece) of runs of ``LEAST_PASSAGE`` words; the words alone decide where they begin.
+
+    Of any ``SURE_PASSAGE - LEAST_PASSAGE + 1`` neighbouring words of a text, the one with the least hash begins a run.
+    """
+    size, n = SURE_PASSAGE - LEAST_PASSAGE + 1, len(hashes)
+    none = np.zeros(0, np.int64)
+    if n < size:
+        return none, none
+    value = mixed(hashes * _SEEDS[0]) | np.uint64(1)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    least = np.where(text[: n - size + 1] == text[size - 1 :], _sliding(np.minimum, value, size), np.uint64(0))
+    edge = np.zeros(size - 1, np.uint64)
+    start = np.flatnonzero(_sliding(np.maximum, np.r_[edge, least, edge], size) == value)
+    start = start[start + LEAST_PASSAGE <= first[text[start] + 1]]
+    return text[start], start
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per paragraph and band.  Where documents of a piece meet in a band, only the first row needs to meet those of other pieces."""
+    """A row per paragraph and band, and one per chosen run.  Where documents of a piece meet in a band, only the first row needs to meet those of other pieces."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for piece in pieces(batch.column(1)):
+            found = words(piece, NOT_SPACE)
             text, start, stop, own, shingle = paragraphs(piece)
-            if not len(text):
-                continue
-            first = words(piece, NOT_SPACE).first[text]
-            edges = np.stack([first + start, first + stop - WIDTH + 1], 1).ravel()
-            low = [np.minimum.reduceat(np.r_[mixed(shingle * seed), np.uint64(2**64 - 1)], edges)[::2] for seed in _SEEDS]
-            alone = (mixed(mixed(ids[piece.first_row + text].view(np.uint64)) + start.astype(np.uint64)) | np.uint64(1)).view(np.int64)
-            for band in range(BANDS):
-                key = np.full(len(text), band, np.uint64)
-                for value in low[band * ROWS : (band + 1) * ROWS]:
-                    key = mixed((key ^ value) * _SEEDS[-1] + np.uint64(1))
-                order = np.argsort(key, kind="stable")
-                new = np.r_[True, np.diff(key[order]) != 0]
-                group = np.cumsum(new) - 1
-                number = ids[piece.first_row + text[order]]
-                shared = (np.bincount(group, number != number[new][group]) > 0)[group]
-                columns = [
-                    pa.array(key[order].view(np.int64)),
-                    pa.array(np.where(new | ~shared, 0, alone[order])),
-                    pa.array(number),
-                    pa.array(own[order].view(np.int64)),
-                    pa.array((start << 32 | stop)[order]),
-                    pa.array(shared),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["band", "apart", "id", "own", "place", "shared"])
+            if len(text):
+                first = found.first[text]
+                edges = np.stack([first + start, first + stop - WIDTH + 1], 1).ravel()
+                low = [np.minimum.reduceat(np.r_[mixed(shingle * seed), np.uint64(2**64 - 1)], edges)[::2] for seed in _SEEDS]
+                for band in range(BANDS):
+                    key = np.full(len(text), band, np.uint64)
+                    for value in low[band * ROWS : (band + 1) * ROWS]:
+                        key = mixed((key ^ value) * _SEEDS[-1] + np.uint64(1))
+                    yield _meeting(key, ids[piece.first_row + text], own, start, stop)
+            text, start = chosen_runs(found.hashes, found.first)
+            if len(text):
+                own = range_hashes(found.hashes, start, start + LEAST_PASSAGE)
+                start = start - found.first[text]
+                yield _meeting(mixed(own * _SEEDS[-1] + np.uint64(BANDS)), ids[piece.first_row + text], own, start, start + LEAST_PASSAGE)
+
+
+def _meeting(key: np.ndarray, number: np.ndarray, own: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+    alone = (mixed(mixed(number.view(np.uint64)) + start.astype(np.uint64)) | np.uint64(1)).view(np.int64)
+    order = np.argsort(key, kind="stable")
+    new = np.r_[True, np.diff(key[order]) != 0]
+    group = np.cumsum(new) - 1
+    number = number[order]
+    shared = (np.bincount(group, number != number[new][group]) > 0)[group]
+    columns = [key[order].view(np.int64), np.where(new | ~shared, 0, alone[order]), number, own[order].view(np.int64), (start << 32 | stop)[order], shared]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["band", "apart", "id", "own", "place", "shared"])
 
 
 def _verified(source: DataFrame, met: DataFrame, percent: int) -> DataFrame:
