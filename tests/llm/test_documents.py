@@ -179,6 +179,18 @@ def test_pseudonyms_keep_formats_and_links(docs, none):
     assert pseudonyms.pseudonymise(docs, b"k").exceptAll(docs).count() == 0 and pseudonyms.pseudonymise(none, b"k").count() == 0
 
 
+def test_cards_beside_other_numbers_are_replaced():
+    """The card and phone numbers are made up for the test."""
+    card = "4111 1111 1111 1111"
+    for text in (f"{card} 12/26", f"{card} 123", f"{card} 7 99", f"order 7 {card.replace(' ', '')}", f"2 x {card}", f"3 {card} 12/26", f"GB12 {card}", f"{card.replace(' ', '-')} 042"):
+        new, kinds = pseudonyms.replace_personal_data(text, b"k")
+        assert kinds == ["card"] and "1111 1111" not in new and "11111111" not in new and "1111-1111" not in new
+        assert re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", text)
+    assert pseudonyms.replace_personal_data("7 743 555 3824 12345", b"k")[1] == ["phone"]
+    columns = "1 0 1 1 0 0 1 0 1 1 1 0 0 1 0 1 1 0 1 0 0 2"
+    assert pseudonyms.replace_personal_data(columns, b"k") == (columns, [])
+
+
 def test_toxicity_learns_stems_and_reads_clauses(spark, docs, none):
     rows = [(f"text {i} of {i % 7} has zorkling{'abcde'[i % 5]} inside", 1) for i in range(40)] + [(f"text {i} of {i % 7} has nothing inside", 0) for i in range(200)] + [(None, None)]
     grammar = toxicity.fit_grammar(spark.createDataFrame([(t.replace("has", f"has{i % 6}"), y) if t else (t, y) for i, (t, y) in enumerate(rows)], "text string, toxic int"))

@@ -35,6 +35,9 @@ PATTERNS = {
     "card": r"(?P<card>(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z]))",
 }
 _ANY = re.compile("|".join(PATTERNS.values()))
+_EACH = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+#: How cards are written: unbroken or in groups of at least four digits, the last of which may be shorter.
+_CARD_GROUPS = re.compile(r"(?=(?:[ -]?[0-9]){13})[0-9]{4,}(?:[ -][0-9]{4,})*(?:[ -][0-9]{1,3})?")
 #: No format is without one of these; most texts end their search here.
 _HINT = re.compile(r"[0-9]{2}|@|[0-9a-f]{16}")
 
@@ -167,20 +170,43 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return _REPLACE[kind](text, key)
 
 
+def _readings(text: str, match: re.Match, inside: bool) -> Iterator[tuple[str, str]]:
+    """What may stand where ``match`` begins: format and value, the likeliest first.
+
+    A card may have other numbers beside it, such as its expiry date.  Part of
+    a longer number, as anything ``inside`` one that failed its check, has to
+    be written in the groups of a card.
+    """
+    order = list(PATTERNS)
+    for kind in order[order.index(match.lastgroup) :]:
+        found = match[0] if kind == match.lastgroup else (_EACH[kind].match(text, match.start()) or [""])[0]
+        if found and (kind != "card" or not inside or _CARD_GROUPS.fullmatch(found)):
+            yield kind, found
+        if kind == "card":
+            for gap in reversed([i for i, c in enumerate(found) if c in " -"]):
+                if _CARD_GROUPS.fullmatch(found, 0, gap):
+                    yield kind, found[:gap]
+
+
 def replace_personal_data(text: str | None, key: bytes) -> tuple[str | None, list[str]]:
     """The text with pseudonyms, and the format of each value replaced."""
     if not text or not _HINT.search(text):
         return text, []
     kinds: list[str] = []
-
-    def one(match: re.Match) -> str:
-        new = pseudonym(match.lastgroup, match[0], key)
-        if new is None:
-            return match[0]
-        kinds.append(match.lastgroup)
-        return new
-
-    return _ANY.sub(one, text), kinds
+    parts: list[str] = []
+    done = at = failed = 0
+    while match := _ANY.search(text, at):
+        start = match.start()
+        for kind, value in _readings(text, match, start < failed):
+            new = pseudonym(kind, value, key)
+            if new is not None:
+                parts += text[done:start], new
+                kinds.append(kind)
+                done = at = start + len(value)
+                break
+        else:  # another value may begin inside
+            at, failed = start + 1, max(failed, match.end())
+    return "".join([*parts, text[done:]]), kinds
 
 
 def pseudonymise(documents: DataFrame, key: bytes, text_column: str = "text") -> DataFrame:
