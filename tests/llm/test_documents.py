@@ -167,6 +167,18 @@ def test_license_scan_equals_a_plain_search(docs, none):
     assert licenses.license_scan(none).count() == 0
 
 
+def test_notices_are_found_across_lines_and_not_from_scattered_words(spark):
+    notices = [
+        ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"),
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining\n# a copy of this software and associated documentation files"),
+        ("lgpl", "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General\nPublic License"),
+        ("", " ".join(["all of us walk"] * 9 + ["human rights matter"] * 9 + ["a reserved seat"] * 9)),
+    ]
+    rows = [(i, f"{'some code before ' * 30}\n{text}\n{'and after ' * 30}") for i, (_, text) in enumerate(notices)]
+    got = {r.id: r.labels for r in licenses.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(label in got[i].split(",") for i, (label, _) in enumerate(notices))
+
+
 def test_pseudonyms_keep_formats_and_links(docs, none):
     assert sorted(pseudonyms.permute(i, 777, b"k", "x") for i in range(777)) == list(range(777))
     text = 'card 4111 1111 1111 1111, +1 (743) 555-3824, 10.20.30.40, 2020-02-29, 123-45-6789, ann.b1@mail.example.com, token = "1beb58b8af68854f0e01b4ad40cdbb6ae7f578ae"'

@@ -1,11 +1,10 @@
 """License notices in documents: fixed phrases, and an exact set-similarity join of text blocks with notice templates.
 
-A block (a line of a document) holds a template when it has at least
+A block is a run of words, across line breaks, a little longer than a template
+(by 1 / ``CONTAINMENT``).  It holds the template when it has at least
 ``CONTAINMENT`` of the template's distinct words.  Words are ordered by how
-many blocks of the corpus have them, rarest first, so the join starts from the
-few blocks that share a template's rarest words (prefix filter), and drops
-pairs that cannot reach the threshold by size (length filter) or by what is
-left after the first shared word (positional filter).
+many documents have them, rarest first: a block that holds a template has one
+of its rarest words (prefix filter), so only blocks around those are compared.
 """
 
 from __future__ import annotations
@@ -68,34 +67,38 @@ def phrase_places(documents: DataFrame, phrases: dict[str, str]) -> DataFrame:
 
 
 def template_blocks(documents: DataFrame, templates: dict[str, str], containment: float = CONTAINMENT) -> DataFrame:
-    """Every block of ``documents`` (``id``, ``text``) that holds a template: ``id``, ``block``, ``label`` and ``containment``."""
+    """Templates held by blocks of ``documents`` (``id``, ``text``): ``id``, ``place`` of a rare word in the block, ``label`` and ``containment``."""
     vocabulary = sorted({word for template in templates for word in template.split()})
-    lines = documents.select("id", F.posexplode(F.split("text", "\n")).alias("block", "line"))
-    blocks = lines.select("id", "block", F.split(plain_words(F.col("line")), " ").alias("words"))
+    texts = documents.select("id", F.split(plain_words(F.col("text")), " ").alias("words"))
 
     def literal(words: list[str]) -> Column:
         return F.array(*map(F.lit, words))
 
-    # One number for each word of the templates.
-    shared = blocks.select(F.explode(F.array_intersect(literal(vocabulary), F.col("words"))).alias("word"))
+    shared = texts.select(F.explode(F.array_intersect(literal(vocabulary), F.col("words"))).alias("word"))
     frequency = {row.word: row.n for row in shared.groupBy("word").agg(F.count("*").alias("n")).collect()}
-    order = sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
 
-    prefixes = []
+    prefixes, rare, reach = [], set(), 0
     for template, label in templates.items():
-        own = sorted(set(template.split()), key=order.index)
+        own = sorted(set(template.split()), key=lambda word: (frequency.get(word, 0), word))
         need = -(-len(own) * round(containment * 1000) // 1000)
-        for place, word in enumerate(own[: len(own) - need + 1]):
-            prefixes.append(F.struct(F.lit(word).alias("word"), F.lit(place).alias("place"), F.lit(need).alias("need"), F.lit(len(own)).alias("size"), F.lit(label).alias("label"), literal(own).alias("template")))
+        width = -(-len(template.split()) * 1000 // round(containment * 1000))
+        reach = max(reach, width)
+        for word in own[: len(own) - need + 1]:
+            rare.add(word)
+            prefixes.append(F.struct(F.lit(word).alias("word"), F.lit(need).alias("need"), F.lit(len(own)).alias("size"), F.lit(width).alias("width"), F.lit(label).alias("label"), literal(own).alias("template")))
     index = documents.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
 
-    found = blocks.select("id", "block", F.array_intersect(literal(order), F.col("words")).alias("ordered"))
-    least = min(-(-len(set(t.split())) * round(containment * 1000) // 1000) for t in templates)
-    placed = found.where(F.size("ordered") >= least).select("id", "block", "ordered", F.posexplode("ordered").alias("at", "word"))
-    reach = F.least(F.col("size") - F.col("place"), F.size("ordered") - F.col("at"))
-    pairs = placed.join(F.broadcast(index), "word").where((F.size("ordered") >= F.col("need")) & (reach + F.least("place", "at") >= F.col("need")))
-    overlap = F.size(F.array_intersect("template", "ordered"))
-    return pairs.where(overlap >= F.col("need")).select("id", "block", "label", (overlap / F.col("size")).alias("containment"))
+    places = F.filter(F.transform("words", lambda word, i: F.when(word.isin(sorted(rare)), i)), lambda i: i.isNotNull())
+
+    def around(i: Column) -> Column:
+        low = F.greatest(i - reach + 1, F.lit(0))
+        return F.struct(i.alias("place"), F.get("words", i).alias("word"), F.slice("words", low + 1, i + reach - low).alias("near"))
+
+    pairs = texts.select("id", F.inline(F.transform(places, around))).join(F.broadcast(index), "word").where(F.size(F.array_intersect("template", "near")) >= F.col("need"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("width") + 1, F.lit(1)))
+    overlap = F.array_max(F.transform(starts, lambda start: F.size(F.array_intersect("template", F.slice("near", start, F.col("width"))))))
+    held = pairs.withColumn("overlap", overlap).where("overlap >= need")
+    return held.select("id", "place", "label", (F.col("overlap") / F.col("size")).alias("containment"))
 
 
 def license_scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
