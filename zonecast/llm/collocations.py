@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than their parts suggest, for each language.
 
-Counting goes level by level.  A phrase can only be frequent if the phrase
-without its last word is, so the frequent phrases of one level go to every task
-as a trie, all text positions move through it at once, and those that reach its
-end count the phrase that the next word makes.  A set of phrases too large for
+Counting goes level by level.  A phrase can only be frequent if it is so without
+its last and without its first word.  The frequent phrases of one level therefore
+go to every task as a trie, all text positions move through it at once, and those
+that reach its end count the phrase that the next word makes.  A set of phrases too large for
 one trie is taken in blocks, each against all texts.
 
 Words are compared by 64-bit hashes that include the language.
@@ -26,9 +26,9 @@ from zonecast.llm.texts import NOT_SPACE, Piece, mixed, pieces, words
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _LOWER = bytes(range(256)).lower()
 #: Phrases in one trie.
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 500_000
 #: Positions counted before their phrases leave a task.
-_POSITIONS = 4_000_000
+_POSITIONS = 1_000_000
 
 
 def _read(piece: Piece, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -60,8 +60,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return rows.groupBy("lang", "key", "word").agg(F.sum("n").alias("n"))
 
 
-def _extended(texts: DataFrame, known: pa.Table) -> DataFrame:
-    """Counts every phrase of one word more than those in ``known`` (one column per word)."""
+def _extended(texts: DataFrame, known: pa.Table, whole: bool) -> DataFrame:
+    """Counts phrases of one word more than those in ``known`` (one column per word).
+
+    If these are the ``whole`` level, a longer phrase must also end in one of them.
+    """
     paths = np.stack([column.to_numpy() for column in known.columns], 1)
     length = paths.shape[1]
     names = [f"w{i}" for i in range(1, length + 2)]
@@ -75,9 +78,16 @@ def _extended(texts: DataFrame, known: pa.Table) -> DataFrame:
         slots = np.zeros(len(keys), np.int64)
         for depth in range(length):
             slots = trie.step(slots, codes[at + depth])
-            alive = (slots != trie.dead) & linked[at + depth]
+            alive = slots != trie.dead
+            if depth < length - 1:
+                alive &= linked[at + depth]
             at, slots = at[alive], slots[alive]
-        return trie.path_of[slots], keys[at + length]
+        path = np.full(len(keys) + 1, -1, np.int64)
+        path[at] = trie.path_of[slots]
+        longer = linked[at + length - 1]
+        if whole:
+            longer &= path[at + 1] >= 0
+        return path[at[longer]], keys[at[longer] + length]
 
     def counted(path: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
         _, at, n = np.unique(mixed(path.view(np.uint64)) ^ last.view(np.uint64), return_index=True, return_counts=True)
@@ -107,7 +117,7 @@ def frequent_phrases(texts: DataFrame, frequent_words: DataFrame, most_words: in
         blocks = -(-level.count() // TRIE_PHRASES)
         names = [f"w{i}" for i in range(1, length)]
         block = F.pmod(F.xxhash64(*names), F.lit(max(1, blocks)))
-        counts = [_extended(texts, level.where(block == i).select(names).toArrow()) for i in range(blocks)]
+        counts = [_extended(texts, level.where(block == i).select(names).toArrow(), blocks == 1) for i in range(blocks)]
         if not counts:
             break
         longer = reduce(DataFrame.union, counts).groupBy(*names, f"w{length}").agg(F.sum("n").alias("n"))
