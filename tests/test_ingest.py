@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from oracle import assert_same
 from zonecast.plans import feed
-from zonecast.sources.tables import read_incidents, table_path
+from zonecast.sources.tables import INCIDENT_SCHEMA, read_incidents, table_path
+from zonecast.streaming.incident_streams import stream_validated
 
 
 def test_ingest_retry_and_next_batch(spark, odd_dir, scratch_dir):
@@ -28,6 +30,29 @@ def test_ingest_retry_and_next_batch(spark, odd_dir, scratch_dir):
     assert counts["b1"] == counts["b2"]
 
 
+def test_clean_empty_and_corrected_feeds(spark, scratch_dir):
+    """A feed may have no invalid row or no row at all, and a corrected one leaves nothing in quarantine."""
+    at = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    row = lambda key, kind: tuple({"unique_key": key, "date": at, "updated_on": at, "primary_type": kind}.get(n) for n in INCIDENT_SCHEMA.names)
+
+    def ingest(name, rows):
+        source = os.path.join(scratch_dir, name)
+        spark.createDataFrame(rows, INCIDENT_SCHEMA).write.parquet(source)
+        halves = feed.ingest_incidents(spark, source, f"{scratch_dir}/clean", f"{scratch_dir}/quarantine", "b")
+        return [sorted(r.unique_key for r in half.collect()) for half in halves]
+
+    assert ingest("dirty", [row(1, "THEFT"), row(2, "theft"), row(3, None)]) == [[1], [2, 3]]
+    assert ingest("corrected", [row(1, "THEFT"), row(2, "THEFT"), row(3, "THEFT")]) == [[1, 2, 3], []]
+    assert ingest("emptied", []) == [[], []]
+
+    tables = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame([row(1, "THEFT")], INCIDENT_SCHEMA).write.parquet(f"{tables}/incidents.parquet")
+    assert feed.run_incident_ingest_validated(spark, tables).count() == 1
+    assert feed.run_incident_feed_load(spark, tables).count() == 1
+    clean, quarantine = stream_validated(spark, f"{tables}/incidents.parquet", f"{scratch_dir}/streamed")
+    assert clean.count() == 1 and quarantine.count() == 0
+
+
 def test_merge_into_current_table(spark, sf_small, scratch_dir):
     raw = read_incidents(spark, sf_small)
     first = feed.merge_latest_versions(spark, raw.where(F.col("updated_on") < F.lit("2015-01-01").cast("timestamp")),

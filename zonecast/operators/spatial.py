@@ -46,7 +46,7 @@ _ROW_BYTES = 96
 _EDGE_BYTES = 40
 _VERTEX_BYTES = 24
 # Cells are this many times wider from one level to the next, and a zone spans at most as many of its level.
-_SPAN = 8
+GRID_STEP = 8
 DEFAULT_SALTS = 1
 
 
@@ -67,7 +67,7 @@ class ZoneIndex:
 
 
 def _cell_size(base: float, level) -> F.Column:
-    return F.lit(base) * F.pow(F.lit(float(_SPAN)), level)
+    return F.lit(base) * F.pow(F.lit(float(GRID_STEP)), level)
 
 
 def valid_zones(zones: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def build_zone_index(zones: DataFrame, cell_size: float | None = None) -> ZoneIn
         .withColumn("bbox", polygon_bounds("blockgroup_geom"))
         .withColumn("_edges", polygon_edges("blockgroup_geom"))
         .where(F.col("bbox.min_x").isNotNull() & F.col("bbox.min_y").isNotNull())
-        .withColumn("_level", F.greatest(F.lit(0), F.ceil(F.log(float(_SPAN), width / cell_size)) - 1).cast("int"))
+        .withColumn("_level", F.greatest(F.lit(0), F.ceil(F.log(float(GRID_STEP), width / cell_size)) - 1).cast("int"))
         .withColumn(
             "cx",
             F.explode(F.sequence(F.floor(F.col("bbox.min_x") / size), F.floor(F.col("bbox.max_x") / size))),

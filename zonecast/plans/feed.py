@@ -2,25 +2,29 @@
 
 ``validate_incidents`` tags each raw row with the first rule it breaks; the
 clean and quarantine outputs are its two halves, so together they hold every
-input row exactly once.  ``ingest_incidents`` writes both halves under a batch
-id with dynamic partition overwrite: re-running a batch after a failure
-replaces that batch's files instead of appending them again.
+input row exactly once.  ``ingest_incidents`` publishes both halves as new
+versions of the batch: running a batch again, after a failure or after its files
+were corrected, replaces all its earlier rows instead of adding to them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonecast.operators import versions
 from zonecast.operators.reuse import persist_for_reuse
 from zonecast.plans.history import CURRENT_LOCAL_SQL
-from zonecast.sources.sinks import path_exists, publish_table, read_published, serving_root
+from zonecast.sources.sinks import committed_versions, path_exists, publish_table, read_published, serving_root, subfolders
 from zonecast.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_incidents, read_table, table_path
 
 # Validation rules, in the order they are checked.
 RULES = ("missing_key_or_time", "bad_primary_type", "bad_coordinates")
 
+CLEAN_SCHEMA = T.StructType([*INCIDENT_SCHEMA.fields, T.StructField("ingest_batch", T.StringType())])
+QUARANTINE_SCHEMA = T.StructType([*INCIDENT_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("ingest_batch", T.StringType())])
+
 
 def _normalised_type(c):
     return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
@@ -86,24 +90,26 @@ def run_incident_ingest_validated(spark: SparkSession, data_dir: str) -> DataFra
 
 def ingest_incidents(spark: SparkSession, source_path: str, clean_path: str, quarantine_path: str,
                      batch_id: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
-    """Validate raw files and write both halves under ``ingest_batch=<batch_id>``.
+    """Validate raw files and publish both halves as the tables of batch ``batch_id``.
 
     The files are read with the declared schema, never an inferred one.  The
     validated rows are checkpointed (or kept) once so the two writes read the
-    source a single time.  Dynamic partition overwrite makes a retried batch replace
-    its own partition: a restart neither duplicates nor loses rows.
+    source a single time.  A batch that is run again gets new versions of both
+    tables, also where one of them has no rows any more.  Returns the clean and
+    the quarantined rows of all batches.
     """
     raw = read_table(spark, source_path, INCIDENT_SCHEMA, fmt)
-    tagged = validate_incidents(raw).withColumn("ingest_batch", F.lit(str(batch_id)))
-    tagged = persist_for_reuse(tagged)
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    (tagged.where(F.col("reason").isNull()).drop("reason")
-     .write.mode("overwrite").options(**writer_opts).partitionBy("ingest_batch").parquet(clean_path))
-    (tagged.where(F.col("reason").isNotNull())
-     .write.mode("overwrite").options(**writer_opts).partitionBy("ingest_batch").parquet(quarantine_path))
-    clean = spark.read.parquet(clean_path)
-    quarantine = spark.read.parquet(quarantine_path)
-    return clean, quarantine
+    tagged = persist_for_reuse(validate_incidents(raw).withColumn("ingest_batch", F.lit(str(batch_id))))
+    publish_table(tagged.where(F.col("reason").isNull()).drop("reason"), f"{clean_path}/batch={batch_id}")
+    publish_table(tagged.where(F.col("reason").isNotNull()), f"{quarantine_path}/batch={batch_id}")
+    return read_batches(spark, clean_path, CLEAN_SCHEMA), read_batches(spark, quarantine_path, QUARANTINE_SCHEMA)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of the newest version of every batch published under ``path``; none is an empty table."""
+    newest = [committed_versions(spark, folder)[-1:] for folder in subfolders(spark, path, "batch=")]
+    found = [version for one in newest for version in one]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- versions

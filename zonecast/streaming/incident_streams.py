@@ -43,6 +43,7 @@ from zonecast.sources.sinks import (
     batch_committed,
     committed_versions,
     file_system,
+    path_exists,
     publish_batch,
     serving_root,
 )
@@ -116,7 +117,13 @@ def stream_validated(spark: SparkSession, source_path: str, root: str) -> tuple[
     """Validate the streamed feed; returns the clean and quarantine tables."""
     sink = ValidatedSink(f"{root}/clean", f"{root}/quarantine")
     process_available(incident_stream(spark, source_path), sink, f"{root}/_checkpoint_validated")
-    return spark.read.parquet(sink.clean_dir), spark.read.parquet(sink.quarantine_dir)
+    with_batch = lambda *names: T.StructType([*INCIDENT_SCHEMA.fields, *(T.StructField(n, T.StringType()) for n in names), T.StructField("batch_id", T.IntegerType())])
+    return _rows_in(spark, sink.clean_dir, with_batch()), _rows_in(spark, sink.quarantine_dir, with_batch("reason"))
+
+
+def _rows_in(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows written to ``folder`` so far, which may be none at all."""
+    return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
 
 
 def run_stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +131,7 @@ def run_stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame
     sink = ValidatedSink(f"{root}/clean", f"{root}/quarantine")
     process_available(incident_stream(spark, table_path(data_dir, "incidents")), sink,
                       f"{root}/_checkpoint_validated")
-    return spark.read.schema(INCIDENT_SCHEMA).parquet(sink.clean_dir).select(*INCIDENT_COLUMNS)
+    return _rows_in(spark, sink.clean_dir, INCIDENT_SCHEMA)
 
 
 # ---------------------------------------------------------------- current table and counts
