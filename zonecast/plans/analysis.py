@@ -68,6 +68,17 @@ _ZONE_TOTALS_SQL = ZONE_MATCH_SQL + """
 )"""
 
 
+def neighbouring_zones(zones: DataFrame) -> DataFrame:
+    """``geo_id`` and ``neighbour``: every zone with itself and with each zone that shares a polygon vertex with it."""
+    named = zones.where(F.col("geo_id").isNotNull() & F.col("blockgroup_geom").isNotNull())
+    corners = (
+        named.select("geo_id", F.explode(F.flatten("blockgroup_geom")).alias("p"))
+        .select("geo_id", "p.x", "p.y").where("x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)").distinct()
+    )
+    touching = corners.join(corners.withColumnRenamed("geo_id", "neighbour"), ["x", "y"]).select("geo_id", "neighbour")
+    return touching.union(named.select("geo_id", "geo_id")).distinct()
+
+
 def zone_hot_spots(current: DataFrame, zones: DataFrame) -> DataFrame:
     """How far homicides in a zone and its neighbours exceed chance (the Getis-Ord statistic).
 
@@ -78,13 +89,7 @@ def zone_hot_spots(current: DataFrame, zones: DataFrame) -> DataFrame:
     totals = persist_for_reuse(zone_totals(current, zones))
     city = totals.agg(F.count("*").alias("n"), F.avg("crimes").alias("mean"), F.stddev_pop("crimes").alias("deviation"),
                       F.min("crimes").alias("least"), F.max("crimes").alias("most")).first()
-    corners = (
-        zones.where(F.col("geo_id").isNotNull())
-        .select("geo_id", F.explode(F.flatten("blockgroup_geom")).alias("p"))
-        .select("geo_id", "p.x", "p.y").where("x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)").distinct()
-    )
-    touching = corners.join(corners.withColumnRenamed("geo_id", "neighbour"), ["x", "y"]).select("geo_id", "neighbour")
-    pairs = touching.union(totals.select("geo_id", "geo_id")).distinct()
+    pairs = neighbouring_zones(zones)
     around = (
         pairs.join(totals.toDF("neighbour", "near"), "neighbour")
         .groupBy("geo_id").agg(F.count("*").alias("neighbourhood_zones"), F.sum("near").alias("near"))
