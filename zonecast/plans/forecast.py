@@ -27,6 +27,7 @@ from zonecast.operators.forest import (
     parent_rule_prediction,
     save_forest,
 )
+from zonecast.operators.reuse import persist_for_reuse
 from zonecast.plans.common import HOMICIDE, current_from
 from zonecast.plans.history import MONTHLY_COUNTS_SQL, monthly_counts
 from zonecast.sources.sinks import publish_table, read_published, serving_root
@@ -133,6 +134,30 @@ def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_backtest(monthly_counts(current_from(spark, data_dir, category=HOMICIDE)))
 
 
+def forecast_intervals(history: DataFrame, year: int | None = None, held_percent: int = 20, cover_percent: int = 90) -> DataFrame:
+    """The monthly forecast with a range that held ``cover_percent`` of the homicide counts of the latest years.
+
+    These years are kept from the forest; how far its predictions were from
+    their counts says how wide the range is.  Needs two years of history.
+    """
+    spark = history.sparkSession
+    year = _dt.date.today().year if year is None else int(year)
+    history = persist_for_reuse(history)
+    years = sorted(row.year for row in history.select("year").distinct().collect())  # one row per year
+    if len(years) < 2:
+        return spark.createDataFrame([], "available_months string, year string, crimes double, low double, high double")
+    held_from = years[-len(years) * held_percent // 100]
+    predicted = persist_for_reuse(score_calendar(fit_forecast(history.where(F.col("year") < held_from)), forecast_calendar(spark, year)))
+    held = history.where(F.col("year") >= held_from).select("available_months", F.col("crimes").alias("actual")).join(predicted, "available_months")
+    errors = held.agg(F.array_sort(F.collect_list(F.abs(F.col("actual") - F.col("crimes")))).alias("errors")).first().errors  # twelve a year
+    width = errors[min(-(-(len(errors) + 1) * cover_percent // 100), len(errors)) - 1]
+    return predicted.select("available_months", "year", "crimes", F.greatest(F.col("crimes") - width, F.lit(0.0)).alias("low"), (F.col("crimes") + width).alias("high"))
+
+
+def run_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_intervals(monthly_counts(current_from(spark, data_dir, category=HOMICIDE)))
+
+
 def run_forest_model_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tuned monthly forest, save it for scoring, and describe its trees."""
     fm = fit_forecast(monthly_counts(current_from(spark, data_dir, category=HOMICIDE)))
