@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,26 +70,28 @@ def covered_by(candidates: DataFrame, victims: DataFrame, feet: float) -> DataFr
 def patrol_posts(current: DataFrame, posts: int = 20, feet: float = 2640) -> DataFrame:
     """Posts at places of homicides, each covering the most homicides within ``feet`` that no earlier post covers.
 
-    What every place covers is counted once.  A new post changes that only for
-    places near the homicides it takes, so each step subtracts those alone.
+    What every place covers is counted once.  Earlier posts take from that only
+    near them, so each step counts again for the places around them alone.
     Posts are a small report; places and counts stay distributed.
     """
     spark = current.sparkSession
-    places = persist_for_reuse(located(of_category(current)).groupBy(F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y")).agg(F.count("*").alias("n")))
+    places = located(of_category(current)).groupBy(F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y")).agg(F.count("*").alias("n"))
+    places = persist_for_reuse(places)
     total = places.agg(F.sum("n")).first()[0] or 0
-    state = persist_for_reuse(places.join(covered_by(places, places, feet), ["x", "y"]).withColumn("open", F.lit(True)))
-    chosen, taken = [], 0
-    while len(chosen) < posts and taken < total:
-        best = state.orderBy(F.desc("covers"), "x", "y").first()
-        taken += best.covers
-        chosen.append((len(chosen) + 1, best.x, best.y, best.covers, taken / total))
-        dx, dy = F.col("x") - best.x, F.col("y") - best.y
-        distance = dx * dx + dy * dy
-        newly = state.where(F.col("open") & (distance <= feet * feet)).select("x", "y", "n")
-        fewer = covered_by(state.where(distance <= (2 * feet + 1) ** 2), newly, feet).withColumnRenamed("covers", "fewer")
-        state = persist_for_reuse(state.join(fewer, ["x", "y"], "left").select(
-            "x", "y", "n", (F.col("covers") - F.coalesce("fewer", F.lit(0))).alias("covers"), (F.col("open") & (distance > feet * feet)).alias("open")))
-    return spark.createDataFrame(chosen, "post int, x_coordinate double, y_coordinate double, homicides bigint, covered_share double")
+    counted = persist_for_reuse(places.join(covered_by(places, places, feet), ["x", "y"])).persist()
+    chosen: list[tuple] = []
+    while len(chosen) < posts and sum(post[3] for post in chosen) < total:
+        def near_posts(reach: float) -> Column:
+            squares = [(F.col("x") - x) * (F.col("x") - x) + (F.col("y") - y) * (F.col("y") - y) for _, x, y, _ in chosen]
+            return reduce(Column.__or__, [square <= reach * reach for square in squares], F.lit(False))
+
+        taken = covered_by(counted.where(near_posts(2 * feet + 1)), counted.where(near_posts(feet)), feet).withColumnRenamed("covers", "taken")
+        left = counted.join(taken, ["x", "y"], "left").select("x", "y", (F.col("covers") - F.coalesce("taken", F.lit(0))).alias("covers"))
+        best = left.orderBy(F.desc("covers"), "x", "y").first()
+        chosen.append((len(chosen) + 1, best.x, best.y, best.covers))
+    counted.unpersist()
+    covered = accumulate(post[3] for post in chosen)
+    return spark.createDataFrame([(*post, so_far / total) for post, so_far in zip(chosen, covered)], "post int, x_coordinate double, y_coordinate double, homicides bigint, covered_share double")
 
 
 def run_patrol_posts(spark: SparkSession, data_dir: str) -> DataFrame:
