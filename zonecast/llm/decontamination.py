@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.llm.memory import thrifty
 from zonecast.llm.texts import ALPHANUMERIC, pieces, words
 
 WINDOW_WORDS = 10
@@ -173,7 +174,7 @@ def _search_batches(windows: Windows, cut_text: bool) -> Callable[[Iterator[pa.R
     """A function over batches with a ``text`` column that lists matches, or cuts them from the text."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in thrifty(batches):
             column = batch.schema.get_field_index("text")
             for piece in pieces(batch.column(column)):
                 found = words(piece, ALPHANUMERIC)

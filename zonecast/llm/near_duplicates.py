@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm.components import connected_components
+from zonecast.llm.memory import thrifty
 from zonecast.llm.scratch import stored
 from zonecast.llm.texts import NOT_SPACE, mixed, pieces, ranges, shingles, words
 
@@ -67,7 +68,7 @@ def shingle_sets(documents: DataFrame, percent: int) -> DataFrame:
     """``id``, set size ``n``, set ``key`` and the ``first`` shingles by hash, enough to settle most documents."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in thrifty(batches):
             every = list(_sets(batch.column(1)))
             first = [one[: len(one) - _needed(len(one), percent) + len(one) // 16 + 2] for one in every]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) for x in every], pa.int64()), pa.array(map(_key, every), pa.int64()), _lists(first)], ["id", "n", "key", "first"])
@@ -77,7 +78,7 @@ def shingle_sets(documents: DataFrame, percent: int) -> DataFrame:
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per shingle and set of a batch.  A shingle that several sets of the batch have is known to be shared, so only one of its rows needs to meet other batches."""
-    for batch in batches:
+    for batch in thrifty(batches):
         shingle = batch.column(1).flatten().to_numpy()
         key = np.repeat(batch.column(0).to_numpy(), np.diff(batch.column(1).offsets.to_numpy()))
         order = np.lexsort([key, shingle])
@@ -193,7 +194,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         candidates = F.broadcast(candidates)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in thrifty(batches):
             every = list(_sets(batch.column(2)))
             kept = np.flatnonzero(np.array(list(map(_key, every)), np.int64) == batch.column(1).to_numpy())
             every = [every[i] for i in kept]

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.llm.encoding import word_encoder
+from zonecast.llm.memory import thrifty
 from zonecast.llm.scratch import stored
 from zonecast.llm.texts import pieces
 
@@ -40,7 +41,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int, sequen
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, seen = word_encoder(tokenizer_file), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in thrifty(batches):
             for part in pieces(batch.column(1)):
                 ids, bounds = encoder.encode(part)
                 rows = []
@@ -118,7 +119,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 2, sequence_le
     placed = {length: np.array(moves).T for length, moves in best_fit_rounds(classes, sequence_length).items()}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in thrifty(batches):
             length, rank = (batch.column(name).to_numpy() for name in ("length", "rank"))
             sequence, offset = np.zeros((2, len(length)), np.int64)
             for one in np.unique(length).tolist():

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.llm.memory import thrifty
+
 _ROUNDS = 8
 _FIRST_DAY, _DAYS = date(1900, 1, 1), 73_049  # to the end of 2099
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -214,7 +216,7 @@ def pseudonymise(documents: DataFrame, key: bytes, text_column: str = "text") ->
     column = documents.columns.index(text_column)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in thrifty(batches):
             texts = [replace_personal_data(x, key)[0] for x in batch.column(column).to_pylist()]
             yield batch.set_column(column, batch.schema.field(column), pa.array(texts, batch.schema.field(column).type))
 
@@ -226,7 +228,7 @@ def personal_data_report(documents: DataFrame, key: bytes, id_column: str = "doc
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in thrifty(batches):
             texts, kinds = zip(*(replace_personal_data(x, key) for x in batch.column(1).to_pylist())) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(kinds, pa.list_(pa.string()))], ["id", "text", "kinds"])
 

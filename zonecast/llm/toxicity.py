@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.llm.memory import thrifty
 from zonecast.llm.scratch import stored
 from zonecast.llm.texts import ALPHANUMERIC
 
@@ -109,7 +110,7 @@ def fit_grammar(labelled: DataFrame) -> Grammar:
 
     def in_toxic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
-        for batch in batches:
+        for batch in thrifty(batches):
             for text in batch.column(0).to_pylist():
                 seen.update({f for word in set(_plain(text)[1].split()) for f in _features(word)})
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["feature", "n"])
@@ -119,7 +120,7 @@ def fit_grammar(labelled: DataFrame) -> Grammar:
 
     def against_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, contexts = {0: Counter(), 1: Counter()}, defaultdict(set)
-        for batch in batches:
+        for batch in thrifty(batches):
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 words = _plain(text)[1].split()
                 pairs = {(f, last) for last, word in dict.fromkeys(zip(["", *words], words)) for f in _features(word) if f in candidates}
@@ -145,7 +146,7 @@ def fit_grammar(labelled: DataFrame) -> Grammar:
 
     def by_clause(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine, seen = grammar.automaton(), Counter()
-        for batch in batches:
+        for batch in thrifty(batches):
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 kinds = {kind for kind, _ in grammar.matches(machine, text)}
                 seen[next(iter(kinds)) if len(kinds) == 1 else "several" if kinds else "none", toxic] += 1
@@ -164,7 +165,7 @@ def score_toxicity(documents: DataFrame, grammar: Grammar, id_column: str = "doc
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = grammar.automaton()
-        for batch in batches:
+        for batch in thrifty(batches):
             scores = np.fromiter((grammar.score(machine, x.as_py()) for x in batch.column(1)), np.float64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["id", "score"])
 
@@ -177,7 +178,7 @@ def remove_toxic(documents: DataFrame, grammar: Grammar, threshold: float = THRE
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = grammar.automaton()
-        for batch in batches:
+        for batch in thrifty(batches):
             yield batch.filter(pa.array([grammar.score(machine, x.as_py()) < threshold for x in batch.column(column)], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
