@@ -12,7 +12,6 @@ from zonecast.operators.nearest_edge import nearest_zone
 from zonecast.operators.overlaps import zone_overlaps
 from zonecast.operators.reuse import persist_for_reuse
 from zonecast.plans.common import HOMICIDE, current_from, of_category
-from zonecast.plans.history import CURRENT_LOCAL_SQL
 from zonecast.plans.zones import unmatched_incidents
 from zonecast.sources.tables import read_zones
 
@@ -25,13 +24,6 @@ def located(current: DataFrame) -> DataFrame:
     return current.where(x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y) & ~((x == 0) & (y == 0)))
 
 
-LOCATED_HOMICIDES_SQL = CURRENT_LOCAL_SQL + """
-, placed AS (
-  SELECT * FROM hom WHERE NOT isnan(x_coordinate) AND NOT isnan(y_coordinate) AND NOT (x_coordinate = 0 AND y_coordinate = 0)
-)
-"""
-
-
 # ---------------------------------------------------------------- zones
 
 def nearest_zone_assignment(current: DataFrame, zones: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def run_stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame
     sink = ValidatedSink(f"{root}/clean", f"{root}/quarantine")
     process_available(incident_stream(spark, table_path(data_dir, "incidents")), sink,
                       f"{root}/_checkpoint_validated")
-    return _rows_in(spark, sink.clean_dir, INCIDENT_SCHEMA)
+    return _rows_in(spark, sink.clean_dir, INCIDENT_SCHEMA).select(*INCIDENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- current table and counts
