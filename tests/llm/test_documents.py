@@ -20,7 +20,7 @@ TEXTS = [
     (1, BASE), (2, BASE), (3, BASE.replace("base7 ", "other ")), (4, None), (5, ""), (6, "  \n "), (7, "two words"), (8, "Two WORDS"), (9, LONG), (10, LONG + " end"),
     (11, "Prefix here. " + " ".join(f"w{i}." if i % 9 == 8 else f"w{i}" for i in range(54))), (12, "Another start with more words! " + " ".join(f"w{i}." if i % 9 == 8 else f"w{i}" for i in range(54))),
     (13, "été straße ΑΣ a b  c"), (14, "Released under the MIT License.\nAll rights reserved."), (15, "GNU General Public License, GNU general-public license"),
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -176,7 +176,33 @@ def test_notices_are_found_across_lines_and_not_from_scattered_words(spark):
     ]
     rows = [(i, f"{'some code before ' * 30}\n{text}\n{'and after ' * 30}") for i, (_, text) in enumerate(notices)]
     got = {r.id: r.labels for r in licenses.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert all(label in got[i].split(",") for i, (label, _) in enumerate(notices))
+    assert got == {i: label for i, (label, _) in enumerate(notices)}
+
+
+def test_notices_that_differ_in_a_word_name_one_license(spark):
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    work = "This work is licensed under a Creative Commons Attribution{} International License."
+    notices = [
+        ("bsd", "Released under the BSD license."), ("mit", "Released under the MIT license."), ("", "Released under the same license."),
+        ("gpl", free.format("General Public License")), ("lgpl", free.format("Lesser General Public License")), ("agpl", free.format("Affero General Public License")),
+        ("cc-by", work.format(" 4.0")), ("cc-by-nc", work.format("-NonCommercial 4.0")), ("cc-by-sa", work.format("-ShareAlike 4.0")), ("", work.format("-NonCommercial-NoDerivatives 4.0")),
+        ("agpl,gpl", f"{free.format('General Public License')}. {'Other words stand between. ' * 9} {free.format('Affero General Public License')}"),
+    ]
+    got = {r.id: r.labels for r in licenses.license_scan(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(notices)], "doc_id long, text string")).collect()}
+    assert got == {i: label for i, (label, _) in enumerate(notices)}
+
+
+def test_license_phrases_equal_brute_force(spark):
+    parts = ["GNU", "general", "Public", "license", "apache", "cc", "by", "mit", "x", "été", "Apache License", "CC-BY", "MIT\nlicense", "cc by cc by", "gnu general public license"]
+    order = np.random.default_rng(5).integers(0, len(parts), (300, 12))
+    rows = [(i, " ".join(parts[k] for k in own[: i % 13])) for i, own in enumerate(order)] + [(300, None), (301, " .,"), (302, "mit license " * 5000)]
+    got = {r.id: r for r in licenses.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        own = words(text)
+        places = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(own)) if own[k : k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        want = (len(own), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+        assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word, got[i].base_labels) == want
 
 
 def test_pseudonyms_keep_formats_and_links(docs, none):

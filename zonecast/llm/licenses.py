@@ -5,6 +5,8 @@ A block is a run of words, across line breaks, a little longer than a template
 ``CONTAINMENT`` of the template's distinct words.  Words are ordered by how
 many documents have them, rarest first: a block that holds a template has one
 of its rarest words (prefix filter), so only blocks around those are compared.
+Notices of different licenses may differ in a single word, so a block also has
+to name the license that its label stands for (``MARKS``).
 """
 
 from __future__ import annotations
@@ -25,14 +27,31 @@ TEMPLATES = {
     "you can redistribute it under the terms of the gnu affero general public license": "agpl",
     "licensed under the apache license version 2 0": "apache",
     "released under the mit license": "mit",
+    "released under the bsd license": "bsd",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "subject to the terms of the mozilla public license": "mpl",
     "licensed under cc by 4 0": "cc-by",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
     "all rights reserved": "all-rights-reserved",
 }
 
+#: What tells a license from others with nearly the same notice: consecutive words, as a pattern, that its block must have.
+MARKS = {
+    "gpl": "gnu (general public|gpl)",
+    "lgpl": "(lesser|library) general public",
+    "agpl": "affero general public",
+    "apache": "apache",
+    "mit": "mit|associated documentation",
+    "bsd": "bsd|source and binary",
+    "mpl": "mozilla public",
+    "cc-by": "(attribution|by)( [0-9]+)*( international| unported| generic)? (licen[sc]e|[0-9]+)",
+    "cc-by-nc": "(attribution|by) (noncommercial|non commercial|nc)( [0-9]+)*( international| unported| generic)? (licen[sc]e|[0-9]+)",
+    "cc-by-sa": "(attribution|by) (sharealike|share alike|sa)",
+}
+
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -66,8 +85,11 @@ def phrase_places(documents: DataFrame, phrases: dict[str, str]) -> DataFrame:
     )
 
 
-def template_blocks(documents: DataFrame, templates: dict[str, str], containment: float = CONTAINMENT) -> DataFrame:
-    """Templates held by blocks of ``documents`` (``id``, ``text``): ``id``, ``place`` of a rare word in the block, ``label`` and ``containment``."""
+def template_blocks(documents: DataFrame, templates: dict[str, str], containment: float = CONTAINMENT, marks: dict[str, str] = MARKS) -> DataFrame:
+    """Templates held by blocks of ``documents`` (``id``, ``text``): ``id``, ``place`` of a rare word in the block, ``label`` and ``containment``.
+
+    A label without an entry in ``marks`` needs the template's words only.
+    """
     vocabulary = sorted({word for template in templates for word in template.split()})
     texts = documents.select("id", F.split(plain_words(F.col("text")), " ").alias("words"))
 
@@ -85,7 +107,7 @@ def template_blocks(documents: DataFrame, templates: dict[str, str], containment
         reach = max(reach, width)
         for word in own[: len(own) - need + 1]:
             rare.add(word)
-            prefixes.append(F.struct(F.lit(word).alias("word"), F.lit(need).alias("need"), F.lit(len(own)).alias("size"), F.lit(width).alias("width"), F.lit(label).alias("label"), literal(own).alias("template")))
+            prefixes.append(F.struct(F.lit(word).alias("word"), F.lit(need).alias("need"), F.lit(len(own)).alias("size"), F.lit(width).alias("width"), F.lit(label).alias("label"), F.lit(f" ({marks.get(label, '')}) " if label in marks else "").alias("mark"), literal(own).alias("template")))
     index = documents.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
 
     places = F.filter(F.transform("words", lambda word, i: F.when(word.isin(sorted(rare)), i)), lambda i: i.isNotNull())
@@ -96,8 +118,12 @@ def template_blocks(documents: DataFrame, templates: dict[str, str], containment
 
     pairs = texts.select("id", F.inline(F.transform(places, around))).join(F.broadcast(index), "word").where(F.size(F.array_intersect("template", "near")) >= F.col("need"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("width") + 1, F.lit(1)))
-    overlap = F.array_max(F.transform(starts, lambda start: F.size(F.array_intersect("template", F.slice("near", start, F.col("width"))))))
-    held = pairs.withColumn("overlap", overlap).where("overlap >= need")
+
+    def held_words(start: Column) -> Column:
+        block = F.slice("near", start, F.col("width"))
+        return F.when(F.rlike(F.concat(F.lit(" "), F.array_join(block, " "), F.lit(" ")), F.col("mark")), F.size(F.array_intersect("template", block)))
+
+    held = pairs.withColumn("overlap", F.array_max(F.transform(starts, held_words))).where("overlap >= need")
     return held.select("id", "place", "label", (F.col("overlap") / F.col("size")).alias("containment"))
 
 
