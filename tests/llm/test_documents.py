@@ -64,6 +64,19 @@ def test_benchmark_hits_equal_a_plain_search(spark, docs, none):
     assert decontamination.benchmark_hits(docs, bench.where("false")).where("size(spans) > 0").count() == 0
 
 
+def test_passages_of_several_benchmark_blocks_are_cut_together(spark, docs, monkeypatch):
+    """Overlapping items end up in different blocks; a first cut must not hide the passage of a second."""
+    items = [(i, " ".join(f"base{k}" for k in range(3 * i, 3 * i + 12))) for i in range(12)] + [(99, "two words")]
+    bench = spark.createDataFrame(items, "item_id int, text string").repartition(3)
+    expected = decontamination.remove_benchmark(docs, bench).collect()
+    hits = {r.id: r for r in decontamination.benchmark_hits(docs, bench).collect()}
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 200)
+    got = decontamination.remove_benchmark(docs, bench)
+    assert got.columns == docs.columns and sorted(got.collect(), key=lambda r: r.doc_id) == sorted(expected, key=lambda r: r.doc_id)
+    assert {r.doc_id: r.text.split() for r in expected if r.doc_id == 1} == {1: [f"base{k}" for k in range(45, 60)]}
+    assert {r.id: r for r in decontamination.benchmark_hits(docs, bench).collect()} == hits
+
+
 def brute_groups(texts, percent=80):
     sets = {}
     for number, text in texts:

@@ -22,8 +22,8 @@ from zonecast.llm.memory import thrifty
 from zonecast.llm.texts import ALPHANUMERIC, pieces, words
 
 WINDOW_WORDS = 10
-#: Benchmark text held by a task at a time; a larger benchmark is searched in several blocks.
-BLOCK_BYTES = 64 << 20
+#: Benchmark text held by a task at a time; a larger benchmark is searched in several blocks, with the same result.
+BLOCK_BYTES = 8 << 20
 _SAMPLE = 8
 _HITS = "n_words long, spans array<struct<start: long, stop: long>>, item_ids array<string>"
 
@@ -170,30 +170,24 @@ def _matches(hashes: np.ndarray, first: np.ndarray, windows: Windows) -> tuple[n
     return source[index.locate(rows)], np.repeat(np.arange(len(count)), count)
 
 
-def _search_batches(windows: Windows, cut_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function over batches with a ``text`` column that lists matches, or cuts them from the text."""
+def _merged_spans(start: np.ndarray, stop: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Joins word ranges that touch or overlap within a document."""
+    change = np.bincount(start, minlength=first[-1] + 1) - np.bincount(stop, minlength=first[-1] + 1)
+    edges = np.flatnonzero(np.diff(np.r_[False, np.cumsum(change) > 0, False].astype(np.int8)))
+    return _split_spans(edges[::2], edges[1::2], first)
+
+
+def _search_batches(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function over batches of ``row``, ``id`` and ``text`` that lists matches."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in thrifty(batches):
-            column = batch.schema.get_field_index("text")
-            for piece in pieces(batch.column(column)):
+            for piece in pieces(batch.column(2)):
                 found = words(piece, ALPHANUMERIC)
                 start, window = _matches(found.hashes, found.first, windows)
-                change = np.bincount(start, minlength=len(found.hashes) + 1) - np.bincount(start + windows.lengths[window], minlength=len(found.hashes) + 1)
-                edges = np.flatnonzero(np.diff(np.r_[False, np.cumsum(change) > 0, False].astype(np.int8)))
-                low, high = _split_spans(edges[::2], edges[1::2], found.first)
+                low, high = _merged_spans(start, start + windows.lengths[window], found.first)
                 text = np.searchsorted(found.first, low, side="right") - 1
                 rows = batch.slice(piece.first_row, len(piece))
-                if cut_text:
-                    texts = rows.column(column).to_pylist()
-                    for i in np.unique(text).tolist():
-                        own, at, out = piece.data[piece.bounds[i] : piece.bounds[i + 1]].tobytes(), 0, []
-                        for a, b in zip(low[text == i], high[text == i]):
-                            out.append(own[at : found.start[a] - piece.bounds[i]])
-                            at = found.end[b - 1] - piece.bounds[i]
-                        texts[i] = b"".join([*out, own[at:]]).decode("utf-8")
-                    yield rows.set_column(column, rows.schema.field(column), pa.array(texts, rows.schema.field(column).type))
-                    continue
                 spans: list[list[dict]] = [[] for _ in range(len(piece))]
                 for i, a, b in zip(text.tolist(), (low - found.first[text]).tolist(), (high - found.first[text]).tolist()):
                     spans[i].append({"start": a, "stop": b})
@@ -209,6 +203,45 @@ def _search_batches(windows: Windows, cut_text: bool) -> Callable[[Iterator[pa.R
     return search
 
 
+def _cut_batches(windows: Windows, column: int, marks: int | None, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function over batches that cuts matches from a text column.
+
+    With several blocks of windows, the bounds of matches travel in the list
+    column ``marks`` from block to block, and the ``last`` one cuts them all.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in thrifty(batches):
+            for piece in pieces(batch.column(column)):
+                found = words(piece, ALPHANUMERIC)
+                start, window = _matches(found.hashes, found.first, windows)
+                stop = start + windows.lengths[window]
+                rows = batch.slice(piece.first_row, len(piece))
+                if marks is not None:
+                    known = rows.column(marks)
+                    bounds = known.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, 2)
+                    sizes = np.diff(known.offsets.to_numpy()) // 2
+                    base = np.repeat(found.first[:-1], sizes)
+                    start, stop = np.r_[start, bounds[:, 0] + base], np.r_[stop, bounds[:, 1] + base]
+                low, high = _merged_spans(start, stop, found.first)
+                text = np.searchsorted(found.first, low, side="right") - 1
+                if not last:
+                    own = np.stack([low - found.first[text], high - found.first[text]], 1).ravel()
+                    lists = pa.ListArray.from_arrays(pa.array(2 * np.searchsorted(text, np.arange(len(piece) + 1)), pa.int32()), pa.array(own))
+                    yield rows.set_column(marks, rows.schema.field(marks), lists.cast(rows.schema.field(marks).type))
+                    continue
+                texts = rows.column(column).to_pylist()
+                for i in np.unique(text).tolist():
+                    own, at, out = piece.data[piece.bounds[i] : piece.bounds[i + 1]].tobytes(), 0, []
+                    for a, b in zip(low[text == i], high[text == i]):
+                        out.append(own[at : found.start[a] - piece.bounds[i]])
+                        at = found.end[b - 1] - piece.bounds[i]
+                    texts[i] = b"".join([*out, own[at:]]).decode("utf-8")
+                yield rows.set_column(column, rows.schema.field(column), pa.array(texts, rows.schema.field(column).type))
+
+    return cut
+
+
 def _split_spans(low: np.ndarray, high: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cuts word spans where a new document begins."""
     inner = first[1:-1]
@@ -236,7 +269,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_column: str =
     schema = f"row long, id {dict(source.dtypes)['id']}, {_HITS}"
     blocks = list(_blocks(benchmark, item_column, item_text_column, window_words))
     numbered = source.select(F.monotonically_increasing_id().alias("row") if len(blocks) > 1 else F.lit(0).cast("long").alias("row"), "id", "text")
-    found = [numbered.mapInArrow(_search_batches(windows, False), schema) for windows in blocks]
+    found = [numbered.mapInArrow(_search_batches(windows), schema) for windows in blocks]
     if len(found) == 1:
         return found[0].drop("row")
     every = found[0]
@@ -255,10 +288,19 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_column: str =
 
 
 def remove_benchmark(documents: DataFrame, benchmark: DataFrame, item_column: str = "item_id", item_text_column: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents with every benchmark passage cut from ``text``; all rows, other columns and clean texts stay as they are."""
-    for windows in _blocks(benchmark, item_column, item_text_column, window_words):
-        documents = documents.mapInArrow(_search_batches(windows, True), documents.schema)
-    return documents
+    """The documents with every benchmark passage cut from ``text``; all rows, other columns and clean texts stay as they are.
+
+    All passages are found in the original text and cut together, however many
+    blocks the benchmark has.
+    """
+    blocks, columns = list(_blocks(benchmark, item_column, item_text_column, window_words)), documents.columns
+    text = columns.index("text")
+    if len(blocks) == 1:
+        return documents.mapInArrow(_cut_batches(blocks[0], text, None, True), documents.schema)
+    marked = documents.toDF(*[f"c{i}" for i in range(len(columns))]).withColumn("marks", F.array().cast("array<bigint>"))
+    for number, windows in enumerate(blocks, 1):
+        marked = marked.mapInArrow(_cut_batches(windows, text, len(columns), number == len(blocks)), marked.schema)
+    return marked.drop("marks").toDF(*columns)
 
 
 def run_benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
