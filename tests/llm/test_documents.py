@@ -242,6 +242,38 @@ def test_cards_beside_other_numbers_are_replaced():
     assert pseudonyms.replace_personal_data(columns, b"k") == (columns, [])
 
 
+def test_accounts_phones_and_names_in_other_scripts_are_replaced():
+    """All values are made up for the test or taken from format descriptions."""
+    cases = {
+        "GB82 WEST 1234 5698 7654 32": "account", "NL91ABNA0417164300": "account", "BE68 5390 0754 7034": "account", "DE89 3704 0044 0532 0130 00": "account",
+        "7435553824": "phone", "+49 30 901820": "international", "+4930901820": "international", "+44 (0)20 7946 0958": "international", "+353 1 234 5678": "international",
+        "müller.a@web.de": "mail", "жук7@почта.example.org": "mail",
+    }
+    for value, kind in cases.items():
+        for text in (value, f"It is {value}, see", f"IBAN {value} BIC", f"({value})"):
+            new, kinds = pseudonyms.replace_personal_data(text, b"k")
+            assert kinds == [kind] and value not in new and len(new) == len(text), (text, new, kinds)
+            assert pseudonyms.replace_personal_data(new, b"k")[1] == [kind]
+    digits = lambda text: re.sub("[^0-9]", "", pseudonyms.replace_personal_data(text, b"k")[0])
+    assert digits("+49 30 901820") == digits("+4930901820") and digits("+353 1 234 5678") == digits("+35312345678")
+    assert "ü" not in pseudonyms.replace_personal_data("müller.a@web.de", b"k")[0]
+    for clean in ("GB83 WEST 1234 5698 7654 32", "AB12 CDEF GHIJ KLMN", "1435553824", "1 + 12 = 13", "+5 points", "x² @ y"):
+        assert pseudonyms.replace_personal_data(clean, b"k") == (clean, [])
+
+
+def test_names_in_mail_addresses_never_meet():
+    names = [a + b for a in "abcdefghijklmnopqrstuvwxyzäöüß" for b in "0123456789"]
+    assert len({pseudonyms.replace_personal_data(f"{name}@example.org", b"k")[0] for name in names}) == len(names)
+
+
+def test_a_session_without_a_key_draws_one(spark):
+    spark.conf.unset("spark.zonecast.pseudonym.key")
+    drawn = pseudonyms.secret_key(spark)
+    assert len(drawn) == 64 and pseudonyms.secret_key(spark) == drawn
+    spark.conf.unset("spark.zonecast.pseudonym.key")
+    assert pseudonyms.secret_key(spark) != drawn
+
+
 def test_toxicity_learns_stems_and_reads_clauses(spark, docs, none):
     rows = [(f"text {i} of {i % 7} has zorkling{'abcde'[i % 5]} inside", 1) for i in range(40)] + [(f"text {i} of {i % 7} has nothing inside", 0) for i in range(200)] + [(None, None)]
     grammar = toxicity.fit_grammar(spark.createDataFrame([(t.replace("has", f"has{i % 6}"), y) if t else (t, y) for i, (t, y) in enumerate(rows)], "text string, toxic int"))
@@ -253,6 +285,27 @@ def test_toxicity_learns_stems_and_reads_clauses(spark, docs, none):
     toxicity.fit_grammar(spark.createDataFrame([], "text string, toxic int"))
 
 
+def test_clauses_are_read_whole():
+    grammar = toxicity.Grammar({"idiot": 0.9})
+    machine = grammar.automaton()
+    filler = "and after a while " * 40
+    kinds = lambda text: [kind for kind, _ in grammar.matches(machine, text)]
+    assert kinds(f"witnesses said that the man {filler} was an idiot") == ["reported"]
+    assert kinds(f"an idiot {filler} like you") == ["target"] and kinds(f"an idiot. {filler} like you") == ["plain"]
+    assert kinds("She said so. An idiot, not an idiot, elle a écrit idiot") == ["plain", "negated", "reported"] and kinds(None) == []
+
+
+def test_every_word_is_checked_against_the_labels(spark, monkeypatch):
+    """The labelled rows are made up: one known insult stands in clean texts only."""
+    rows = [(f"w{i % 9} zork{'abcde'[i % 5]} x{i % 7}", 1) for i in range(60)] + [(f"w{i % 9} a stupid mistake x{i % 7}", 0) for i in range(60)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    whole = toxicity.fit_grammar(labelled)
+    monkeypatch.setattr(toxicity, "CANDIDATES", 3)
+    assert toxicity.fit_grammar(labelled) == whole and "zork*" in whole.weights
+    assert whole.weights["stupid"] < 0.1 and whole.weights["idiot"] == 0.9
+    assert whole.score(whole.automaton(), "what a stupid mistake") < toxicity.THRESHOLD
+
+
 def test_context_tree_is_a_probability_and_counts_words(docs, none):
     scores = {r.id: r for r in context_tree.score_texts(docs, docs.where("doc_id <> 10")).collect()}
     assert scores[4].n_tokens == 1 and scores[4].score == scores[5].score < 0

@@ -10,6 +10,7 @@ The labels decide by how much.  A text's score combines its matched clauses.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -26,20 +27,23 @@ from zonecast.llm.texts import ALPHANUMERIC
 #: Labelled rows that the grammar is fitted on, at most.
 SAMPLE_ROWS = 50_000
 THRESHOLD = 0.7
-#: Candidate words and stems checked against the labels, the most frequent in toxic texts first.
+#: Candidate words and stems that are checked against the labels at a time.
 CANDIDATES = 20_000
 _LEAST_TEXTS, _LEAST_CONTEXTS, _LEAST_PRECISION = 6, 4, 0.9
 
 INSULTS = "idiot moron stupid scum loser pathetic worthless imbecile dumbass bastard asshole bitch trottel vollidiot arschloch connard imbécile salaud estúpido imbécil gilipollas".split()
 THREATS = ["kill you", "hurt you", "hunt you down", "find you and", "hope you die", "kill yourself", "you will pay for", "bring dich um", "te voy a matar", "vais te tuer"]
-NEGATIONS = set("not no never isn aren wasn nicht kein keine nie pas jamais nunca".split())
-REPORTS = set("said says wrote called claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
-TARGETS = set("you your he she they du dich ihr tu vous ils usted ustedes ellos".split())
+NEGATIONS = "not no never isn aren wasn nicht kein keine nie pas jamais nunca".split()
+REPORTS = "said says wrote called claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
+TARGETS = "you your he she they du dich ihr tu vous ils usted ustedes ellos".split()
 #: How likely a match is toxic in each kind of clause before labels are seen, worth this many matches.
 _PRIOR, _PRIOR_MATCHES = {"plain": 0.9, "target": 0.95, "negated": 0.4, "reported": 0.5}, 4
 
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if ALPHANUMERIC[c] else 32 for c in range(256))
 _CLAUSE_END = re.compile(r"[.,;:!?\n]")
+_WORD = re.compile("[^ ]+")
+#: How likely a text with a known insult or threat is toxic before labels are seen, worth this many texts.
+_KNOWN, _KNOWN_TEXTS = 0.9, 4
 
 
 def _plain(text: str | None) -> tuple[str, str]:
@@ -52,6 +56,26 @@ def _form(words: str) -> str:
     return words.encode().decode("latin-1")
 
 
+_NEGATIONS, _REPORTS, _TARGETS = (frozenset(map(_form, words)) for words in (NEGATIONS, REPORTS, TARGETS))
+
+
+class _Clause:
+    """A clause of a text, read once for all matches in it."""
+
+    def __init__(self, plain: str, start: int, end: int):
+        found = [(m.start(), m[0]) for m in _WORD.finditer(plain, start, end)]
+        self.starts, self.words = [at for at, _ in found], [word for _, word in found]
+        self.report = next((at for at, word in found if word in _REPORTS), end)
+        self.addressed = not _TARGETS.isdisjoint(self.words)
+
+    def kind(self, start: int) -> str:
+        """What the clause says about the match that begins at ``start``."""
+        at = bisect_left(self.starts, start)
+        if not _NEGATIONS.isdisjoint(self.words[max(0, at - 2) : at]):
+            return "negated"
+        return "reported" if self.report < start else "target" if self.addressed else "plain"
+
+
 def _features(word: str) -> list[str]:
     """A word, and its stems of four to six characters marked with ``*``."""
     text = word.encode("latin-1").decode("utf-8", "replace")
@@ -83,13 +107,16 @@ class Grammar:
         for end, (size, weight) in machine.iter(plain):
             start = end + 1 - size
             best[start] = max(weight, best.get(start, 0))
+        if not best:
+            return []
+        edges = [0, *(m.end() for m in _CLAUSE_END.finditer(raw)), len(raw)]
+        clauses: dict[int, _Clause] = {}
         out = []
         for start, weight in best.items():
-            low = max((m.end() for m in _CLAUSE_END.finditer(raw, max(0, start - 120), start + 1)), default=max(0, start - 120))
-            end = _CLAUSE_END.search(raw, start + 1)
-            before, after = plain[low : start + 1].split(), plain[start : min(start + 120, end.start() if end else len(raw))].split()
-            kind = "negated" if NEGATIONS & set(before[-2:]) else "reported" if REPORTS & set(before) else "target" if TARGETS & {*before, *after} else "plain"
-            out.append((kind, weight))
+            number = bisect_right(edges, start + 1, hi=len(edges) - 1) - 1
+            if number not in clauses:
+                clauses[number] = _Clause(plain, edges[number], edges[number + 1])
+            out.append((clauses[number].kind(start + 1), weight))
         return out
 
     def score(self, machine, text: str | None) -> float:
@@ -104,7 +131,8 @@ def fit_grammar(labelled: DataFrame) -> Grammar:
 
     A word or stem joins the grammar if texts that have it are mostly toxic
     and if it follows several different words: copies of one toxic text thus
-    cannot bring in all their words.  Without labels the known words remain.
+    cannot bring in all their words.  Known words and phrases keep their weight
+    as far as labels don't speak against them; without labels they remain.
     """
     labelled = labelled.where("toxic is not null")
 
@@ -116,32 +144,41 @@ def fit_grammar(labelled: DataFrame) -> Grammar:
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["feature", "n"])
 
     frequent = labelled.where("toxic = 1").select("text").mapInArrow(in_toxic, "feature string, n long").groupBy("feature").agg(F.sum("n").alias("n")).where(F.col("n") >= _LEAST_TEXTS)
-    candidates = {row.feature for row in frequent.orderBy(F.desc("n"), "feature").limit(CANDIDATES).collect()}
-
-    def against_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, contexts = {0: Counter(), 1: Counter()}, defaultdict(set)
-        for batch in thrifty(batches):
-            for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-                words = _plain(text)[1].split()
-                pairs = {(f, last) for last, word in dict.fromkeys(zip(["", *words], words)) for f in _features(word) if f in candidates}
-                texts[toxic].update({f for f, _ in pairs})
-                if toxic:
-                    for f, last in pairs:
-                        if len(contexts[f]) < _LEAST_CONTEXTS:
-                            contexts[f].add(last)
-        rows = [(f, texts[1][f], texts[0][f], list(contexts[f])) for f in {*texts[0], *texts[1]}]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string())])], ["feature", "toxic", "clean", "contexts"])
-
-    counted = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(against_labels, "feature string, toxic long, clean long, contexts array<string>")
-    totals = counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.size(F.array_distinct(F.flatten(F.collect_list("contexts")))).alias("contexts"))
-    weights = {_form(word): 0.9 for word in [*INSULTS, *THREATS]}
-    for row in totals.where(F.col("toxic") >= _LEAST_TEXTS).collect():
-        precision = (row.toxic + 0.5) / (row.toxic + row.clean + 1)
-        if precision >= _LEAST_PRECISION and row.contexts >= _LEAST_CONTEXTS:
-            weights[row.feature] = precision
-        elif row.feature in weights:
-            weights[row.feature] = min(weights[row.feature], precision)
+    frequent = stored(frequent.select("feature"), "features")
+    groups = 1 + frequent.count() // CANDIDATES
+    known = {_form(word) for word in [*INSULTS, *THREATS]}
+    phrases = {word for word in known if " " in word}
+
+    def against_labels(candidates: set[str]):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            texts, contexts = {0: Counter(), 1: Counter()}, defaultdict(set)
+            for batch in thrifty(batches):
+                for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+                    plain = _plain(text)[1]
+                    words = plain.split()
+                    pairs = {(f, last) for last, word in dict.fromkeys(zip(["", *words], words)) for f in _features(word) if f in candidates}
+                    texts[toxic].update({f for f, _ in pairs} | {phrase for phrase in phrases & candidates if f" {phrase} " in plain})
+                    if toxic:
+                        for f, last in pairs:
+                            if len(contexts[f]) < _LEAST_CONTEXTS:
+                                contexts[f].add(last)
+            rows = [(f, texts[1][f], texts[0][f], list(contexts[f])) for f in {*texts[0], *texts[1]}]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string())])], ["feature", "toxic", "clean", "contexts"])
+
+        return count
+
+    weights = dict.fromkeys(known, _KNOWN)
+    for group in range(groups):
+        candidates = {row.feature for row in frequent.where(F.pmod(F.xxhash64("feature"), F.lit(groups)) == group).collect()} | (known if group == 0 else set())
+        counted = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(against_labels(candidates), "feature string, toxic long, clean long, contexts array<string>")
+        totals = counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.size(F.array_distinct(F.flatten(F.collect_list("contexts")))).alias("contexts"))
+        for row in totals.where((F.col("toxic") >= _LEAST_TEXTS) | F.col("feature").isin(sorted(known))).collect():
+            precision = (row.toxic + 0.5) / (row.toxic + row.clean + 1)
+            if row.feature in known:
+                weights[row.feature] = (row.toxic + _KNOWN * _KNOWN_TEXTS) / (row.toxic + row.clean + _KNOWN_TEXTS)
+            elif precision >= _LEAST_PRECISION and row.contexts >= _LEAST_CONTEXTS:
+                weights[row.feature] = precision
     grammar = Grammar(weights)
 
     def by_clause(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
