@@ -10,6 +10,7 @@ and different values never share one.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import lru_cache
@@ -24,16 +25,21 @@ from zonecast.llm.memory import thrifty
 _ROUNDS = 8
 _FIRST_DAY, _DAYS = date(1900, 1, 1), 73_049  # to the end of 2099
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: Characters of names in mail addresses: Latin, Greek and Cyrillic letters, and digits.
+_NAME = "A-Za-z0-9\u00c0-\u024f\u0370-\u052f"
+#: International dialling codes of two digits; 1 and 7 stand alone, all others have three.
+_TWO_DIGIT_CODES = "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
 
 #: What may be personal data, by format; the order decides between formats that match at one place.
 PATTERNS = {
-    "mail": r"(?P<mail>[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8})",
+    "mail": rf"(?P<mail>[{_NAME}][{_NAME}._%+-]{{0,63}}@[{_NAME}-]{{1,63}}(?:\.[{_NAME}-]{{1,63}}){{1,8}})",
     "key": r"(?P<key>(?<=[\"'=: ])(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,128}(?![0-9A-Za-z]))",
-    "account": r"(?P<account>(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?![0-9A-Za-z]))",
+    "account": r"(?P<account>(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z]))",
     "date": r"(?P<date>(?<![0-9A-Za-z/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9A-Za-z/-]))",
     "address": r"(?P<address>(?<![0-9A-Za-z.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9A-Za-z]))",
     "social": r"(?P<social>(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-]))",
-    "phone": r"(?P<phone>(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z]))",
+    "phone": r"(?P<phone>(?<![0-9A-Za-z])(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z]))",
+    "international": r"(?P<international>(?<![0-9A-Za-z+])\+[1-9][0-9]{0,14}(?:[ ./-]?\([0-9]{1,4}\)[ ./-]?[0-9]{1,12}|[ ./-][0-9]{1,12}){0,6}(?![0-9A-Za-z]))",
     "card": r"(?P<card>(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z]))",
 }
 _ANY = re.compile("|".join(PATTERNS.values()))
@@ -80,7 +86,7 @@ def _card(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    """Keeps the country code; area and exchange codes begin with 2 to 9."""
+    """A North American number: a leading 1 stays; area and exchange codes begin with 2 to 9."""
     digits = re.sub("[^0-9]", "", text)
     code, area, exchange, line = digits[:-10], int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])
     if area < 200 or exchange < 200:
@@ -134,36 +140,58 @@ def _date(text: str, key: bytes) -> str | None:
     return None
 
 
-def _account(text: str, key: bytes) -> str | None:
-    """An international bank account number of digits; the country stays and the check digits are computed anew."""
+def _international(text: str, key: bytes) -> str | None:
+    """A number with its dialling code, which stays; the other digits keep their count."""
     digits = re.sub("[^0-9]", "", text)
-    country = "".join(str(ord(c) - 55) for c in text[:2])
-    if int(digits[2:] + country + digits[:2]) % 97 != 1:
+    if not 8 <= len(digits) <= 15:
+        return None
+    code = digits[: 1 if digits[0] in "17" else 2 if digits[:2] in _TWO_DIGIT_CODES else 3]
+    size = len(digits) - len(code)
+    return _refill(text, f"{code}{permute(int(digits[len(code) :]), 10**size, key, f'international {code}'):0{size}}")
+
+
+def _account(text: str, key: bytes) -> str | None:
+    """An international bank account number; country and letters stay and the check digits are computed anew."""
+    plain = text.replace(" ", "")
+    digits = re.sub("[^0-9]", "", plain[4:])
+    remainder = lambda body, check: int("".join(str(int(c, 36)) for c in body + plain[:2] + check)) % 97
+    if not 15 <= len(plain) <= 34 or len(digits) < 6 or remainder(plain[4:], plain[2:4]) != 1:
         return None
-    body = str(permute(int(digits[2:]), 10 ** (len(digits) - 2), key, "account")).zfill(len(digits) - 2)
-    return text[:2] + _refill(text[2:], f"{98 - int(body + country + '00') % 97:02}{body}")
+    new = str(permute(int(digits), 10 ** len(digits), key, f"account {re.sub('[0-9]', '9', plain[:2] + plain[4:])}")).zfill(len(digits))
+    return _refill(text, f"{98 - remainder(_refill(plain[4:], new), '00'):02}{new}")
 
 
 def _key(text: str, key: bytes) -> str:
     return f"{permute(int(text, 16), 16 ** len(text), key, 'key'):0{len(text)}x}"
 
 
+@lru_cache(maxsize=64)
+def _alike(c: str) -> str:
+    """The characters that may take the place of one in a name: digits, small letters, or small letters near it in Unicode."""
+    if c in "0123456789":
+        return "0123456789"
+    if c in _LETTERS:
+        return _LETTERS
+    low = ord(c) & ~127
+    near = "".join(x for x in map(chr, range(low, low + 128)) if ord(x) > 127 and x.isalpha() and x.islower())
+    return near if c in near else c
+
+
 def _mail(text: str, key: bytes) -> str:
     """Letters of the name before ``@`` stay letters and digits stay digits; the domain stays."""
     name, _, domain = text.partition("@")
-    name = name.lower()
-    sizes = [26 if c in _LETTERS else 10 if c.isdigit() else 1 for c in name]
+    choices = [_alike(c) for c in name.lower()]
     value, total = 0, 1
-    for c, size in zip(name, sizes):
-        value, total = value * size + (_LETTERS.index(c) if size == 26 else int(c) if size == 10 else 0), total * size
-    value, out = permute(value, total, key, f"mail {domain.lower()} {re.sub('[a-z]', 'a', re.sub('[0-9]', '9', name))}"), []
-    for c, size in zip(reversed(name), reversed(sizes)):
-        value, place = divmod(value, size)
-        out.append(_LETTERS[place] if size == 26 else str(place) if size == 10 else c)
+    for c, choice in zip(name.lower(), choices):
+        value, total = value * len(choice) + choice.index(c), total * len(choice)
+    value, out = permute(value, total, key, f"mail {domain.lower()} {''.join(choice[0] for choice in choices)}"), []
+    for choice in reversed(choices):
+        value, place = divmod(value, len(choice))
+        out.append(choice[place])
     return f"{''.join(reversed(out))}@{domain}"
 
 
-_REPLACE: dict[str, Callable[[str, bytes], str | None]] = {"mail": _mail, "key": _key, "account": _account, "date": _date, "address": _address, "social": _social, "phone": _phone, "card": _card}
+_REPLACE: dict[str, Callable[[str, bytes], str | None]] = {"mail": _mail, "key": _key, "account": _account, "date": _date, "address": _address, "social": _social, "phone": _phone, "international": _international, "card": _card}
 
 
 @lru_cache(maxsize=100_000)
@@ -175,8 +203,8 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
 def _readings(text: str, match: re.Match, inside: bool) -> Iterator[tuple[str, str]]:
     """What may stand where ``match`` begins: format and value, the likeliest first.
 
-    A card may have other numbers beside it, such as its expiry date.  Part of
-    a longer number, as anything ``inside`` one that failed its check, has to
+    A card may have other numbers beside it, such as its expiry date, and so
+    may an account or an international phone number.  Part of a longer number, as anything ``inside`` one that failed its check, has to
     be written in the groups of a card.
     """
     order = list(PATTERNS)
@@ -188,6 +216,9 @@ def _readings(text: str, match: re.Match, inside: bool) -> Iterator[tuple[str, s
             for gap in reversed([i for i, c in enumerate(found) if c in " -"]):
                 if _CARD_GROUPS.fullmatch(found, 0, gap):
                     yield kind, found[:gap]
+        elif kind in ("account", "international"):
+            for gap in reversed([i for i, c in enumerate(found) if c == " "]):
+                yield kind, found[:gap]
 
 
 def replace_personal_data(text: str | None, key: bytes) -> tuple[str | None, list[str]]:
@@ -236,8 +267,15 @@ def personal_data_report(documents: DataFrame, key: bytes, id_column: str = "doc
 
 
 def secret_key(spark: SparkSession) -> bytes:
-    """The key set as ``spark.zonecast.pseudonym.key``; keep it secret, as it links pseudonyms to values."""
-    return spark.conf.get("spark.zonecast.pseudonym.key", "set a key of your own").encode()[:64]
+    """The key set as ``spark.zonecast.pseudonym.key``; keep it secret, as it links pseudonyms to values.
+
+    A session without one draws a random key for all its jobs: pseudonyms then
+    link values within the session only, and nobody can compute them later.
+    """
+    name = "spark.zonecast.pseudonym.key"
+    if not spark.conf.get(name, None):
+        spark.conf.set(name, secrets.token_hex(32))
+    return spark.conf.get(name).encode()[:64]
 
 
 def run_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
