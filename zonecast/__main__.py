@@ -3,6 +3,7 @@
     python -m zonecast list
     python -m zonecast run NAME --tables DIR --out DIR [--format parquet]
     python -m zonecast refresh --tables DIR --serving DIR [--year YEAR] [--text-detail]
+        [--jdbc-url URL [--jdbc-properties FILE] [--jdbc-prefix PREFIX]]
     python -m zonecast compact --serving DIR
 
 ``run`` writes the job's result with Spark's writer (never through the
@@ -25,6 +26,10 @@ MODULES = [
     "zonecast.plans.explain",
     "zonecast.plans.forecast",
     "zonecast.plans.refresh",
+    "zonecast.plans.chance",
+    "zonecast.plans.places",
+    "zonecast.plans.districts",
+    "zonecast.plans.risk",
     "zonecast.sources.sql",
     "zonecast.streaming.incident_streams",
 ]
@@ -56,6 +61,9 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--serving", required=True)
     refresh.add_argument("--year", type=int, default=None)
     refresh.add_argument("--text-detail", action="store_true", help="publish every cell of the detail table as text")
+    refresh.add_argument("--jdbc-url", help="also replace the tables detail, monthly and forecast of this relational store")
+    refresh.add_argument("--jdbc-properties", help="file of name=value lines: user, password, driver")
+    refresh.add_argument("--jdbc-prefix", default="", help="what the store's table names begin with, such as a schema and a dot")
     compact = sub.add_parser("compact", help="fold the streamed count logs into bases")
     compact.add_argument("--serving", required=True)
     args = parser.parse_args(argv)
@@ -86,6 +94,12 @@ def main(argv: list[str] | None = None) -> None:
         result = full_refresh(spark, read_incidents(spark, args.tables), read_zones(spark, args.tables),
                               read_zone_attributes(spark, args.tables), args.serving, args.year, args.text_detail)
         result.report.show()
+        if args.jdbc_url:
+            from zonecast.plans import store
+
+            properties = store.connection_properties(args.jdbc_properties) if args.jdbc_properties else {}
+            print("replaced", *store.copy_to_store(spark, args.serving, args.jdbc_url, properties, args.jdbc_prefix))
+            store.earliest_stored_year(spark, args.jdbc_url, properties, args.jdbc_prefix).show()
 
 
 if __name__ == "__main__":
