@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 from itertools import combinations
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from zonecast.llm import context_tree, decontamination, licenses, near_duplicates, packing, pseudonyms, repeated_passages, token_files, toxicity
 from zonecast.llm.components import connected_components
+from zonecast.llm.scratch import stored, stored_alone
 
 LONG = " ".join(f"word{i % 97} and{i % 31}." for i in range(3000))
 BASE = " ".join(f"base{i}" for i in range(60))
@@ -98,6 +100,25 @@ def test_near_duplicate_groups_equal_all_pairs(docs, none):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, (_, g) in brute_groups(TEXTS).items() if i == g}
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    rows = [(3, BASE, "first"), (5, BASE, "copy"), (5, LONG, "unique"), (7, "one two three", "twin"), (7, "one two three", "twin"), (None, "no id", "kept"), (None, None, "empty"), (8, "", "empty")]
+    made = spark.createDataFrame(rows, "doc_id long, text string, _row string").repartition(3)
+    assert sorted(r._row for r in near_duplicates.keep_one_of_each_group(made).collect()) == ["empty", "empty", "first", "kept", "twin", "unique"]
+
+
+def test_tables_stored_on_the_way_are_removed(spark):
+    steps = []
+
+    def make():
+        steps.append(stored(spark.range(10).repartition(2), "step"))
+        return steps[0].where("id > 4")
+
+    before = stored(spark.range(3), "before")
+    kept = stored_alone(make, "kept")
+    assert kept.count() == 5 and before.count() == 3
+    assert not os.path.exists(os.path.dirname(urlparse(steps[0].inputFiles()[0]).path))
+
+
 def test_large_blocks_are_joined_in_rings(spark, monkeypatch):
     """Edited copies of one text, more than a task takes, link in chains."""
     monkeypatch.setattr(near_duplicates, "TILE", 16)

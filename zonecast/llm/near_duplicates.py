@@ -212,12 +212,31 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
 
 
 def keep_one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller id in their group; all columns stay."""
-    groups = near_duplicate_groups(documents, id_column, text_column, percent)
-    extra = stored(groups.where("id <> component_id").select(F.col("id").alias(id_column)), "extra")
+    """The documents without those that have a near duplicate with a smaller id in their group; all columns stay.
+
+    Rows are judged one by one where ids repeat or are null: of equal ids in a
+    group one row stays, and a row is never dropped for the text of another
+    one with its id.  A null id comes before all others.
+    """
+    if documents.groupBy(id_column).count().where((F.col("count") > 1) | F.col(id_column).isNull()).isEmpty():
+        groups = near_duplicate_groups(documents, id_column, text_column, percent)
+        return _without(documents, groups.where("id <> component_id").select(F.col("id").alias(id_column)), id_column)
+    row = "_row"
+    while row in documents.columns:
+        row += "_"
+    # Written, so that every reading sees the same numbers.
+    numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(numbered, row, text_column, percent)
+    placed = stored(groups.join(numbered.select(F.col(row).alias("id"), F.col(id_column).alias("given")), "id").select("id", "given", "component_id"), "placed")
+    first = placed.groupBy("component_id").agg(F.min(F.struct("given", "id")).alias("kept")).select(F.col("kept.id").alias("id"))
+    return _without(numbered, placed.join(first, "id", "left_anti").select(F.col("id").alias(row)), row).select(documents.columns)
+
+
+def _without(documents: DataFrame, extra: DataFrame, column: str) -> DataFrame:
+    extra = stored(extra, "extra")
     if extra.count() <= BROADCAST_ROWS:
         extra = F.broadcast(extra)
-    return documents.join(extra, id_column, "left_anti").select(documents.columns)
+    return documents.join(extra, column, "left_anti").select(documents.columns)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.components import connected_components
 from zonecast.llm.near_duplicates import links_within_blocks
-from zonecast.llm.scratch import stored
+from zonecast.llm.scratch import stored, stored_alone
 from zonecast.llm.texts import NOT_SPACE, mixed, pieces, range_hashes, words
 
 LEAST_WORDS = 25
@@ -165,7 +165,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     one = Window.partitionBy("band", "apart")
     met = rows.select("band", "id", "own", "place", (F.max("shared").over(one) | (F.min("id").over(one) < F.max("id").over(one))).alias("repeats"))
     met = stored(met.where("repeats").drop("repeats"), "met")
-    groups = connected_components(_verified(source, met, percent))
+    groups = stored_alone(lambda: connected_components(_verified(source, met, percent)), "groups")
     placed = met.select("id", "own", "place").distinct().join(groups.withColumnRenamed("node", "own"), "own", "left").withColumn("passage", F.coalesce("component", "own"))
     # A passage may stand in a third of all documents: its rows are dealt over SHARES parts, each of which learns the smallest id of all.
     placed = placed.withColumn("part", F.pmod(F.xxhash64("id", "place"), F.lit(SHARES)))
