@@ -172,6 +172,25 @@ def test_all_similar_passages_of_a_band_are_linked(spark):
         assert len(linked) == 1 or set.intersection(*(got.get(i, set()) for i in linked))
 
 
+def test_large_blocks_keep_all_links_when_cut(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "TILE", 4)
+    random = np.random.default_rng(3)
+    sets = {}
+    for node in range(60):
+        own = set(range(100 * (node // 6), 100 * (node // 6) + 26)) - set(random.choice(26, 2) + 100 * (node // 6))
+        sets[node] = own | {9_000, 9_001} | {10_000 + node}
+    blocks = spark.createDataFrame([(0, n, sorted(x)) for n, x in sets.items() if n < 57] + [(57, n, sorted(sets[n])) for n in (57, 58, 59)], "block long, node long, shingles array<long>")
+    cut = repeated_passages._closer(blocks, 80).collect()
+    met = {}
+    for r in cut:
+        met.setdefault(r.block, set()).add(r.node)
+    together = {pair for nodes in met.values() for pair in combinations(sorted(nodes), 2)}
+    similar = {(a, b) for a, b in combinations(range(57), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert similar and similar <= together
+    assert all(block in nodes for block, nodes in met.items())
+    assert len(together) < len(list(combinations(range(57), 2))) / 3
+
+
 def test_every_copy_of_a_passage_in_a_document_is_listed(spark):
     passage = " ".join(f"w{i}" for i in range(40)) + "."
     fill = lambda name: " ".join(f"{name}{i}" for i in range(50)) + "."

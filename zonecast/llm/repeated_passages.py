@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.llm.components import connected_components
-from zonecast.llm.near_duplicates import links_within_blocks
+from zonecast.llm.near_duplicates import TILE, links_within_blocks
 from zonecast.llm.scratch import stored, stored_alone
 from zonecast.llm.texts import NOT_SPACE, mixed, pieces, range_hashes, words
 
@@ -148,7 +148,29 @@ def _verified(source: DataFrame, met: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int64()), pa.array(list(rows.values()), pa.list_(pa.int64()))], ["own", "shingles"])
 
     sets = stored(source.join(where, "id").select("owns", "text").mapInArrow(fetch, "own long, shingles array<long>").dropDuplicates(["own"]), "paragraph-sets")
-    return links_within_blocks(stored(members.join(sets, "own").select("block", F.col("own").alias("node"), "shingles"), "blocks"), percent)
+    blocks = stored(members.join(sets, "own").select("block", F.col("own").alias("node"), "shingles"), "blocks")
+    return links_within_blocks(stored(_closer(blocks, percent), "closer-blocks"), percent)
+
+
+def _closer(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` with blocks too large for one task cut into smaller, overlapping ones.
+
+    Similar sets share one of their few rarest shingles, so only sets that do
+    need to meet.  A new block is named after its smallest node.
+    """
+    sizes = members.groupBy("block").agg(F.count("*").alias("members"))
+    sized = members.join(sizes, "block")
+    large = stored(sized.where(F.col("members") > TILE).select("node", "shingles").dropDuplicates(["node"]), "large-blocks")
+    held = large.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    met = held.join(common, "shingle").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("met"))
+    # Shingles of one set alone are the rarest; they are not in ``met``.
+    rarest = F.size("met") - F.ceil(F.col("n") * percent / 100) + 1
+    near = stored(met.where(rarest > 0).select("node", F.explode(F.slice("met", 1, rarest.cast("int"))).alias("m")).select("node", "m.shingle"), "rarest")
+    names = near.groupBy("shingle").agg(F.min("node").alias("block"), F.max("node").alias("last")).where("block < last").select("shingle", "block")
+    # The smallest node itself meets at the same shingle, so each block holds the node it is named after.
+    blocks = near.join(names, "shingle").select("block", "node").distinct()
+    return sized.where(F.col("members") <= TILE).select("block", "node", "shingles").union(blocks.join(large, "node").select("block", "node", "shingles")).dropDuplicates(["block", "node"])
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
