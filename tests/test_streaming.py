@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same
 from zonecast.plans import feed, history, zones
+from zonecast.sources.sinks import committed_versions, serving_root
 from zonecast.sources.tables import INCIDENT_COLUMNS, read_incidents, read_zones
 from zonecast.streaming import incident_streams as st
 
@@ -158,3 +159,10 @@ def test_streaming_jobs_run_again_in_any_order(spark, sf_small):
     for _ in range(2):
         assert_same(st.run_stream_current_incidents(spark, sf_small), feed.INCIDENT_LATEST_VERSION_SQL, sf_small)
         assert_same(st.run_stream_monthly_counts(spark, sf_small), history.MONTHLY_COUNTS_SQL, sf_small)
+
+
+def test_small_files_of_a_backlog_share_a_batch(spark, sf_small, scratch_dir):
+    read_incidents(spark, sf_small).repartition(5).write.parquet(os.path.join(scratch_dir, "incidents.parquet"))
+    got = st.run_stream_monthly_counts(spark, scratch_dir)
+    assert len(committed_versions(spark, f"{serving_root(spark, 'stream_monthly', scratch_dir)}/streamed_incidents")) == 1
+    assert_same(got, history.MONTHLY_COUNTS_SQL, sf_small)

@@ -36,7 +36,7 @@ from zonecast.functions.temporal import (
     with_local_fields,
 )
 from zonecast.operators.spatial import ZoneIndex, build_zone_index, spatial_join
-from zonecast.operators.versions import current_incidents, merge_newer
+from zonecast.operators.versions import current_incidents
 from zonecast.plans.common import HOMICIDE, of_category
 from zonecast.plans.feed import validate_incidents
 from zonecast.sources.sinks import (
@@ -56,6 +56,8 @@ MONTHLY_SCHEMA = T.StructType([
 ])
 MONTHLY_KEYS = ["available_months", "year"]
 ZONE_HOUR_KEYS = ["geo_id", "local_date", "local_hour"]
+# Incident columns that the count tables depend on.
+COUNTED = ["unique_key", "updated_on", "primary_type", "date", "year", "longitude", "latitude"]
 ZONE_HOUR_SCHEMA = T.StructType([
     T.StructField("geo_id", T.StringType()),
     T.StructField("local_date", T.DateType()),
@@ -63,14 +65,21 @@ ZONE_HOUR_SCHEMA = T.StructType([
     T.StructField("crimes", T.LongType()),
 ])
 
+#: Bytes of files that one batch of a backlog takes together.  A batch costs several jobs and a look at the
+#: whole current table, and one file is too little work for a cluster.
+BACKLOG_BATCH = 1 << 30
 
-def incident_stream(spark: SparkSession, source_path: str, files_per_batch: int = 1) -> DataFrame:
+
+def incident_stream(spark: SparkSession, source_path: str, files_per_batch: int = 1, batch_size: int | None = None) -> DataFrame:
     """The incident feed as a stream, read with the declared schema in file order.
 
     ``source_path`` is a folder of feed files, whatever its name, or one file,
-    which is streamed as its folder filtered to that file name.
+    which is streamed as its folder filtered to that file name.  A batch takes
+    ``files_per_batch`` files or, if ``batch_size`` is given, as many as hold
+    that many bytes together.
     """
-    reader = spark.readStream.schema(INCIDENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if batch_size is None else ("maxBytesPerTrigger", batch_size)
+    reader = spark.readStream.schema(INCIDENT_SCHEMA).option(*limit)
     files, path = file_system(spark, source_path)
     if files.getFileStatus(path).isFile():
         folder, name = source_path.rstrip("/").rsplit("/", 1)
@@ -138,24 +147,31 @@ def run_stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _monthly_keys(rows: DataFrame, category: str, tz: str) -> DataFrame:
     df = with_local_fields(of_category(rows, category), "date", tz)
-    return df.select(month_name("local_date").alias("available_months"), "year")
+    return df.select(month_name("local_date").alias("available_months"), "year", "change")
 
 
 def _zone_hour_keys(rows: DataFrame, zones, category: str, since: str, tz: str) -> DataFrame:
     df = with_local_fields(
-        of_category(rows, category).select("unique_key", "date", "longitude", "latitude"), "date", tz
+        of_category(rows, category).select("unique_key", "date", "longitude", "latitude", "change"), "date", tz
     )
     df = df.where(since_local("date", "local_time", since, tz))
-    return spatial_join(df, zones).select("geo_id", "local_date", "local_hour")
+    return spatial_join(df, zones).select("geo_id", "local_date", "local_hour", "change")
 
 
-def _delta(added: DataFrame, removed: DataFrame, keys: list[str]) -> DataFrame:
-    """Signed count changes per key: +1 per added row, -1 per removed row; zeros dropped."""
-    signed = added.withColumn("_d", F.lit(1)).unionByName(removed.withColumn("_d", F.lit(-1)))
-    return (
-        signed.groupBy(*keys).agg(F.sum("_d").cast("bigint").alias("crimes"))
-        .where(F.col("crimes") != 0)
-    )
+def _changes(current: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Rows that a batch adds to the current table (``change`` 1) and those they replace (-1), with the columns that counts need.
+
+    Both tables hold one row per incident; a version replaces only an older one.
+    """
+    row = lambda table, change: F.struct(*[F.col(f"{table}.{c}").alias(c) for c in COUNTED], F.lit(change).alias("change"))
+    newer = F.col("old.updated_on").isNull() | (F.col("new.updated_on") > F.col("old.updated_on"))
+    pairs = arriving.alias("new").join(current.alias("old"), F.col("new.unique_key") == F.col("old.unique_key"), "left").where(newer)
+    return pairs.select(F.inline(F.array(row("new", 1), row("old", -1)))).where(F.col("unique_key").isNotNull())
+
+
+def _delta(changed: DataFrame, keys: list[str]) -> DataFrame:
+    """Signed count changes per key; zeros dropped."""
+    return changed.groupBy(*keys).agg(F.sum("change").cast("bigint").alias("crimes")).where(F.col("crimes") != 0)
 
 
 def _batch_of(path: str) -> int:
@@ -278,28 +294,18 @@ class CurrentSink:
         spark = batch.sparkSession
         if batch_committed(spark, self.current_dir, batch_id):
             return
-        # The batch's own latest versions are re-read by every step below;
-        # they can always be recomputed from the batch's source files.
-        arriving = current_incidents(batch.select(*INCIDENT_COLUMNS)).persist()
-        version_key = ["unique_key", "updated_on"]
+        arriving = current_incidents(batch.select(*INCIDENT_COLUMNS))
+        if self.monthly_dir is not None or self.zone_hour_dir is not None:
+            # The counts read the batch's own latest versions again; they can
+            # always be recomputed from the batch's source files.
+            arriving.persist()
         old_rows = current_incidents(self._versions(spark).join(arriving.select("unique_key"), "unique_key", "left_semi"))
-        new_rows = merge_newer(old_rows.select(*INCIDENT_COLUMNS), arriving)
-        changed_old = old_rows.join(new_rows.select(*version_key), version_key, "left_anti")
-        changed_new = new_rows.join(old_rows.select(*version_key), version_key, "left_anti")
+        changed = _changes(old_rows, arriving)
         if self.monthly_dir is not None and not batch_committed(spark, self.monthly_dir, batch_id):
-            delta = _delta(
-                _monthly_keys(changed_new, self.category, self.tz),
-                _monthly_keys(changed_old, self.category, self.tz),
-                MONTHLY_KEYS,
-            )
+            delta = _delta(_monthly_keys(changed, self.category, self.tz), MONTHLY_KEYS)
             publish_batch(delta.select(*MONTHLY_SCHEMA.names), self.monthly_dir, batch_id)
         if self.zone_hour_dir is not None and not batch_committed(spark, self.zone_hour_dir, batch_id):
-            index = self.zone_index()
-            delta = _delta(
-                _zone_hour_keys(changed_new, index, self.category, self.since, self.tz),
-                _zone_hour_keys(changed_old, index, self.category, self.since, self.tz),
-                ZONE_HOUR_KEYS,
-            )
+            delta = _delta(_zone_hour_keys(changed, self.zone_index(), self.category, self.since, self.tz), ZONE_HOUR_KEYS)
             publish_batch(delta.select(*ZONE_HOUR_SCHEMA.names), self.zone_hour_dir, batch_id)
         publish_batch(arriving, self.current_dir, batch_id)
         arriving.unpersist()
@@ -316,10 +322,10 @@ def _current_sink(root: str, zones: DataFrame | None, monthly: bool,
 
 
 def stream_current(spark: SparkSession, source_path: str, root: str, zones: DataFrame | None = None,
-                   monthly: bool = False, zone_hours: bool = False) -> CurrentSink:
-    """Run the current-table stream (and the chosen count tables) over all available files."""
+                   monthly: bool = False, zone_hours: bool = False, batch_size: int | None = None) -> CurrentSink:
+    """Run the current-table stream (and the chosen count tables) over all available files, see ``incident_stream`` for ``batch_size``."""
     sink = _current_sink(root, zones, monthly, zone_hours)
-    process_available(incident_stream(spark, source_path), sink, f"{root}/_checkpoint_current")
+    process_available(incident_stream(spark, source_path, batch_size=batch_size), sink, f"{root}/_checkpoint_current")
     return sink
 
 
@@ -350,7 +356,7 @@ def run_stream_current_incidents(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark, "stream_monthly", data_dir), monthly=True)
+    sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark, "stream_monthly", data_dir), monthly=True, batch_size=BACKLOG_BATCH)
     return sink.read_monthly(spark).select("crimes", "available_months", "year")
 
 
