@@ -362,7 +362,7 @@ def run_stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_zone_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark, "stream_zone_hours", data_dir),
-                          zones=read_zones(spark, data_dir), zone_hours=True)
+                          zones=read_zones(spark, data_dir), zone_hours=True, batch_size=BACKLOG_BATCH)
     counts = sink.read_zone_hours(spark)
     return counts.select(
         "crimes",
