@@ -351,7 +351,7 @@ def start_current_stream(spark: SparkSession, source_path: str, root: str, zones
 
 
 def run_stream_current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark, "stream_current", data_dir))
+    sink = stream_current(spark, table_path(data_dir, "incidents"), serving_root(spark, "stream_current", data_dir), batch_size=BACKLOG_BATCH)
     return sink.read_current(spark).select(*INCIDENT_COLUMNS)
 
 
