@@ -138,7 +138,7 @@ def _rows_in(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
 def run_stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     root = serving_root(spark, "stream_validated", data_dir)
     sink = ValidatedSink(f"{root}/clean", f"{root}/quarantine")
-    process_available(incident_stream(spark, table_path(data_dir, "incidents")), sink,
+    process_available(incident_stream(spark, table_path(data_dir, "incidents"), batch_size=BACKLOG_BATCH), sink,
                       f"{root}/_checkpoint_validated")
     return _rows_in(spark, sink.clean_dir, INCIDENT_SCHEMA).select(*INCIDENT_COLUMNS)
 
