@@ -8,6 +8,7 @@ from collections import defaultdict
 from zoneinfo import ZoneInfo
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from zonecast.operators.shuffling import shuffled
@@ -127,3 +128,12 @@ def test_a_planted_cluster_is_significant(spark):
     assert (got["z6"].steps, got["z6"].month_start, got["z6"].months, got["z6"].p_value) == (0, dt.date(2016, 9, 1), 3, 0.01)
     assert min(r.p_value for r in chance.space_time_clusters(incidents(spark, spread), zones).collect()) > 0.02
     assert chance.space_time_clusters(incidents(spark, spread).where("false"), zones).count() == 0
+
+
+def test_counts_of_a_zone_arrive_as_one_row():
+    months = np.array([2, 1, 1, 4])
+    around = pa.table({"geo_id": ["a", "a"], "steps": pa.array([0, 1], pa.int32()), "cells": pa.array([[0, 7], [3, 7]], pa.list_(pa.int32())), "n": [[2, 2], [1, 1]]})
+    best = chance._best_cylinder(months, 2)(around).to_pylist()[0]
+    assert (best["steps"], best["start"], best["months"], best["crimes"], best["expected"]) == (0, 0, 1, 2, 0.5)
+    assert best["ratio"] == pytest.approx(2 * np.log(4) + 6 * np.log(6 / 7.5))
+    assert best["most"] == pytest.approx([3 * np.log(2) + 5 * np.log(5 / 6.5)])

@@ -138,15 +138,18 @@ def _excess(c: np.ndarray, e: np.ndarray, total: int) -> np.ndarray:
 
 
 def _best_cylinder(months: np.ndarray, draws: int):
-    """For one centre zone: its own best cylinder, and the greatest ratio in every shuffling."""
+    """For one centre zone, from the counts of the zones around it: its own best cylinder, and the greatest ratio in every shuffling."""
     total, span = int(months.sum()), len(months)
 
     def search(table: pa.Table) -> pa.Table:
-        steps, draw, month, n = (table.column(name).to_numpy() for name in ("steps", "draw", "month", "n"))
+        rings = np.zeros((3, draws * span))
+        for batch in table.select(["steps", "cells", "n"]).to_batches():
+            steps, cells, n = batch.columns
+            cell, number = cells.values.to_numpy(), n.values.to_numpy()
+            for step, low, high, at in zip(steps.to_pylist(), cells.offsets.to_numpy(), cells.offsets.to_numpy()[1:], n.offsets.to_numpy()):
+                rings[step, cell[low:high]] += number[at : at + high - low]  # a zone has each cell once
         best, most = None, np.zeros(draws)
-        for reach in range(3):
-            near = steps <= reach
-            counts = np.bincount(draw[near] * span + month[near], n[near], draws * span).reshape(draws, span)
+        for reach, counts in enumerate(np.cumsum(rings, 0).reshape(3, draws, span)):
             here = counts[0].sum()
             running, expected = np.pad(np.cumsum(counts, 1), ((0, 0), (1, 0))), np.r_[0, np.cumsum(months)]
             for length in range(1, min(LONGEST, span) + 1):
@@ -168,7 +171,8 @@ def space_time_clusters(current: DataFrame, zones: DataFrame, shufflings: int =
 
     Cases are counted per zone, month and shuffling before zones meet their
     neighbours, so a zone with a large share of all cases weighs no more than
-    any other.  A cluster's ``p_value`` says how often shuffled months have a
+    any other.  The counts of a zone travel as one row, and those around a
+    centre are added up in place.  A cluster's ``p_value`` says how often shuffled months have a
     cluster as strong anywhere.
     """
     cases = first_of_case(of_category(current)).select("unique_key", "date", "longitude", "latitude")
@@ -184,12 +188,14 @@ def space_time_clusters(current: DataFrame, zones: DataFrame, shufflings: int =
     first = min(by_month)
     months = np.array([by_month.get(m, 0) for m in range(first, max(by_month) + 1)])
 
-    counts = drawn.select("geo_id", F.posexplode("draws").alias("draw", "month")).groupBy("geo_id", "draw", "month").agg(F.count("*").alias("n"))
+    cell = (F.col("draw") * len(months) + F.col("month") - first).cast("int")
+    counts = drawn.select("geo_id", F.posexplode("draws").alias("draw", "month")).groupBy("geo_id", cell.alias("cell")).agg(F.count("*").alias("n"))
+    counts = counts.groupBy("geo_id").agg(F.collect_list("cell").alias("cells"), F.collect_list("n").alias("n"))
     near = persist_for_reuse(neighbouring_zones(zones))
     further = near.join(near.toDF("neighbour", "beyond"), "neighbour").select("geo_id", F.col("beyond").alias("neighbour"), F.lit(2).alias("steps"))
     steps = F.when(F.col("geo_id") == F.col("neighbour"), 0).otherwise(1)
     around = near.withColumn("steps", steps).union(further).groupBy("geo_id", "neighbour").agg(F.min("steps").alias("steps"))
-    met = around.join(counts.withColumnRenamed("geo_id", "neighbour"), "neighbour").groupBy("geo_id", "steps", "draw", (F.col("month") - first).alias("month")).agg(F.sum("n").alias("n"))
+    met = around.join(counts.withColumnRenamed("geo_id", "neighbour"), "neighbour").select("geo_id", "steps", "cells", "n")
     fields = "geo_id string, ratio double, steps double, start double, months double, crimes double, expected double, most array<double>"
     best = persist_for_reuse(met.groupBy("geo_id").applyInArrow(_best_cylinder(months, shufflings + 1), fields))
     chance = [row.most for row in best.select(F.posexplode("most").alias("draw", "ratio")).groupBy("draw").agg(F.max("ratio").alias("most")).collect()]
