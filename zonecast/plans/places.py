@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.operators.nearby import covered_by
 from zonecast.operators.nearest_edge import nearest_zone
 from zonecast.operators.overlaps import zone_overlaps
 from zonecast.operators.reuse import persist_for_reuse
@@ -46,19 +47,6 @@ def run_zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- patrol posts
 
-def _around(place: str, reach: float) -> Column:
-    """The grid cell of a coordinate and the cells beside it."""
-    return F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: F.floor(F.col(place) / reach) + step))
-
-
-def covered_by(candidates: DataFrame, victims: DataFrame, feet: float) -> DataFrame:
-    """``x``, ``y`` and ``covers``: the sum of ``n`` over ``victims`` (``x``, ``y``, ``n``) within ``feet`` of each candidate."""
-    there = victims.select(F.col("x").alias("vx"), F.col("y").alias("vy"), "n", _around("x", feet).alias("cx"), F.col("y")).select("vx", "vy", "n", "cx", _around("y", feet).alias("cy"))
-    here = candidates.select("x", "y", F.floor(F.col("x") / feet).alias("cx"), F.floor(F.col("y") / feet).alias("cy"))
-    dx, dy = F.col("x") - F.col("vx"), F.col("y") - F.col("vy")
-    return here.join(there, ["cx", "cy"]).where(dx * dx + dy * dy <= feet * feet).groupBy("x", "y").agg(F.sum("n").alias("covers"))
-
-
 def patrol_posts(current: DataFrame, posts: int = 20, feet: float = 2640) -> DataFrame:
     """Posts at places of homicides, each covering the most homicides within ``feet`` that no earlier post covers.
 
