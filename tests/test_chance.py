@@ -58,6 +58,21 @@ def test_near_repeats_equal_all_pairs(spark, sf_mid, monkeypatch, tile):
         assert 0.05 <= r.p_value <= 1
 
 
+def test_events_far_apart_in_time_are_not_compared(monkeypatch):
+    measured, plain = [], chance.near_ranges
+    monkeypatch.setattr(chance, "near_ranges", lambda start, end: (measured.append(len(piece[2])) or piece for piece in plain(start, end)))
+    day = 86_400 * 1_000_000
+    random = np.random.default_rng(2)
+    at, x, y = random.integers(0, 4000, 2000) * day, *random.uniform(0, 2000, (2, 2000))
+    events = pa.table({"draw": np.zeros(2000, np.int64), "at": at, "x": x, "y": y, "number": np.arange(2000), "own": np.full(2000, True)})
+    got = {(r["distance"], r["delay"]): r["n"] for r in chance._near_pairs([500, 1000], [10, 20])(events).to_pylist()}
+    one, two = np.triu_indices(2000, 1)
+    distance, delay = np.hypot(x[one] - x[two], y[one] - y[two]), np.abs(at[one] - at[two]) // day
+    bands = [(distance <= 500, distance <= 1000), (delay <= 10, delay <= 20)]
+    assert got == {(i, j): ((bands[0][i] & (i == 0 or ~bands[0][0])) & (bands[1][j] & (j == 0 or ~bands[1][0]))).sum() for i in (0, 1) for j in (0, 1)}
+    assert sum(measured) < len(one) / 50
+
+
 def test_planted_repeats_stand_out(spark):
     random = np.random.default_rng(4)
     rows = []

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.temporal import local_date, to_local_time
+from zonecast.operators.nearby import covered_by, near_ranges
 from zonecast.operators.reuse import persist_for_reuse
-from zonecast.operators.shuffling import shuffled
+from zonecast.operators.shuffling import redrawn, shuffled
 from zonecast.operators.spatial import spatial_join
 from zonecast.plans.analysis import neighbouring_zones
 from zonecast.plans.common import HOMICIDE, current_from, of_category
@@ -28,34 +29,48 @@ def first_of_case(homicides: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- near repeats
 
-#: Events of one grid cell compared with those of another in one piece.
-_TILE = 2000
-#: Near pairs whose delays are computed at once.
-_PAIRS = 20_000
+#: The events of so many of the longest delays meet in one task,
+_SLAB = 8
+#: unless they are more than this: then several tasks share them.
+_TILE = 500_000
 
 
 def _near_pairs(feet: list[int], days: list[int]):
-    """Counts the near pairs of a tile by distance band, delay band and draw."""
+    """Counts pairs of events by distance band and delay band, each for its later event, which must be the task's ``own``.
+
+    Squares as wide as the farthest distance hold their events by time, so an
+    event meets only those of the squares around it within the longest delay.
+    """
     ends, delays = np.square(np.array(feet, float)), np.array(days, np.int64) * _DAY
 
     def count(table: pa.Table) -> pa.Table:
-        x, y, side = (table.column(name).to_numpy() for name in ("x", "y", "side"))
-        draws = np.stack(table.column("draws").to_numpy()) if len(x) else np.zeros((0, 1), np.int64)
-        within = bool(table.column("same")[0].as_py())
-        a, b = (np.arange(len(x)),) * 2 if within else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
-        total = np.zeros((draws.shape[1], len(feet), len(days) + 1), np.int64)
-        for low in range(0, len(a), 256):
-            some = a[low : low + 256]
-            distance = (x[some, None] - x[b]) ** 2 + (y[some, None] - y[b]) ** 2
-            p, q = np.nonzero((distance <= ends[-1]) & ((some[:, None] < b) if within else True))
-            for start in range(0, len(p), _PAIRS):
-                i, j = p[start : start + _PAIRS], q[start : start + _PAIRS]
-                band = np.searchsorted(ends, distance[i, j])
-                delay = np.searchsorted(delays, np.abs(draws[some[i]] - draws[b[j]]))
-                place = (np.arange(draws.shape[1]) * len(feet) + band[:, None]) * (len(days) + 1) + delay
-                total += np.bincount(place.ravel(), minlength=total.size).reshape(total.shape)
-        at = np.nonzero(total)
-        return pa.table({name: pa.array(values) for name, values in zip(("draw", "distance", "delay", "n"), (*at, total[at]))})
+        at, x, y, number, own = (table.column(name).to_numpy() for name in ("at", "x", "y", "number", "own"))
+        order = np.lexsort([number, at])
+        at, x, y, own = at[order], x[order], y[order], own[order]
+        # Squares in a frame one wider on each side, numbered row by row.
+        cx, cy = (np.unique(np.r_[c - 1, c, c + 1], return_inverse=True)[1][len(c) : 2 * len(c)] for c in (np.floor(x / feet[-1]), np.floor(y / feet[-1])))
+        wide = int(cx.max()) + 2
+        square = cy * wide + cx
+        held = np.argsort(square, kind="stable")
+        key = square[held] * len(at) + held
+        there = x[held], y[held], at[held]
+        own = held[own[held]]
+        since = np.searchsorted(at, at[own] - delays[-1])
+        total = np.zeros(len(feet) * len(days), np.int64)
+        for step in (down * wide + right for down in (-1, 0, 1) for right in (-1, 0, 1)):
+            first = (square[own] + step) * len(at)
+            for some, size, j in near_ranges(np.searchsorted(key, first + since), np.searchsorted(key, first + own)):
+                dx, dy = (np.repeat(c[own[some]], size) - other[j] for c, other in zip((x, y), there))
+                distance = dx * dx + dy * dy
+                near = np.flatnonzero(distance <= ends[-1])
+                distance, delay = distance[near], np.repeat(at[own[some]], size)[near] - there[2][j[near]]
+                band = np.zeros(len(near), np.int64)
+                for values, limits, weight in ((distance, ends, len(days)), (delay, delays, 1)):
+                    for end in limits[:-1]:
+                        band += (values > end) * weight
+                total += np.bincount(band, minlength=len(total))
+        some = np.flatnonzero(total)
+        return pa.table({"draw": pa.array(np.full(len(some), table.column("draw")[0].as_py())), "distance": some // len(days), "delay": some % len(days), "n": total[some]})
 
     return count
 
@@ -77,31 +92,29 @@ def _delay_pairs(days: list[int]):
 def near_repeats(current: DataFrame, feet: tuple[int, ...] = (1320, 2640, 3960, 5280), days: tuple[int, ...] = (14, 28, 42, 56), shufflings: int = SHUFFLINGS) -> DataFrame:
     """Pairs of homicide cases by distance and delay, how many chance would give, and how often shuffled dates give as many.
 
-    Events lie in grid cells as wide as the farthest distance and meet those of
-    their own cell and of the cells beside it, in tiles that count their pairs
-    without listing them.
+    Pairs of any delay are counted by place, once, as shuffling leaves them.
+    For each shuffling, events meet only those close in time and place.
     """
     spark = current.sparkSession
     events = first_of_case(located(of_category(current))).select("unique_key", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"), F.unix_micros("date").alias("at"))
-    events = persist_for_reuse(shuffled(events, "at", ["unique_key"], shufflings))
+    events = persist_for_reuse(events)
     n = events.count()
 
-    reach = feet[-1]
-    placed = events.select("x", "y", "draws", F.floor(F.col("x") / reach).alias("cx"), F.floor(F.col("y") / reach).alias("cy"), F.xxhash64("unique_key").alias("dealt"))
-    parts = placed.groupBy("cx", "cy").agg(F.ceil(F.count("*") / _TILE).alias("parts"))
-    placed = persist_for_reuse(placed.join(parts, ["cx", "cy"]).withColumn("part", F.pmod("dealt", "parts")).drop("dealt", "parts"))
-    steps = F.array(*[F.struct(F.lit(a).alias("sx"), F.lit(b).alias("sy")) for a, b in ((0, 0), (1, -1), (1, 0), (1, 1), (0, 1))])
-    listed = parts.select("cx", "cy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    here = listed.select("cx", "cy", "part", F.inline(steps)).withColumn("ox", F.col("cx") + F.col("sx")).withColumn("oy", F.col("cy") + F.col("sy"))
-    there = listed.toDF("ox", "oy", "other")
-    tiles = here.join(there, ["ox", "oy"]).where("sx <> 0 OR sy <> 0 OR part <= other")
-    same = (F.col("cx") == F.col("ox")) & (F.col("cy") == F.col("oy")) & (F.col("part") == F.col("other"))
-    tiles = tiles.select(F.struct("cx", "cy", "part", "ox", "oy", "other").alias("tile"), same.alias("same"))
-    ends = [tiles.select("tile", "same", F.lit(side).alias("side"), *[F.col(f"tile.{a}").alias(b) for a, b in zip(names, ("cx", "cy", "part"))]) for side, names in enumerate((("cx", "cy", "part"), ("ox", "oy", "other")))]
-    met = ends[0].union(ends[1].where("NOT same")).join(placed, ["cx", "cy", "part"]).select("tile", "same", "side", "x", "y", "draws")
-    near = met.groupBy("tile").applyInArrow(_near_pairs(list(feet), list(days)), "draw long, distance long, delay long, n long")
+    places = persist_for_reuse(events.groupBy("x", "y").agg(F.count("*").alias("n")))
+    within = [places.join(covered_by(places, places, reach), ["x", "y"]).agg(F.sum(F.col("n") * F.col("covers"))).first()[0] or n for reach in feet]
+    by_distance = np.diff([n, *within]) // 2  # an event is near itself, and a pair counts from both sides
+
+    slab = lambda at: F.floor(at / (_SLAB * days[-1] * _DAY))
+    # Shuffled or not, a slab of time has the same number of events.
+    parts = events.groupBy(slab(F.col("at")).alias("slab")).agg(F.ceil(F.count("*") / _TILE).alias("parts"))
+    drawn = redrawn(events, "at", ["unique_key"], shufflings).drop("unique_key")
+    here, after = slab(F.col("at")), slab(F.col("at") + days[-1] * _DAY)
+    met = drawn.select("*", F.explode(F.when(here < after, F.array(here, after)).otherwise(F.array(here))).alias("slab")).join(F.broadcast(parts), "slab")
+    met = met.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    met = met.withColumn("own", (F.col("slab") == here) & (F.pmod("number", "parts") == F.col("part"))).drop("parts")
+    near = met.groupBy("draw", "slab", "part").applyInArrow(_near_pairs(list(feet), list(days)), "draw long, distance long, delay long, n long")
     # At most one row for each draw and pair of bands.
-    found = np.zeros((shufflings + 1, len(feet), len(days) + 1), np.int64)
+    found = np.zeros((shufflings + 1, len(feet), len(days)), np.int64)
     for row in near.groupBy("draw", "distance", "delay").agg(F.sum("n").alias("n")).collect():
         found[row.draw, row.distance, row.delay] = row.n
 
@@ -116,7 +129,7 @@ def near_repeats(current: DataFrame, feet: tuple[int, ...] = (1320, 2640, 3960,
     for i, farthest in enumerate(feet):
         for j, latest in enumerate(days):
             seen = int(found[0, i, j])
-            expected = int(found[0, i].sum()) * int(late[j]) / pairs if pairs else 0.0
+            expected = int(by_distance[i]) * int(late[j]) / pairs if pairs else 0.0
             rows.append((farthest, latest, seen, float(expected), (1 + int((found[1:, i, j] >= seen).sum())) / (shufflings + 1)))
     return spark.createDataFrame(rows, "max_feet int, max_days int, pairs bigint, expected double, p_value double")
 
