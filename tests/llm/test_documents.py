@@ -353,6 +353,16 @@ def test_context_tree_is_a_probability_and_counts_words(docs, none):
     assert context_tree.score_texts(docs, none).count() == docs.count() and context_tree.score_texts(none, docs).count() == 0
 
 
+def test_context_tree_in_parts_scores_as_a_whole(docs, monkeypatch):
+    def scores():
+        return sorted((tuple(r) for r in context_tree.score_texts(docs, docs.where("doc_id not in (3, 10, 13)")).collect()), key=lambda r: r[0])
+
+    whole = scores()
+    monkeypatch.setattr(context_tree, "MOST_SEQUENCES", 800)
+    for one, other in zip(whole, scores(), strict=True):
+        assert other == pytest.approx(one, rel=1e-5)
+
+
 @pytest.fixture(scope="module")
 def tokenizer_folder():
     return os.environ["TOKENIZER_DIR"]
